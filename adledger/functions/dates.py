@@ -35,8 +35,8 @@ def coerce_date(text: Column) -> Column:
     us_iso = F.concat_ws("-", us_year, F.lpad(us_month, 2, "0"), F.lpad(us_day, 2, "0"))
     return (
         F.when(t.rlike(SERIAL_PATTERN), F.date_add(F.lit(SERIAL_EPOCH).cast("date"), t.cast("int")))
-        .when(iso != "", F.try_to_date(iso, F.lit("yyyy-MM-dd")))
-        .when(us_year != "", F.try_to_date(us_iso, F.lit("yyyy-MM-dd")))
+        .when(iso != "", F.try_to_date(iso, "yyyy-MM-dd"))
+        .when(us_year != "", F.try_to_date(us_iso, "yyyy-MM-dd"))
     )
 
 

@@ -46,10 +46,17 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> No
 def write_and_read(spark: SparkSession, df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` and return the written table, cutting the lineage behind it."""
     write_table(df, path, partition_by)
-    out = spark.read.parquet(path)
-    if partition_by:
-        out = out.select(*df.columns)
-    return out
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The table at ``path``, or None when nothing was written there yet."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        return None
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path)
 
 
 def checkpointed(df: DataFrame, eager: bool = True) -> DataFrame:

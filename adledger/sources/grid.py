@@ -102,12 +102,18 @@ def report_layouts(
     )
 
 
+def _position_field(header: str) -> str:
+    # Struct fields resolve case-insensitively, and header spellings can
+    # differ only in case, so each position is stored under a hex name.
+    return "h_" + header.encode("utf-8").hex()
+
+
 def header_positions(header_cells: Column, headers: Iterable[str]) -> Column:
     """Struct of 0-based positions of each header text (first occurrence), null if absent."""
-    fields = []
+    fields = [F.lit(None).cast("int").alias("none")]
     for h in dict.fromkeys(headers):
         p = F.array_position(header_cells, F.lit(h))
-        fields.append(F.when(p > 0, (p - 1).cast("int")).alias(h))
+        fields.append(F.when(p > 0, (p - 1).cast("int")).alias(_position_field(h)))
     return F.struct(*fields)
 
 
@@ -142,7 +148,7 @@ def report_rows(grid: DataFrame, layouts: DataFrame, headers: Iterable[str] = ()
 
 def cell(header: str) -> Column:
     """Cell under ``header`` in a row of ``report_rows`` (null when absent or beyond the row)."""
-    return F.get(F.col("cells"), F.col("pos").getField(header))
+    return F.get(F.col("cells"), F.col("pos").getField(_position_field(header)))
 
 
 def payload(cells: Column = None, header_cells: Column = None) -> Column:
