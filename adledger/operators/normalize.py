@@ -31,7 +31,8 @@ AD_NUMBER_FIELDS = (
 )
 ORDER_NUMBER_FIELDS = ("paid", "due")
 
-ZERO_MONEY = F.lit(0).cast("decimal(18,6)")
+def zero_money():
+    return F.lit(0).cast("decimal(18,6)")
 
 NORMALIZED_AD_COLUMNS = (
     "date",
@@ -95,8 +96,8 @@ def normalize_ads(resolved: DataFrame, fx: Decimal = config.FX_SGD_TO_BDT) -> Da
         }
     ).withColumns(
         {
-            "spend_bdt": F.when(campaign_row, F.col("ungated_spend_bdt")).otherwise(ZERO_MONEY),
-            "conversations": F.when(campaign_row, F.col("ungated_conversations")).otherwise(ZERO_MONEY),
+            "spend_bdt": F.when(campaign_row, F.col("ungated_spend_bdt")).otherwise(zero_money()),
+            "conversations": F.when(campaign_row, F.col("ungated_conversations")).otherwise(zero_money()),
             "impressions": parse_number(F.col("impressions_text")),
             "clicks_all": parse_number(F.col("clicks_text")).cast("double"),
             "ctr_all": parse_number(F.col("ctr_text")).cast("double"),
@@ -108,7 +109,7 @@ def normalize_ads(resolved: DataFrame, fx: Decimal = config.FX_SGD_TO_BDT) -> Da
 
 
 def money_or_zero(text_col: str):
-    return F.coalesce(to_money(parse_number(F.col(text_col))), ZERO_MONEY)
+    return F.coalesce(to_money(parse_number(F.col(text_col))), zero_money())
 
 
 def normalize_orders(resolved: DataFrame, threshold: Decimal = config.ORDER_CLASS_THRESHOLD) -> DataFrame:

@@ -29,7 +29,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adledger import config
-from adledger.functions.dates import utc_date
 from adledger.operators import intake as I
 from adledger.operators import kpis as K
 from adledger.operators import scoring as S
@@ -128,12 +127,12 @@ def ingest_upload(
     if stored_kpis is not None:
         kpi_rows = upsert_kpis(stored_kpis.where(~F.col("date").isin(*[F.lit(d) for d in emptied]))
                                if emptied else stored_kpis, fresh, now_c)
-    kpis = write_and_read(spark, kpi_rows, f"{out_dir}/daily_kpis", "date")
+    write_table(kpi_rows, f"{out_dir}/daily_kpis", "date")
     score_rows = replace_dates(stored_scores, scores(fresh, targets), touched, SCORE_COLUMNS)
-    score_tbl = write_and_read(spark, score_rows, f"{out_dir}/north_star", "date")
+    write_table(score_rows, f"{out_dir}/north_star")
 
     summary = B.ingest_summary(ads_rec, ord_rec).select("ads", "orders", "date")
-    return IngestResult(summary, ads, orders, kpis, score_tbl, touched, emptied)
+    return IngestResult(summary, ads, orders, kpi_rows, score_rows, touched, emptied)
 
 
 def run_date_of(as_of: dt.datetime | None) -> dt.date:
@@ -165,7 +164,7 @@ def nightly_recompute(
     base_kpis = stored_kpis if stored_kpis is not None else kpi_table_rows(fresh.limit(0), now_c)
     write_table(upsert_kpis(base_kpis, fresh, now_c), f"{out_dir}/daily_kpis", "date")
     write_table(replace_dates(stored_scores, scores(fresh, targets), [run_date], SCORE_COLUMNS),
-                f"{out_dir}/north_star", "date")
+                f"{out_dir}/north_star")
 
     history = B.kpi_dates(ad_stats.where(F.col("date") <= F.lit(run_date)),
                           order_book.where(F.col("order_date") <= F.lit(run_date)))
