@@ -39,19 +39,32 @@ def order_records(spark: SparkSession, folder: str) -> DataFrame:
     return I.order_records(tables.report_files(spark, folder), tables.order_report_grid(spark, folder))
 
 
+def staged_ads_records(spark: SparkSession, folder: str, run: str) -> DataFrame:
+    """Judged ads rows written once to the run folder, for jobs that read them several times."""
+    return store.write_and_read(spark, ads_records(spark, folder).drop("pos"), f"{run}/staged_ads")
+
+
+def staged_order_records(spark: SparkSession, folder: str, run: str) -> DataFrame:
+    """Judged order rows written once to the run folder, for jobs that read them several times."""
+    return store.write_and_read(spark, order_records(spark, folder).drop("pos"), f"{run}/staged_orders")
+
+
 def upsert_ads_table(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """Stored ads table after merging every valid ads report row; written partitioned by date."""
     now = now or upload_time(spark, folder)
-    merged = B.merge_ads(tables.ad_stats(spark, folder), ads_records(spark, folder), P.as_timestamp(now))
-    return store.write_and_read(spark, merged, store.new_run_dir(spark, "upsert_ads_table") + "/ads", "date")
+    run = store.new_run_dir(spark, "upsert_ads_table")
+    records = staged_ads_records(spark, folder, run)
+    merged = B.merge_ads(tables.ad_stats(spark, folder), records, P.as_timestamp(now))
+    return store.write_and_read(spark, merged, f"{run}/ads", "date")
 
 
 def upsert_orders_table(spark: SparkSession, folder: str, now=None) -> DataFrame:
     """Stored orders after merging every valid order report row; written partitioned by order date."""
     now = now or upload_time(spark, folder)
-    merged = B.merge_orders(tables.order_book(spark, folder), order_records(spark, folder), P.as_timestamp(now))
-    path = store.new_run_dir(spark, "upsert_orders_table") + "/orders"
-    return store.write_and_read(spark, merged, path, "order_date")
+    run = store.new_run_dir(spark, "upsert_orders_table")
+    records = staged_order_records(spark, folder, run)
+    merged = B.merge_orders(tables.order_book(spark, folder), records, P.as_timestamp(now))
+    return store.write_and_read(spark, merged, f"{run}/orders", cluster_by="order_date")
 
 
 def upsert_daily_kpis(spark: SparkSession, folder: str, cut: dt.date = KPI_CUT, then=None, now=None) -> DataFrame:
@@ -135,9 +148,10 @@ def latest_order_versions(spark: SparkSession, folder: str) -> DataFrame:
 def emptied_kpi_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Dates with a KPI row before the upload and none after it."""
     now = P.as_timestamp(upload_time(spark, folder))
+    run = store.new_run_dir(spark, "emptied_kpi_dates")
     ads, orders = tables.ad_stats(spark, folder), tables.order_book(spark, folder)
-    after_ads = B.merge_ads(ads, ads_records(spark, folder), now)
-    after_orders = B.merge_orders(orders, order_records(spark, folder), now)
+    after_ads = B.merge_ads(ads, staged_ads_records(spark, folder, run), now)
+    after_orders = B.merge_orders(orders, staged_order_records(spark, folder, run), now)
     return B.emptied_dates(ads, orders, after_ads, after_orders)
 
 
@@ -147,7 +161,8 @@ def late_cancellations(spark: SparkSession, folder: str) -> DataFrame:
 
 def prospecting_spend_split(spark: SparkSession, folder: str) -> DataFrame:
     now = P.as_timestamp(upload_time(spark, folder))
-    return B.prospecting_split(B.merge_ads(tables.ad_stats(spark, folder), ads_records(spark, folder), now))
+    records = staged_ads_records(spark, folder, store.new_run_dir(spark, "prospecting_spend_split"))
+    return B.prospecting_split(B.merge_ads(tables.ad_stats(spark, folder), records, now))
 
 
 def account_daily_spend(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,4 +179,5 @@ def infer_run_date(spark: SparkSession, folder: str) -> DataFrame:
 
 def replay_upload_history(spark: SparkSession, folder: str) -> DataFrame:
     """Orders table after applying each order file in upload order, as one file per upload would."""
-    return B.replay_orders(tables.order_book(spark, folder), order_records(spark, folder))
+    records = staged_order_records(spark, folder, store.new_run_dir(spark, "replay_upload_history"))
+    return B.replay_orders(tables.order_book(spark, folder), records)

@@ -18,7 +18,7 @@ from adledger import config
 from adledger.operators.headers import AD_HEADERS, ORDER_HEADERS, resolve_ad_fields, resolve_order_fields
 from adledger.operators.normalize import normalize_ads, normalize_orders
 from adledger.operators.validate import validate_ads, validate_orders
-from adledger.sources.grid import ADS, ORDERS, report_layouts, report_rows
+from adledger.sources.grid import ADS, ORDERS, file_count, report_layouts, report_rows
 
 
 def file_order() -> list[Column]:
@@ -36,12 +36,12 @@ def order_layouts(files: DataFrame, grid: DataFrame) -> DataFrame:
 
 def ad_report_rows(files: DataFrame, grid: DataFrame) -> DataFrame:
     """Data rows of every ads report with their file's layout."""
-    return report_rows(grid, ad_layouts(files, grid), AD_HEADERS)
+    return report_rows(grid, ad_layouts(files, grid), AD_HEADERS, file_count(files, ADS))
 
 
 def order_report_rows(files: DataFrame, grid: DataFrame) -> DataFrame:
     """Data rows of every sales export with their file's layout."""
-    return report_rows(grid, order_layouts(files, grid), ORDER_HEADERS)
+    return report_rows(grid, order_layouts(files, grid), ORDER_HEADERS, file_count(files, ORDERS))
 
 
 def ads_records(files: DataFrame, grid: DataFrame, fx: Decimal = config.FX_SGD_TO_BDT) -> DataFrame:

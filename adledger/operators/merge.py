@@ -21,6 +21,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Update batches with at most this many keys are broadcast to the stored
+# table (keys are short strings or a date and names, so well under 100 MB).
+# Larger batches are joined with shuffles.
+BROADCAST_MAX_UPDATES = 1_000_000
+
 
 def latest_per_key(updates: DataFrame, keys: Sequence[str], values: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per key holding the values of its last update row by ``order``."""
@@ -38,13 +43,21 @@ def upsert(
 ) -> DataFrame:
     """Merge ``latest`` (one row per key) into ``target`` (one row per key).
 
-    Output columns: keys, values, inserted_at, updated_at.
+    Output columns: keys, values, inserted_at, updated_at. ``latest`` is
+    counted once to choose the join strategy, so pass a materialized
+    DataFrame (staged or read from files).
     """
+    small = latest.count() <= BROADCAST_MAX_UPDATES
     update_keys = latest.select(*keys)
+    if small:
+        update_keys = F.broadcast(update_keys)
     kept = target.join(update_keys, list(keys), "left_anti").select(*keys, *values, "inserted_at", "updated_at")
     stored = target.join(update_keys, list(keys), "left_semi").select(
         *keys, F.col("inserted_at").alias("_stored_inserted_at"), F.lit(True).alias("_stored")
     )
+    if small:
+        # At most one stored row per update key, so the same bound holds.
+        stored = F.broadcast(stored)
     changed = latest.join(stored, list(keys), "left").select(
         *keys,
         *values,

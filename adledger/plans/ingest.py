@@ -117,17 +117,22 @@ def ingest_upload(
 
     touched = collect_dates(B.touched_dates(ads_rec, ord_rec, order_book))
 
-    ads = write_and_read(spark, B.merge_ads(ad_stats, ads_rec, now_c), f"{out_dir}/ads", "date")
-    orders = write_and_read(spark, B.merge_orders(order_book, ord_rec, now_c, threshold), f"{out_dir}/orders", "order_date")
-
-    fresh = K.daily_kpis(ads, orders, touched, threshold)
+    ads = B.merge_ads(ad_stats, ads_rec, now_c)
+    orders = B.merge_orders(order_book, ord_rec, now_c, threshold)
+    write_table(ads, f"{out_dir}/ads", "date")
+    write_table(orders, f"{out_dir}/orders", cluster_by="order_date")
+
+    # KPIs of the touched dates come from the merge itself: the date filter
+    # reaches the staged rows and the stored tables, so only those dates are
+    # read again.
+    fresh = write_and_read(spark, K.daily_kpis(ads, orders, touched, threshold), f"{out_dir}/fresh_kpis")
     fresh_dates = set(collect_dates(fresh))
     emptied = [d for d in touched if d not in fresh_dates]
     kpi_rows = kpi_table_rows(fresh, now_c)
     if stored_kpis is not None:
         kpi_rows = upsert_kpis(stored_kpis.where(~F.col("date").isin(*[F.lit(d) for d in emptied]))
                                if emptied else stored_kpis, fresh, now_c)
-    write_table(kpi_rows, f"{out_dir}/daily_kpis", "date")
+    write_table(kpi_rows, f"{out_dir}/daily_kpis")
     score_rows = replace_dates(stored_scores, scores(fresh, targets), touched, SCORE_COLUMNS)
     write_table(score_rows, f"{out_dir}/north_star")
 
@@ -162,7 +167,7 @@ def nightly_recompute(
     fresh = write_and_read(spark, fresh, f"{out_dir}/fresh_kpis")
 
     base_kpis = stored_kpis if stored_kpis is not None else kpi_table_rows(fresh.limit(0), now_c)
-    write_table(upsert_kpis(base_kpis, fresh, now_c), f"{out_dir}/daily_kpis", "date")
+    write_table(upsert_kpis(base_kpis, fresh, now_c), f"{out_dir}/daily_kpis")
     write_table(replace_dates(stored_scores, scores(fresh, targets), [run_date], SCORE_COLUMNS),
                 f"{out_dir}/north_star")
 
@@ -179,7 +184,7 @@ def nightly_recompute(
                         alert_keys, alert_values, now_c).drop("updated_at")
     else:
         merged = alerts.withColumn("inserted_at", now_c)
-    write_table(merged, f"{out_dir}/alerts", "date")
+    write_table(merged, f"{out_dir}/alerts", cluster_by="date")
     return fresh
 
 
@@ -214,7 +219,7 @@ def kpi_backfill(
             *K.KPI_COLUMNS, F.coalesce("inserted_at", now_c).alias("inserted_at"), now_c.alias("updated_at")
         )
         table = outside.unionByName(inside)
-    write_table(table, f"{out_dir}/daily_kpis", "date")
+    write_table(table, f"{out_dir}/daily_kpis")
     return fresh
 
 

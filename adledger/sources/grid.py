@@ -28,6 +28,13 @@ from adledger import config
 ADS = "ads"
 ORDERS = "orders"
 
+# Per-file layouts are broadcast to the data rows when there are at most this
+# many report files of a kind (a layout row holds one header row, well under
+# 2 KB, so the broadcast stays below ~40 MB). Beyond it the rows are joined
+# to their layouts with a sort-merge join, where adaptive execution splits
+# the partition of a very large file.
+BROADCAST_MAX_FILES = 20000
+
 _FILE_COLUMNS = ("file_id", "file_name", "file_format", "uploaded_at", "modified_at")
 
 
@@ -44,6 +51,37 @@ def _has_marker(cells: Column, marker: str) -> Column:
     return F.exists(cells, lambda c: F.lower(c).contains(marker))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least the cluster's default parallelism.
+
+    Large inputs are split into many partitions by the file scan already and
+    pass unchanged. A scan that yields fewer partitions than there are cores
+    (for example one small file) is spread round-robin so the row-by-row
+    normalization does not run in a single task.
+    """
+    wanted = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < wanted:
+        return df.repartition(wanted)
+    return df
+
+
+def per_file_join(rows: DataFrame, per_file: DataFrame, on: list[str], n_files: int) -> DataFrame:
+    """Inner join of grid rows with a table of at most one row per file (and sheet)."""
+    if n_files <= BROADCAST_MAX_FILES:
+        return rows.join(F.broadcast(per_file), on)
+    return rows.hint("merge").join(per_file, on)
+
+
+def file_count(files: DataFrame, kind: str) -> int:
+    return report_files_of(files, kind).count()
+
+
+def _with_sheets(grid: DataFrame) -> DataFrame:
+    if "sheet_no" in grid.columns:
+        return grid
+    return grid.withColumn("sheet_no", F.lit(0)).withColumn("sheet_name", F.lit(None).cast("string"))
+
+
 def report_layouts(
     grid: DataFrame,
     files: DataFrame,
@@ -57,49 +95,42 @@ def report_layouts(
     ``header_row_no`` and ``header_cells``. Workbooks read the sheet named
     ``sheet_name`` when present, else their first sheet, and take as header
     the first row with a cell containing ``marker`` (any case), else the
-    sheet's first row. Other files read sheet 0 (their only sheet) with the
-    first row as header.
+    sheet's first row. Other files read their first sheet (a CSV has only
+    sheet 0) with its first row as header.
+
+    The header rows are located with hash aggregates over row numbers only,
+    then their cells are fetched by joining the grid to the (small) chosen
+    header positions, so no aggregate has to carry or sort cell arrays.
     """
     kind_files = report_files_of(files, kind)
-    has_sheets = "sheet_no" in grid.columns
-    g = grid
-    if not has_sheets:
-        g = g.withColumn("sheet_no", F.lit(0)).withColumn("sheet_name", F.lit(None).cast("string"))
-    marked = _has_marker(F.col("cells"), marker)
+    n_files = file_count(files, kind)
+    g = _with_sheets(grid)
+    marked = _has_marker(F.col("cells"), marker) if "sheet_no" in grid.columns else F.lit(False)
     per_sheet = g.groupBy("file_id", "sheet_no").agg(
         F.max(F.coalesce(F.col("sheet_name") == sheet_name, F.lit(False))).alias("is_raw_sheet"),
-        F.first("sheet_name", ignorenulls=True).alias("sheet_name"),
         F.min("row_no").alias("first_row_no"),
-        F.min_by("cells", "row_no").alias("first_cells"),
         F.min(F.when(marked, F.col("row_no"))).alias("marker_row_no"),
-        F.min_by("cells", F.when(marked, F.col("row_no"))).alias("marker_cells"),
     )
     chosen = per_sheet.groupBy("file_id").agg(
         F.min_by(
-            F.struct("sheet_no", "sheet_name", "first_row_no", "first_cells", "marker_row_no", "marker_cells"),
+            F.struct("sheet_no", "first_row_no", "marker_row_no"),
             F.struct((~F.col("is_raw_sheet")).alias("not_raw"), F.col("sheet_no")),
-        ).alias("s"),
-        F.min_by(
-            F.struct("sheet_no", "sheet_name", "first_row_no", "first_cells"),
-            F.col("sheet_no"),
-        ).alias("first_sheet"),
+        ).alias("raw_first"),
+        F.min_by(F.struct("sheet_no", "first_row_no"), F.col("sheet_no")).alias("first_sheet"),
     )
-    layouts = chosen.join(kind_files, "file_id")
     workbook = F.col("file_format") == "xlsx"
-    use_marker = workbook & F.col("s.marker_row_no").isNotNull()
-    return layouts.select(
+    positions = chosen.join(kind_files, "file_id").select(
         *_FILE_COLUMNS,
-        F.when(workbook, F.col("s.sheet_no")).otherwise(F.col("first_sheet.sheet_no")).alias("sheet_no"),
-        F.when(workbook, F.col("s.sheet_name")).otherwise(F.col("first_sheet.sheet_name")).alias("sheet_name"),
-        F.when(use_marker, F.col("s.marker_row_no"))
-        .when(workbook, F.col("s.first_row_no"))
+        F.when(workbook, F.col("raw_first.sheet_no")).otherwise(F.col("first_sheet.sheet_no")).alias("sheet_no"),
+        F.when(workbook, F.coalesce(F.col("raw_first.marker_row_no"), F.col("raw_first.first_row_no")))
         .otherwise(F.col("first_sheet.first_row_no"))
         .alias("header_row_no"),
-        F.when(use_marker, F.col("s.marker_cells"))
-        .when(workbook, F.col("s.first_cells"))
-        .otherwise(F.col("first_sheet.first_cells"))
-        .alias("header_cells"),
     )
+    header_rows = g.select(
+        "file_id", "sheet_no", F.col("row_no").alias("header_row_no"), "sheet_name", F.col("cells").alias("header_cells")
+    )
+    layouts = per_file_join(header_rows, positions, ["file_id", "sheet_no", "header_row_no"], n_files)
+    return layouts.select(*_FILE_COLUMNS, "sheet_no", "sheet_name", "header_row_no", "header_cells")
 
 
 def _position_field(header: str) -> str:
@@ -128,22 +159,22 @@ def header_entries(header_cells: Column) -> Column:
     )
 
 
-def report_rows(grid: DataFrame, layouts: DataFrame, headers: Iterable[str] = ()) -> DataFrame:
+def report_rows(
+    grid: DataFrame, layouts: DataFrame, headers: Iterable[str] = (), n_files: int | None = None
+) -> DataFrame:
     """Data rows of each file: rows of the chosen sheet below the header, blank rows dropped.
 
     The result keeps ``cells`` and the layout columns; ``pos`` holds the
     positions of ``headers`` for field lookups with ``cell``.
     """
-    g = grid if "sheet_no" in grid.columns else grid.withColumn("sheet_no", F.lit(0))
+    g = spread(grid if "sheet_no" in grid.columns else grid.withColumn("sheet_no", F.lit(0)))
     layout_cols = [F.col(c) for c in layouts.columns]
     lay = layouts.select(*layout_cols, header_positions(F.col("header_cells"), headers).alias("pos"))
-    rows = (
-        g.select("file_id", "sheet_no", "row_no", "cells")
-        .where(~_is_blank_row(F.col("cells")))
-        .join(lay, ["file_id", "sheet_no"])
-        .where(F.col("row_no") > F.col("header_row_no"))
-    )
-    return rows
+    if n_files is None:
+        n_files = layouts.count()
+    data = g.select("file_id", "sheet_no", "row_no", "cells").where(~_is_blank_row(F.col("cells")))
+    rows = per_file_join(data, lay, ["file_id", "sheet_no"], n_files)
+    return rows.where(F.col("row_no") > F.col("header_row_no"))
 
 
 def cell(header: str) -> Column:
