@@ -197,9 +197,12 @@ def run_stream(
     checkpoint: str,
     glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
+    recursive: bool = False,
 ) -> None:
     """Process every arrival available in ``files_dir`` and stop (availableNow trigger)."""
     reader = stream.spark.readStream.schema(files_schema).option("pathGlobFilter", glob)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     arrivals = reader.parquet(files_dir)
