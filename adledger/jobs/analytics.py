@@ -57,3 +57,83 @@ def approx_order_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame
 
 def daily_orders_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return A.next_day_forecast(_kpis(spark, folder))
+
+
+CAMPAIGN_DAILY_METRICS_SQL = """
+select date, campaign_name,
+       sum(spend_bdt)::decimal(28,6) as spend_bdt,
+       sum(impressions)::bigint as impressions,
+       sum(conversations)::decimal(28,6) as conversations,
+       case when sum(spend_bdt) is not null and sum(conversations) > 0
+            then sum(spend_bdt)::double / sum(conversations)::double end as cost_per_conversation_bdt
+from ad_stats where lower(delivery_level) = 'campaign'
+group by date, campaign_name
+"""
+
+TOP_CAMPAIGNS_BY_SPEND_SQL = f"""
+select date, rnk::int as rank, campaign_name, spend_bdt from (
+  select date, campaign_name, spend_bdt,
+         row_number() over (partition by date order by spend_bdt desc, campaign_name) as rnk
+  from ({CAMPAIGN_DAILY_METRICS_SQL}) where spend_bdt is not null)
+where rnk <= 3
+"""
+
+DAILY_STATUS_MIX_SQL = """
+select order_date as date, order_status, count(*)::bigint as orders,
+       sum(coalesce(paid_amount_bdt, 0) + coalesce(due_amount_bdt, 0))::decimal(28,6) as amount_bdt
+from order_book group by order_date, order_status
+"""
+
+ORDER_STATUS_VALUES_SQL = """
+select order_status, count(*)::bigint as orders,
+       sum(coalesce(paid_amount_bdt, 0) + coalesce(due_amount_bdt, 0))::decimal(28,6) as amount_bdt,
+       lower(coalesce(order_status, '')) not like '%cancelled%' as successful_order_flag
+from order_book group by order_status
+"""
+
+
+def _kpi_sql() -> str:
+    from adledger.jobs.kpis import DAILY_KPIS_SQL
+
+    return DAILY_KPIS_SQL
+
+
+KPI_ROLLING_7D_SQL = f"""
+select date, days, revenue_bdt, orders, ad_spend_bdt,
+       case when orders > 0 then ad_spend_bdt::double / orders end as blended_cpa,
+       case when ad_spend_bdt > 0 then revenue_bdt::double / ad_spend_bdt::double end as roas,
+       case when orders > 0 then revenue_bdt::double / orders end as aov
+from (
+  select date,
+         count(*) over w as days,
+         (sum(revenue_bdt) over w)::decimal(38,6) as revenue_bdt,
+         (sum(orders) over w)::bigint as orders,
+         (sum(ad_spend_bdt) over w)::decimal(38,6) as ad_spend_bdt
+  from ({_kpi_sql()})
+  window w as (order by date range between interval 6 days preceding and current row))
+"""
+
+KPI_MONTHLY_ROLLUP_SQL = f"""
+select month, days, revenue_bdt, orders, ad_spend_bdt, mco_orders, pcmo_orders,
+       case when orders > 0 then ad_spend_bdt::double / orders end as blended_cpa,
+       case when ad_spend_bdt > 0 then revenue_bdt::double / ad_spend_bdt::double end as roas,
+       case when orders > 0 then revenue_bdt::double / orders end as aov
+from (
+  select date_trunc('month', date)::date as month, count(*)::bigint as days,
+         sum(revenue_bdt)::decimal(38,6) as revenue_bdt, sum(orders)::bigint as orders,
+         sum(ad_spend_bdt)::decimal(38,6) as ad_spend_bdt,
+         sum(mco_orders)::bigint as mco_orders, sum(pcmo_orders)::bigint as pcmo_orders
+  from ({_kpi_sql()}) group by 1)
+"""
+
+KPI_ANOMALY_DAYS_SQL = f"""
+select date, orders, mean_orders, sd_orders, (orders - mean_orders) / sd_orders as z
+from (
+  select date, orders,
+         count(*) over w as n,
+         avg(orders::double) over w as mean_orders,
+         stddev_pop(orders::double) over w as sd_orders
+  from ({_kpi_sql()})
+  window w as (order by date range between interval 28 days preceding and interval 1 day preceding))
+where n >= 14 and sd_orders > 0 and abs((orders - mean_orders) / sd_orders) >= 3
+"""
