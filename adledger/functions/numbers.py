@@ -27,8 +27,8 @@ def parse_number(text: Column) -> Column:
     Values that do not fit decimal(38,10) are null as well.
     """
     cleaned = F.regexp_replace(text, ",", "")
-    prefix = F.regexp_extract(cleaned, NUMBER_PREFIX, 1)
-    return F.when(prefix != "", prefix.try_cast(NUMBER_TYPE))
+    # No match extracts '', which try_cast turns into null like any unreadable text.
+    return F.regexp_extract(cleaned, NUMBER_PREFIX, 1).try_cast(NUMBER_TYPE)
 
 
 def to_money(value: Column, scale: int = 6, precision: int = 18) -> Column:

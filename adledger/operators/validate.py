@@ -14,7 +14,9 @@ BIGINT_MIN = -9223372036854775808
 
 
 def _reasons(*checks: tuple[Column, str]) -> Column:
-    return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for cond, name in checks]))
+    """Names of the checks that hold, in order (plain array concatenation, so it stays in generated code)."""
+    none = F.array().cast("array<string>")
+    return F.concat(*[F.when(F.coalesce(cond, F.lit(False)), F.array(F.lit(name))).otherwise(none) for cond, name in checks])
 
 
 def _empty(c: Column) -> Column:

@@ -44,11 +44,13 @@ def report_files_of(files: DataFrame, kind: str) -> DataFrame:
 
 
 def _is_blank_row(cells: Column) -> Column:
-    return F.forall(cells, lambda c: c.isNull() | (c == ""))
+    """Every cell null or empty (joining skips nulls, so only such rows join to '')."""
+    return F.array_join(cells, "") == ""
 
 
 def _has_marker(cells: Column, marker: str) -> Column:
-    return F.exists(cells, lambda c: F.lower(c).contains(marker))
+    """Some cell contains ``marker`` in any case; the separator keeps matches inside one cell."""
+    return F.lower(F.array_join(cells, "\u0001")).contains(marker)
 
 
 def spread(df: DataFrame) -> DataFrame:
