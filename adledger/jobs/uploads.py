@@ -134,7 +134,10 @@ def kpi_backfill(spark: SparkSession, folder: str, start: dt.date | None = None,
 
 
 def touched_dates(spark: SparkSession, folder: str) -> DataFrame:
-    return B.touched_dates(ads_records(spark, folder), order_records(spark, folder), tables.order_book(spark, folder))
+    """Dates whose KPIs the reports change (the order rows are read twice, so they are staged)."""
+    run = store.new_run_dir(spark, "touched_dates")
+    orders = staged_order_records(spark, folder, run)
+    return B.touched_dates(ads_records(spark, folder), orders, tables.order_book(spark, folder))
 
 
 def moved_orders(spark: SparkSession, folder: str) -> DataFrame:
