@@ -137,3 +137,22 @@ from (
   window w as (order by date range between interval 28 days preceding and interval 1 day preceding))
 where n >= 14 and sd_orders > 0 and abs((orders - mean_orders) / sd_orders) >= 3
 """
+
+
+def kpi_week_over_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Each KPI date against the same weekday a week earlier."""
+    return A.week_over_week(_kpis(spark, folder))
+
+
+KPI_WEEK_OVER_WEEK_SQL = f"""
+with k as ({_kpi_sql()})
+select k.date, p.date as prior_date,
+       k.revenue_bdt, p.revenue_bdt as prior_revenue_bdt,
+       case when p.revenue_bdt != 0 then k.revenue_bdt::double / p.revenue_bdt::double - 1 end as revenue_change,
+       k.orders, p.orders as prior_orders,
+       case when p.orders != 0 then k.orders::double / p.orders::double - 1 end as orders_change,
+       k.ad_spend_bdt, p.ad_spend_bdt as prior_ad_spend_bdt,
+       case when p.ad_spend_bdt != 0 then k.ad_spend_bdt::double / p.ad_spend_bdt::double - 1 end as spend_change,
+       k.roas, p.roas as prior_roas
+from k left join k p on p.date = k.date - interval 7 day
+"""

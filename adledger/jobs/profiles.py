@@ -41,3 +41,11 @@ def levelless_ads_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def ads_hierarchy_check(spark: SparkSession, folder: str) -> DataFrame:
     return Q.hierarchy_check(*_ads(spark, folder))
+
+
+def report_upload_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per report file: rows parsed, rows rejected (by reason) and the dates it covers."""
+    files = tables.report_files(spark, folder)
+    ads = I.ads_records(files, tables.ad_report_grid(spark, folder))
+    orders = I.order_records(files, tables.order_report_grid(spark, folder))
+    return Q.upload_audit(files, ads, orders)

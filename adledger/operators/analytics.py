@@ -192,3 +192,41 @@ def next_day_forecast(kpis: DataFrame, trailing_days: int = 7, weeks: int = 4) -
         ((F.col("trail_revenue") + F.coalesce("wk_revenue", "trail_revenue")) / 2).alias("forecast_revenue_bdt"),
     )
     return out.join(actual, out["forecast_date"] == actual["actual_date"], "left").drop("actual_date")
+
+
+def week_over_week(kpis: DataFrame) -> DataFrame:
+    """Each KPI date against the same weekday one week earlier (null when that day has no KPI row).
+
+    A self-join on date minus 7 days over KPI rows (one per date), so the
+    comparison never depends on row order.
+    """
+    prior = kpis.select(
+        F.date_add("date", 7).alias("date"),
+        "scope",
+        "scope_keys",
+        F.col("date").alias("prior_date"),
+        F.col("revenue_bdt").alias("prior_revenue_bdt"),
+        F.col("orders").alias("prior_orders"),
+        F.col("ad_spend_bdt").alias("prior_ad_spend_bdt"),
+        F.col("roas").alias("prior_roas"),
+    )
+    j = kpis.join(prior, ["date", "scope", "scope_keys"], "left")
+
+    def change(now: str, before: str):
+        return F.when(F.col(before) != 0, F.col(now).cast("double") / F.col(before).cast("double") - 1)
+
+    return j.select(
+        "date",
+        "prior_date",
+        "revenue_bdt",
+        "prior_revenue_bdt",
+        change("revenue_bdt", "prior_revenue_bdt").alias("revenue_change"),
+        "orders",
+        "prior_orders",
+        change("orders", "prior_orders").alias("orders_change"),
+        "ad_spend_bdt",
+        "prior_ad_spend_bdt",
+        change("ad_spend_bdt", "prior_ad_spend_bdt").alias("spend_change"),
+        "roas",
+        "prior_roas",
+    )

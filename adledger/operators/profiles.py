@@ -94,3 +94,42 @@ def hierarchy_check(layouts: DataFrame, ads: DataFrame) -> DataFrame:
         & (F.col("adset_spend") == F.col("ad_spend"))
     )
     return sums.withColumn("consistent", F.coalesce(consistent, F.lit(False)))
+
+
+def upload_audit(files: DataFrame, ads_records: DataFrame, order_records: DataFrame) -> DataFrame:
+    """Per report file: data rows, rejected rows by reason and the report dates it covers.
+
+    One aggregate per report kind over the judged rows (partial aggregation,
+    so a large file is counted in many tasks), joined to the file list.
+    """
+
+    def per_file(records: DataFrame, date_col: str) -> DataFrame:
+        reasons = F.explode_outer(F.col("reasons"))
+        counted = records.groupBy("file_id").agg(
+            F.count(F.lit(1)).alias("data_rows"),
+            F.count_if(~F.col("valid")).alias("rejected_rows"),
+            F.min(F.when(F.col("valid"), F.col(date_col))).alias("first_date"),
+            F.max(F.when(F.col("valid"), F.col(date_col))).alias("last_date"),
+        )
+        by_reason = (
+            records.where(~F.col("valid"))
+            .select("file_id", reasons.alias("reason"))
+            .groupBy("file_id", "reason")
+            .agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("file_id")
+            .agg(F.map_from_entries(F.collect_list(F.struct("reason", "n"))).alias("rejected_by_reason"))
+        )
+        return counted.join(by_reason, "file_id", "left")
+
+    rows = per_file(ads_records, "date").unionByName(per_file(order_records, "order_date"))
+    return files.join(rows, "file_id", "left").select(
+        "file_id",
+        "file_name",
+        "report_kind",
+        "uploaded_at",
+        F.coalesce("data_rows", F.lit(0).cast("bigint")).alias("data_rows"),
+        F.coalesce("rejected_rows", F.lit(0).cast("bigint")).alias("rejected_rows"),
+        "rejected_by_reason",
+        "first_date",
+        "last_date",
+    )

@@ -106,3 +106,21 @@ def test_validation_reasons(spark, folder):
         if brute.coerce_date(r["order_date_text"]) is None:
             reasons.append("missing_order_date")
         assert orders[k]["reasons"] == reasons, (k, r)
+
+
+def test_upload_audit_counts(spark, folder):
+    from adledger.jobs.profiles import report_upload_audit
+
+    audit = {r.file_id: r for r in report_upload_audit(spark, folder).collect()}
+    verdicts = J.validate_order_rows(spark, folder, quarantine=False).collect() + \
+        J.validate_ad_rows(spark, folder, quarantine=False).collect()
+    per_file = {}
+    for v in verdicts:
+        n, bad, reasons = per_file.get(v.file_id, (0, 0, {}))
+        for reason in v.reasons:
+            reasons[reason] = reasons.get(reason, 0) + 1
+        per_file[v.file_id] = (n + 1, bad + (not v.valid), reasons)
+    for fid, (n, bad, reasons) in per_file.items():
+        a = audit[fid]
+        assert (a.data_rows, a.rejected_rows) == (n, bad)
+        assert (a.rejected_by_reason or {}) == reasons

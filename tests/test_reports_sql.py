@@ -12,6 +12,7 @@ CASES = [
     (A.kpi_rolling_7d, A.KPI_ROLLING_7D_SQL),
     (A.kpi_monthly_rollup, A.KPI_MONTHLY_ROLLUP_SQL),
     (A.kpi_anomaly_days, A.KPI_ANOMALY_DAYS_SQL),
+    (A.kpi_week_over_week, A.KPI_WEEK_OVER_WEEK_SQL),
     (A.green_streaks, D.GREEN_STREAKS_SQL),
     (D.target_flags, D.TARGET_FLAGS_SQL),
     (D.north_star_score, D.NORTH_STAR_SCORE_SQL),
