@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adledger.functions.ads import is_campaign_level
 from adledger.functions.dates import coerce_date
 from adledger.operators import intake as I
 from adledger.operators.headers import AD_FIELD_COLUMNS, ORDER_FIELD_COLUMNS, resolve_ad_fields, resolve_order_fields
@@ -156,6 +155,3 @@ def validate_order_rows(spark: SparkSession, folder: str, quarantine: bool = Tru
         fail_if_rejected(verdicts, "order reports")
     return verdicts
 
-
-def is_campaign_row():
-    return is_campaign_level(F.col("delivery_level"))

@@ -259,3 +259,29 @@ def upsert_daily_kpis(
         .parquet(path)
     )
     return spark.read.schema(current.schema).parquet(path).select(*current.columns)
+
+
+def ingest_report_folders(
+    spark: SparkSession,
+    ads_paths,
+    order_paths,
+    ad_stats: DataFrame,
+    order_book: DataFrame,
+    now,
+    out_dir: str,
+    **options,
+) -> IngestResult:
+    """Ingest report files straight from disk: CSV and .xlsx ads reports, CSV sales exports.
+
+    File ids are hashes of the paths and the files' modification times stand
+    in for upload times (see ``sources.files``).
+    """
+    from adledger.sources.files import as_report_tables, read_csv_grid, read_workbook_grid
+
+    ads_grid = read_csv_grid(spark, ads_paths).unionByName(read_workbook_grid(spark, ads_paths))
+    ad_files, ad_grid = as_report_tables(ads_grid, "ads")
+    order_files, order_grid = as_report_tables(read_csv_grid(spark, order_paths), "orders")
+    return ingest_upload(
+        spark, ad_files.unionByName(order_files), ad_grid, order_grid.drop("sheet_no", "sheet_name"),
+        ad_stats, order_book, now, out_dir, **options,
+    )

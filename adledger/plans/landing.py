@@ -28,7 +28,10 @@ def raw_rows(rows: DataFrame, kind: str) -> DataFrame:
 
 
 def land(spark: SparkSession, raw: DataFrame, table_path: str) -> DataFrame:
-    """Append the rows of ``raw`` whose key is not landed yet; returns the landed table."""
+    """Append the rows of ``raw`` whose key is not landed yet; returns the landed table.
+
+    Keys are unique within ``raw`` (one row per report file row).
+    """
     landed = read_if_exists(spark, table_path, raw.select(*RAW_COLUMNS).schema)
     new = raw if landed is None else raw.join(landed.select(*RAW_KEYS), list(RAW_KEYS), "left_anti")
     new.select(*RAW_COLUMNS).write.mode("append").parquet(table_path)

@@ -57,6 +57,7 @@ def read_csv_grid(spark: SparkSession, paths, sep: str = ",", max_columns: int =
         .option("escape", '"')
         .option("sep", sep)
         .option("mode", "PERMISSIVE")
+        .option("pathGlobFilter", "*.csv")
         # No cell text is the NUL character, so empty cells stay '' and only
         # positions past the end of a row are null.
         .option("nullValue", "\u0000")

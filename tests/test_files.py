@@ -86,3 +86,42 @@ def test_workbook_grid_and_header_detection(spark):
         ("45903", "C1", "All", "18.98", "Campaign"), ("45903", "C1", None, None, "")]
     rec = I.ads_records(files, g).where(F.col("row_no") == 3).first()
     assert rec.date == dt.date(2025, 9, 3) and str(rec.spend_bdt) == "1803.100000"
+
+
+def test_ingest_from_folders(spark, scratch):
+    from decimal import Decimal
+
+    from adledger.plans.ingest import ingest_report_folders
+
+    d = tempfile.mkdtemp()
+    ads_dir, orders_dir = os.path.join(d, "ads"), os.path.join(d, "orders")
+    os.makedirs(ads_dir)
+    os.makedirs(orders_dir)
+    # Made-up one-day reports for the test.
+    with open(os.path.join(ads_dir, "ads_1_20250903_1.csv"), "w", encoding="utf-8") as f:
+        f.write("Reporting ends,Campaign name,Ad Set Name,Ad name,Delivery level,Amount spent (SGD),"
+                "Impressions,Messaging conversations started\n"
+                ",,,,,54.58,\"126,154\",399\n"
+                "2025-09-03,COLD_SALES,All,All,Campaign,18.98,\"46,474\",139\n"
+                "2025-09-03,COLD_SALES,BROAD,All,Ad set,18.98,\"46,474\",139\n")
+    with open(os.path.join(orders_dir, "sales_export_2025-09-03_1.csv"), "w", encoding="utf-8") as f:
+        f.write("Invoice Number,Creation Date,Order Status,Paid Amount,Due Amount\n"
+                "SO-1,2025-09-03,In Transit,0,\"1,350\"\n"
+                "SO-2,2025-09-03,Cancelled,0,700\n"
+                ",,,650,\"2,050\"\n")
+    empty_ads = spark.createDataFrame([], (
+        "date date, campaign_name string, adset_name string, ad_name string, delivery_level string, "
+        "spend_bdt decimal(18,6), impressions bigint, ctr_all double, frequency double, "
+        "conversations decimal(18,6), inserted_at timestamp, updated_at timestamp"))
+    empty_orders = spark.createDataFrame([], (
+        "order_id string, order_date date, order_status string, paid_amount_bdt decimal(18,6), "
+        "due_amount_bdt decimal(18,6), conversation_id string, inserted_at timestamp, updated_at timestamp"))
+    out = os.path.join(scratch, "folders-ingest")
+    result = ingest_report_folders(spark, ads_dir, orders_dir, empty_ads, empty_orders,
+                                   dt.datetime(2025, 9, 4), out)
+    s = result.summary.first()
+    assert (s.ads, s.orders, s.date) == (3, 3, dt.date(2025, 9, 3))
+    k = spark.read.parquet(os.path.join(out, "daily_kpis")).first()
+    assert (k.revenue_bdt, k.orders, k.ad_spend_bdt) == (Decimal(1350), 1, Decimal("1803.100000"))
+    q = spark.read.parquet(os.path.join(out, "quarantine_orders")).collect()
+    assert [r.reasons for r in q] == [["missing_order_id", "missing_order_date"]]

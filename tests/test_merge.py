@@ -135,3 +135,33 @@ def test_upsert_ads_keys_are_exact(spark):
     assert set(out) == {"Campaign", "campaign"}
     assert out["Campaign"].spend_bdt is None and out["Campaign"].impressions == 9
     assert out["Campaign"].inserted_at == T0 and out["campaign"].inserted_at == NOW
+
+
+def test_strict_validation_fails_on_rejected_rows(spark):
+    from adledger.operators.validate import RejectedRowsError, fail_if_rejected, validate_orders
+
+    rows = spark.createDataFrame([("SO-1", D1), ("", None)], "order_id string, order_date date")
+    verdicts = validate_orders(rows)
+    assert [r.reasons for r in verdicts.collect()] == [[], ["missing_order_id", "missing_order_date"]]
+    with pytest.raises(RejectedRowsError):
+        fail_if_rejected(verdicts, "orders")
+    fail_if_rejected(verdicts.where(F.col("valid")), "orders")
+
+
+def test_landing_twice_adds_nothing(spark, scratch):
+    import os
+
+    from adledger.plans.landing import land
+
+    raw = spark.createDataFrame(
+        [("orders", "a.csv", 1, T0, {"Order ID": "SO-1"}), ("orders", "a.csv", 2, T0, {"Order ID": "SO-2"})],
+        "report_kind string, source_file string, row_no bigint, uploaded_at timestamp, payload map<string,string>",
+    )
+    path = os.path.join(scratch, "landing-test")
+    assert land(spark, raw, path).count() == 2
+    changed = raw.withColumn("payload", F.create_map(F.lit("Order ID"), F.lit("changed")))
+    extra = changed.where(F.col("row_no") == 1).withColumn("row_no", F.lit(3).cast("bigint"))
+    landed = land(spark, changed.unionByName(extra), path)
+    assert landed.count() == 3
+    assert landed.where(F.col("payload")["Order ID"] == "changed").count() == 1
+    assert landed.where(F.col("row_no") == 1).first().payload == {"Order ID": "SO-1"}
