@@ -128,10 +128,20 @@ def report_layouts(
         .otherwise(F.col("first_sheet.first_row_no"))
         .alias("header_row_no"),
     )
+    # A sheet's name from any of its rows (a distinct over string keys, then
+    # one name per sheet over the few distinct rows left).
+    names = (
+        g.where(F.col("sheet_name").isNotNull())
+        .select("file_id", "sheet_no", "sheet_name")
+        .distinct()
+        .groupBy("file_id", "sheet_no")
+        .agg(F.min("sheet_name").alias("sheet_name"))
+    )
     header_rows = g.select(
-        "file_id", "sheet_no", F.col("row_no").alias("header_row_no"), "sheet_name", F.col("cells").alias("header_cells")
+        "file_id", "sheet_no", F.col("row_no").alias("header_row_no"), F.col("cells").alias("header_cells")
     )
     layouts = per_file_join(header_rows, positions, ["file_id", "sheet_no", "header_row_no"], n_files)
+    layouts = layouts.join(names, ["file_id", "sheet_no"], "left")
     return layouts.select(*_FILE_COLUMNS, "sheet_no", "sheet_name", "header_row_no", "header_cells")
 
 

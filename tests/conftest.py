@@ -45,3 +45,8 @@ def spark(scratch):
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("adledger.store.dir", os.path.join(scratch, "store"))
     yield session
+
+
+@pytest.fixture(scope="session")
+def odd(data_root) -> str:
+    return os.path.join(data_root, "odd")

@@ -8,9 +8,11 @@ from adledger.jobs import intake as J
 from tests import brute
 
 
-@pytest.fixture(scope="module")
-def folder(sf0001):
-    return sf0001
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def folder(request, data_root):
+    import os
+
+    return os.path.join(data_root, request.param)
 
 
 def _rows(df, key=("file_id", "row_no")):

@@ -34,3 +34,8 @@ def test_daily_kpis_schema(spark, sf001):
     assert types["orders"] == "bigint"
     assert types["blended_cpa"] == "double"
     assert types["mco_revenue"] == "decimal(28,6)"
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_sql_on_odd_rows(spark, odd, job, sql):
+    assert_same_rows(job(spark, odd), duck(odd), sql)

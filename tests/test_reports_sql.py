@@ -68,3 +68,8 @@ def test_forecast_beats_yesterday_on_held_out_days(spark, sf001):
     err_f = sum(abs(r.forecast_orders - r.actual_orders) for r in rows)
     err_naive = sum(abs(kpi[r.based_on] - r.actual_orders) for r in rows)
     assert err_f < err_naive
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_sql_on_odd_rows(spark, odd, job, sql):
+    assert_same_rows(job(spark, odd), duck(odd), sql)
