@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adledger import config
@@ -50,8 +50,12 @@ def header_spellings(layouts: DataFrame, kind: str) -> DataFrame:
     )
 
 
-def has_level_column(header_cells) -> object:
-    return F.exists(header_cells, lambda h: h.isin(*config.AD_LEVEL_HEADERS))
+def has_level_column(header_cells) -> Column:
+    """True when the header row has a delivery level column (false, not null, when a header cell is null)."""
+    found = F.lit(False)
+    for h in config.AD_LEVEL_HEADERS:
+        found = found | (F.array_position(header_cells, F.lit(h)) > 0)
+    return F.coalesce(found, F.lit(False))
 
 
 def levelless_files(layouts: DataFrame, ads: DataFrame) -> DataFrame:

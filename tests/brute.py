@@ -165,3 +165,73 @@ def prospecting(campaign, adset):
     cold = ("prospecting", "cold", "broad")
     warm = ("remarketing", "retarget", "rmk", "retargeting", "rm")
     return any(k in hay for k in cold) and not any(k in hay for k in warm)
+
+
+def money0(text):
+    v = money(parse_number(text))
+    return Decimal(0) if v is None else v
+
+
+def order_records(folder):
+    """Normalized, judged order rows with their application order (modified_at, file_name, file_id, row_no)."""
+    files = {f["file_id"]: f for f in table(folder, "report_files")}
+    out = []
+    for (fid, row_no), r in resolve_orders(folder).items():
+        f = files[fid]
+        date = coerce_date(r["order_date_text"])
+        reasons = []
+        if not r["order_id"]:
+            reasons.append("missing_order_id")
+        if date is None:
+            reasons.append("missing_order_date")
+        paid, due = money0(r["paid_text"]), money0(r["due_text"])
+        out.append({
+            **r, "file_id": fid, "row_no": row_no, "order_date": date, "paid": paid, "due": due,
+            "valid": not reasons, "reasons": reasons, "uploaded_at": f["uploaded_at"],
+            "stamp": (f["modified_at"], f["file_name"], fid, row_no),
+        })
+    return out
+
+
+def ad_records(folder, fx=Decimal(95)):
+    files = {f["file_id"]: f for f in table(folder, "report_files")}
+    out = []
+    for (fid, row_no), r in resolve_ads(folder).items():
+        f = files[fid]
+        date = coerce_date(r["date_text"])
+        imp = parse_number(r["impressions_text"])
+        reasons = []
+        if date is None:
+            reasons.append("missing_date")
+        if not r["campaign_name"]:
+            reasons.append("missing_campaign")
+        if imp is not None and imp != imp.to_integral_value():
+            reasons.append("fractional_impressions")
+        campaign = (r["delivery_level"] or "").lower() == "campaign"
+        conv = parse_number(r["conversations_text"])
+        conv = parse_number(r["results_text"]) if conv is None else conv
+        out.append({
+            **r, "file_id": fid, "row_no": row_no, "date": date, "valid": not reasons,
+            "adset_name": r["adset_name"] if r["adset_name"] is not None else "",
+            "ad_name": r["ad_name"] if r["ad_name"] is not None else "",
+            "spend": ungated_spend(r, fx), "gated_spend": ungated_spend(r, fx) if campaign else Decimal(0),
+            "gated_conv": money(conv) if campaign else Decimal(0),
+            "stamp": (f["modified_at"], f["file_name"], fid, row_no),
+        })
+    return out
+
+
+def latest_orders(folder):
+    last, count = {}, {}
+    for r in order_records(folder):
+        if not r["valid"]:
+            continue
+        k = r["order_id"]
+        count[k] = count.get(k, 0) + 1
+        if k not in last or r["stamp"] > last[k]["stamp"]:
+            last[k] = r
+    return last, count
+
+
+def successful(status):
+    return "cancelled" not in (status or "").lower()
