@@ -120,11 +120,12 @@ def ingest_upload(
     ads = B.merge_ads(ad_stats, ads_rec, now_c)
     orders = B.merge_orders(order_book, ord_rec, now_c, threshold)
     write_table(ads, f"{out_dir}/ads", "date")
-    write_table(orders, f"{out_dir}/orders", cluster_by="order_date")
+    orders = write_and_read(spark, orders, f"{out_dir}/orders", cluster_by="order_date")
 
-    # KPIs of the touched dates come from the merge itself: the date filter
-    # reaches the staged rows and the stored tables, so only those dates are
-    # read again.
+    # KPIs of the touched dates: orders come from the table just written (one
+    # folder clustered by date, so row-group statistics skip other dates);
+    # ads come from the merge, whose date filter reaches the staged rows and
+    # the stored table, avoiding a listing of every date folder.
     fresh = write_and_read(spark, K.daily_kpis(ads, orders, touched, threshold), f"{out_dir}/fresh_kpis")
     fresh_dates = set(collect_dates(fresh))
     emptied = [d for d in touched if d not in fresh_dates]
