@@ -1,8 +1,6 @@
 """Jobs checked against plain-Python results on the small test folders."""
 
 import datetime as dt
-import math
-import os
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
