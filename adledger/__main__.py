@@ -1,6 +1,6 @@
 """Run one named query over a folder of tables and write its result as Parquet.
 
-    spark-submit --py-files adledger.zip -m adledger daily_kpis /data/reporting /data/out/daily_kpis
+    spark-submit --py-files adledger.zip adledger/__main__.py daily_kpis /data/reporting /data/out/daily_kpis
     python -m adledger --list
 """
 
