@@ -143,15 +143,22 @@ class ReportStream:
     # One micro-batch ---------------------------------------------------------
 
     def apply_batch(self, arrivals: DataFrame, batch_id: int) -> None:
+        """Apply the report files listed in ``arrivals`` (rows of the report file list)."""
+        if self.committed(batch_id):
+            return
+        files = arrivals.where(F.col("report_kind").isin(*self.kinds))
+        self.apply(files, self.ad_grid, self.order_grid, batch_id)
+
+    def apply(self, files: DataFrame, ad_grid: DataFrame, order_grid: DataFrame, batch_id: int) -> None:
+        """Merge the rows of ``files`` into a new version of every table and commit it."""
         spark = self.spark
         if self.committed(batch_id):
             return
         out = self.tables.version_dir(batch_id)
-        files = arrivals.where(F.col("report_kind").isin(*self.kinds))
         now = F.lit(spark.range(1).select(F.current_timestamp()).first()[0]).cast("timestamp")
 
-        ads_rec = I.ads_records(files, self.ad_grid).drop("pos")
-        ord_rec = I.order_records(files, self.order_grid).drop("pos")
+        ads_rec = I.ads_records(files, ad_grid).drop("pos")
+        ord_rec = I.order_records(files, order_grid).drop("pos")
         stamp_type = _stamp_type(ord_rec)
         ads, orders, kpis = self.state(stamp_type)
 

@@ -125,3 +125,49 @@ def test_ingest_from_folders(spark, scratch):
     assert (k.revenue_bdt, k.orders, k.ad_spend_bdt) == (Decimal(1350), 1, Decimal("1803.100000"))
     q = spark.read.parquet(os.path.join(out, "quarantine_orders")).collect()
     assert [r.reasons for r in q] == [["missing_order_id", "missing_order_date"]]
+
+
+def test_inbox_stream_equals_folder_ingest(spark, scratch):
+    from adledger.operators import kpis as K
+    from adledger.plans.ingest import ingest_report_folders
+    from adledger.streaming.ingest import ReportStream
+    from adledger.streaming.inbox import run_inbox_stream
+
+    d = tempfile.mkdtemp()
+    ads_in, orders_in = os.path.join(d, "ads"), os.path.join(d, "orders")
+    os.makedirs(ads_in)
+    os.makedirs(orders_in)
+    # Made-up reports for the test: two days of sales, the second file corrects an order.
+    files = {
+        os.path.join(orders_in, "sales_export_2025-09-03_1.csv"):
+            "Invoice Number,Creation Date,Order Status,Paid Amount,Due Amount\n"
+            "SO-1,2025-09-03,In Transit,0,\"1,350\"\nSO-2,2025-09-03,Pending,0,700\n",
+        os.path.join(orders_in, "sales_export_2025-09-04_2.csv"):
+            "Order ID,Order Date,Status,Paid Amount (BDT),Due Amount (BDT)\n"
+            "SO-2,9/4/2025,Cancelled,0,700\nSO-3,9/4/2025,Pending,0,2500\n",
+        os.path.join(ads_in, "ads_1_20250903_1.csv"):
+            "Reporting ends,Campaign name,Ad Set Name,Ad name,Delivery level,Amount spent (SGD)\n"
+            "2025-09-03,COLD_SALES,All,All,Campaign,18.98\n",
+    }
+    for i, (path, text) in enumerate(sorted(files.items())):
+        with open(path, "w", encoding="utf-8") as f:
+            f.write(text)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    empty_ads = spark.createDataFrame([], (
+        "date date, campaign_name string, adset_name string, ad_name string, delivery_level string, "
+        "spend_bdt decimal(18,6), impressions bigint, ctr_all double, frequency double, "
+        "conversations decimal(18,6), inserted_at timestamp, updated_at timestamp"))
+    empty_orders = spark.createDataFrame([], (
+        "order_id string, order_date date, order_status string, paid_amount_bdt decimal(18,6), "
+        "due_amount_bdt decimal(18,6), conversation_id string, inserted_at timestamp, updated_at timestamp"))
+    s = ReportStream(spark, None, None, empty_ads, empty_orders, os.path.join(d, "state"))
+    run_inbox_stream(s, ads_in, orders_in, os.path.join(d, "ckpt"), max_files_per_trigger=1)
+    batch = ingest_report_folders(spark, ads_in, orders_in, empty_ads, empty_orders,
+                                  dt.datetime(2025, 9, 5), os.path.join(scratch, "inbox-batch"))
+    cols = list(K.KPI_COLUMNS)
+    got = sorted(tuple(r) for r in s.kpi_table().select(cols).collect())
+    want = sorted(tuple(r) for r in spark.read.parquet(os.path.join(scratch, "inbox-batch", "daily_kpis")).select(cols).collect())
+    assert got == want
+    assert [(r.order_id, r.order_status) for r in s.orders_table().orderBy("order_id").collect()] == [
+        ("SO-1", "In Transit"), ("SO-2", "Cancelled"), ("SO-3", "Pending")]
+    del batch
