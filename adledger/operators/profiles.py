@@ -14,15 +14,22 @@ def duplicate_lines(rows: DataFrame, kind: str) -> DataFrame:
     """Data rows that repeat an earlier data row of the same file exactly.
 
     Rows are compared by the JSON text of their cells, which tells a null
-    cell from an empty one. The first occurrence per (file, cells) comes
-    from an aggregate, and repeats are found by joining back to it; a large
-    group of copies is split by adaptive skew handling rather than sent to
-    one task as a window would be.
+    cell from an empty one. Lines can be long, so the work runs in two
+    passes: an aggregate on (file, 64-bit hash of the line) finds the groups
+    with more than one row while shuffling only numbers; the rows of those
+    groups (few, since repeats are rare) are then compared on their full
+    text, so a hash collision can never pair different lines. A large group
+    of copies is handled by partial aggregation and adaptive skew joins,
+    never gathered in one task.
     """
-    keyed = rows.select("file_id", "row_no", F.to_json(F.col("cells")).alias("line"))
-    firsts = keyed.groupBy("file_id", "line").agg(F.min("row_no").alias("first_row_no"))
+    keyed = rows.select(
+        "file_id", "row_no", F.to_json(F.col("cells")).alias("line")
+    ).withColumn("h", F.xxhash64("line"))
+    repeated = keyed.groupBy("file_id", "h").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    candidates = keyed.join(repeated.select("file_id", "h"), ["file_id", "h"], "left_semi")
+    firsts = candidates.groupBy("file_id", "h", "line").agg(F.min("row_no").alias("first_row_no"))
     return (
-        keyed.join(firsts, ["file_id", "line"])
+        candidates.join(firsts, ["file_id", "h", "line"])
         .where(F.col("row_no") > F.col("first_row_no"))
         .select(F.lit(kind).alias("report_kind"), "file_id", "row_no", "first_row_no")
     )
