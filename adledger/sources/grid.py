@@ -60,10 +60,14 @@ def spread(df: DataFrame) -> DataFrame:
     pass unchanged. A scan that yields fewer partitions than there are cores
     (for example one small file) is spread round-robin so the row-by-row
     normalization does not run in a single task.
+
+    ``df`` needs ``file_id`` and ``row_no`` columns.
     """
     wanted = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < wanted:
-        return df.repartition(wanted)
+        # Hashing on the row key is deterministic on retries without the
+        # per-partition sort that a round-robin repartition needs for that.
+        return df.repartition(wanted, "file_id", "row_no")
     return df
 
 
