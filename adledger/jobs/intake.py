@@ -136,7 +136,7 @@ def _quarantine(spark: SparkSession, records: DataFrame, name: str) -> None:
 
 
 def validate_ad_rows(spark: SparkSession, folder: str, quarantine: bool = True) -> DataFrame:
-    """Verdict per ads data row; rejected rows with their reasons go to a quarantine table."""
+    """Validation result per ads data row; rejected rows with their reasons go to a quarantine table."""
     records = I.ads_records(*_ads_inputs(spark, folder))
     if quarantine:
         _quarantine(spark, records.select("file_id", "file_name", "row_no", "reasons", "valid", "cells"), "validate_ad_rows")
@@ -144,14 +144,14 @@ def validate_ad_rows(spark: SparkSession, folder: str, quarantine: bool = True)
 
 
 def validate_order_rows(spark: SparkSession, folder: str, quarantine: bool = True, strict: bool = False) -> DataFrame:
-    """Verdict per order data row; rejected rows are quarantined, and strict runs fail on any."""
+    """Validation result per order data row; rejected rows are quarantined, and strict runs fail on any."""
     from adledger.operators.validate import fail_if_rejected
 
     records = I.order_records(*_order_inputs(spark, folder))
-    verdicts = records.select("file_id", "row_no", "valid", "reasons")
+    checked = records.select("file_id", "row_no", "valid", "reasons")
     if quarantine:
         _quarantine(spark, records.select("file_id", "file_name", "row_no", "reasons", "valid", "cells"), "validate_order_rows")
     if strict:
-        fail_if_rejected(verdicts, "order reports")
-    return verdicts
+        fail_if_rejected(checked, "order reports")
+    return checked
 

@@ -40,12 +40,12 @@ def order_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def staged_ads_records(spark: SparkSession, folder: str, run: str) -> DataFrame:
-    """Judged ads rows written once to the run folder, for jobs that read them several times."""
+    """Validated ads rows written once to the run folder, for jobs that read them several times."""
     return store.write_and_read(spark, ads_records(spark, folder).drop("pos"), f"{run}/staged_ads")
 
 
 def staged_order_records(spark: SparkSession, folder: str, run: str) -> DataFrame:
-    """Judged order rows written once to the run folder, for jobs that read them several times."""
+    """Validated order rows written once to the run folder, for jobs that read them several times."""
     return store.write_and_read(spark, order_records(spark, folder).drop("pos"), f"{run}/staged_orders")
 
 

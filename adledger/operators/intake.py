@@ -2,7 +2,7 @@
 
 ``ads_records`` and ``order_records`` chain the steps: scan (per-file header
 layouts joined to data rows), resolve header spellings, normalize numbers,
-dates and money, then judge each row. The result keeps the columns that
+dates and money, then validate each row. The result keeps the columns that
 order rows across uploads: a file's (modified_at, file_name) and the row's
 row_no. Ties between files that share both are broken by file_id.
 """
@@ -45,12 +45,12 @@ def order_report_rows(files: DataFrame, grid: DataFrame) -> DataFrame:
 
 
 def ads_records(files: DataFrame, grid: DataFrame, fx: Decimal = config.FX_SGD_TO_BDT) -> DataFrame:
-    """Normalized and judged ads rows (``valid``, ``reasons``) of every ads report."""
+    """Normalized and validated ads rows (``valid``, ``reasons``) of every ads report."""
     return validate_ads(normalize_ads(resolve_ad_fields(ad_report_rows(files, grid)), fx))
 
 
 def order_records(
     files: DataFrame, grid: DataFrame, threshold: Decimal = config.ORDER_CLASS_THRESHOLD
 ) -> DataFrame:
-    """Normalized and judged order rows of every sales export."""
+    """Normalized and validated order rows of every sales export."""
     return validate_orders(normalize_orders(resolve_order_fields(order_report_rows(files, grid)), threshold))

@@ -110,7 +110,7 @@ def hierarchy_check(layouts: DataFrame, ads: DataFrame) -> DataFrame:
 def upload_audit(files: DataFrame, ads_records: DataFrame, order_records: DataFrame) -> DataFrame:
     """Per report file: data rows, rejected rows by reason and the report dates it covers.
 
-    One aggregate per report kind over the judged rows (partial aggregation,
+    One aggregate per report kind over the validated rows (partial aggregation,
     so a large file is counted in many tasks), joined to the file list.
     """
 

@@ -40,24 +40,24 @@ def order_reasons() -> Column:
     )
 
 
-def with_verdict(df: DataFrame, reasons: Column) -> DataFrame:
+def with_validation(df: DataFrame, reasons: Column) -> DataFrame:
     """Add ``reasons`` (array, in rule order) and ``valid`` (no reason applies)."""
     return df.withColumn("reasons", reasons).withColumn("valid", F.size(F.col("reasons")) == 0)
 
 
 def validate_ads(normalized: DataFrame) -> DataFrame:
-    return with_verdict(normalized, ad_reasons())
+    return with_validation(normalized, ad_reasons())
 
 
 def validate_orders(normalized: DataFrame) -> DataFrame:
-    return with_verdict(normalized, order_reasons())
+    return with_validation(normalized, order_reasons())
 
 
 class RejectedRowsError(RuntimeError):
     """Raised in strict mode when a batch has rejected rows."""
 
 
-def fail_if_rejected(verdicts: DataFrame, what: str) -> None:
+def fail_if_rejected(checked: DataFrame, what: str) -> None:
     """Strict mode: raise when any row is invalid (stops at the first one found)."""
-    if verdicts.where(~F.col("valid")).limit(1).count() > 0:
+    if checked.where(~F.col("valid")).limit(1).count() > 0:
         raise RejectedRowsError(f"{what}: rejected rows found; see the quarantine table")

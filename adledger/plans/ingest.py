@@ -6,7 +6,7 @@ from files, not from a long lineage.
 
 Upload ingest, step by step:
 
-1. Normalize and judge every report row once and stage the result
+1. Normalize and validate every report row once and stage the result
    (one pass over the grids; rejected rows go to ``quarantine_*``).
 2. Merge the valid rows into the stored ads and orders tables and write
    both, partitioned by date. The merge never shuffles the stored table

@@ -173,7 +173,7 @@ def money0(text):
 
 
 def order_records(folder):
-    """Normalized, judged order rows with their application order (modified_at, file_name, file_id, row_no)."""
+    """Normalized, validated order rows with their application order (modified_at, file_name, file_id, row_no)."""
     files = {f["file_id"]: f for f in table(folder, "report_files")}
     out = []
     for (fid, row_no), r in resolve_orders(folder).items():

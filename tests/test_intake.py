@@ -114,10 +114,10 @@ def test_upload_audit_counts(spark, folder):
     from adledger.jobs.profiles import report_upload_audit
 
     audit = {r.file_id: r for r in report_upload_audit(spark, folder).collect()}
-    verdicts = J.validate_order_rows(spark, folder, quarantine=False).collect() + \
+    checked = J.validate_order_rows(spark, folder, quarantine=False).collect() + \
         J.validate_ad_rows(spark, folder, quarantine=False).collect()
     per_file = {}
-    for v in verdicts:
+    for v in checked:
         n, bad, reasons = per_file.get(v.file_id, (0, 0, {}))
         for reason in v.reasons:
             reasons[reason] = reasons.get(reason, 0) + 1

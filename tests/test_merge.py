@@ -141,11 +141,11 @@ def test_strict_validation_fails_on_rejected_rows(spark):
     from adledger.operators.validate import RejectedRowsError, fail_if_rejected, validate_orders
 
     rows = spark.createDataFrame([("SO-1", D1), ("", None)], "order_id string, order_date date")
-    verdicts = validate_orders(rows)
-    assert [r.reasons for r in verdicts.collect()] == [[], ["missing_order_id", "missing_order_date"]]
+    checked = validate_orders(rows)
+    assert [r.reasons for r in checked.collect()] == [[], ["missing_order_id", "missing_order_date"]]
     with pytest.raises(RejectedRowsError):
-        fail_if_rejected(verdicts, "orders")
-    fail_if_rejected(verdicts.where(F.col("valid")), "orders")
+        fail_if_rejected(checked, "orders")
+    fail_if_rejected(checked.where(F.col("valid")), "orders")
 
 
 def test_landing_twice_adds_nothing(spark, scratch):
