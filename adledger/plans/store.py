@@ -72,10 +72,3 @@ def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | N
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(path)
 
-
-def checkpointed(df: DataFrame, eager: bool = True) -> DataFrame:
-    """Reliable checkpoint in the cluster's checkpoint folder (survives executor loss)."""
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(shared_root(df.sparkSession) + "/adledger/checkpoints")
-    return df.checkpoint(eager=eager)
