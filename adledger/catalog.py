@@ -59,6 +59,7 @@ QUERIES: dict[str, Query] = {
     "late_cancellations": uploads.late_cancellations,
     "prospecting_spend_split": uploads.prospecting_spend_split,
     "account_daily_spend": uploads.account_daily_spend,
+    "campaign_spend_by_account": uploads.campaign_spend_by_account,
     "ingest_summary": uploads.ingest_summary,
     "infer_run_date": uploads.infer_run_date,
     "replay_upload_history": uploads.replay_upload_history,

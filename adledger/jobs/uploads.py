@@ -172,6 +172,11 @@ def account_daily_spend(spark: SparkSession, folder: str) -> DataFrame:
     return B.account_daily_spend(ads_records(spark, folder))
 
 
+def campaign_spend_by_account(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ad account, date and campaign: spend, conversations and impressions from the reports."""
+    return B.campaign_spend_by_account(ads_records(spark, folder))
+
+
 def ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
     return B.ingest_summary(ads_records(spark, folder), order_records(spark, folder))
 

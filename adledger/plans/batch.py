@@ -219,16 +219,30 @@ def ingest_summary(ads_records: DataFrame, order_records: DataFrame) -> DataFram
     )
 
 
+def latest_account_rows(ads_records: DataFrame, values=("spend_bdt", "conversations")) -> DataFrame:
+    """Last valid ads row per account and ads key, so re-sent reports replace earlier numbers."""
+    keys = ("account_id", *AD_KEYS)
+    return latest_per_key(ads_records.where(F.col("valid")), keys, values, [stamp()])
+
+
+def campaign_spend_by_account(ads_records: DataFrame) -> DataFrame:
+    """Per ad account, date and campaign: campaign-level spend, conversations and impressions."""
+    latest = latest_account_rows(ads_records, ("spend_bdt", "conversations", "impressions"))
+    camp = latest.where(is_campaign_level(F.col("delivery_level")))
+    return camp.groupBy("account_id", "date", "campaign_name").agg(
+        F.sum("spend_bdt").cast(K.TOTAL_MONEY).alias("spend_bdt"),
+        F.sum("conversations").cast(K.TOTAL_MONEY).alias("conversations"),
+        F.sum("impressions").cast("decimal(38,0)").alias("impressions"),
+    )
+
+
 def account_daily_spend(ads_records: DataFrame) -> DataFrame:
     """Per ad account and date: campaign-level spend, conversations and distinct campaigns.
 
     Rows are first reduced to the last row per account and ads key, so a
     re-sent report replaces, rather than adds to, the earlier numbers.
     """
-    keys = ("account_id", *AD_KEYS)
-    latest = latest_per_key(
-        ads_records.where(F.col("valid")), keys, ("spend_bdt", "conversations"), [stamp()]
-    )
+    latest = latest_account_rows(ads_records)
     camp = latest.where(is_campaign_level(F.col("delivery_level")))
     per_campaign = camp.groupBy("account_id", "date", "campaign_name").agg(
         F.sum("spend_bdt").alias("spend_bdt"), F.sum("conversations").alias("conversations")

@@ -145,3 +145,28 @@ def test_late_rows(spark, folder):
                 want.add((r["file_id"], r["row_no"], lag))
     got = {(r.file_id, r.row_no, r.lag_days) for r in PR.late_report_rows(spark, folder).collect()}
     assert got == want
+
+
+def test_campaign_spend_by_account(spark, folder):
+    last = {}
+    for r in brute.ad_records(folder):
+        if not r["valid"]:
+            continue
+        k = (r["account_id"], r["date"], r["campaign_name"], r["adset_name"], r["ad_name"], r["delivery_level"])
+        if k not in last or r["stamp"] > last[k]["stamp"]:
+            last[k] = r
+    want = {}
+    for k, r in last.items():
+        if r["delivery_level"].lower() != "campaign":
+            continue
+        key = (k[0], k[1], k[2])
+        spend, imp = want.get(key, (None, None))
+        if r["gated_spend"] is not None:
+            spend = (spend or Decimal(0)) + r["gated_spend"]
+        v = brute.parse_number(r["impressions_text"])
+        if v is not None:
+            imp = (imp or Decimal(0)) + v
+        want[key] = (spend, imp)
+    got = {(r.account_id, r.date, r.campaign_name): (r.spend_bdt, r.impressions)
+           for r in U.campaign_spend_by_account(spark, folder).collect()}
+    assert got == want
