@@ -240,13 +240,17 @@ def upsert_daily_kpis(
 ) -> DataFrame:
     """Upsert fresh KPI rows into the stored KPI table, rewriting only the touched date partitions.
 
-    The stored table is written to ``out_dir`` first; the merged rows of the
-    touched dates then overwrite just those partitions (dynamic partition
-    overwrite), leaving every other partition's files as they were.
+    The stored table is written to ``out_dir`` first (partitioned by date);
+    the merged rows of the touched dates then overwrite just those
+    partitions (dynamic partition overwrite), leaving every other
+    partition's files as they were. The merge reads a flat staged copy of
+    the stored rows, which avoids listing every date folder.
     """
     path = f"{out_dir}/daily_kpis"
-    write_table(stored.select(*K.KPI_COLUMNS, "inserted_at", "updated_at"), path, "date")
-    current = spark.read.schema(stored.select(*K.KPI_COLUMNS, "inserted_at", "updated_at").schema).parquet(path)
+    current = write_and_read(
+        spark, stored.select(*K.KPI_COLUMNS, "inserted_at", "updated_at"), f"{out_dir}/stored_kpis"
+    )
+    write_table(current, path, "date")
     fresh = write_and_read(spark, fresh.select(*K.KPI_COLUMNS), f"{out_dir}/fresh_kpis")
     touched = fresh.select("date").distinct()
     merged = upsert(
