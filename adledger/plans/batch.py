@@ -187,35 +187,45 @@ def emptied_dates(before_ads, before_orders, after_ads, after_orders) -> DataFra
     return kpi_dates(before_ads, before_orders).join(kpi_dates(after_ads, after_orders), "date", "left_anti")
 
 
+def _both_kinds(ads_records: DataFrame, order_records: DataFrame) -> DataFrame:
+    """Ads and order rows in one frame with their kind, date, validity, level and stamp."""
+    ads = ads_records.select(
+        F.lit("ads").alias("kind"), F.col("date"), "valid", F.col("delivery_level"), stamp().alias("stamp")
+    )
+    orders = order_records.select(
+        F.lit("orders").alias("kind"),
+        F.col("order_date").alias("date"),
+        "valid",
+        F.lit(None).cast("string").alias("delivery_level"),
+        stamp().alias("stamp"),
+    )
+    return ads.unionByName(orders)
+
+
+def _first_dates():
+    is_ads, is_orders = F.col("kind") == "ads", F.col("kind") == "orders"
+    first_order = F.min_by(F.col("date"), F.when(is_orders, F.col("stamp")))
+    first_ad = F.min_by(F.col("date"), F.when(is_ads, F.col("stamp")))
+    return first_order, first_ad
+
+
 def infer_run_date(ads_records: DataFrame, order_records: DataFrame) -> DataFrame:
     """One row: date of the first order row, else of the first ads row (rejected rows included)."""
-    first_order = order_records.agg(F.min_by("order_date", stamp()).alias("d"))
-    first_ad = ads_records.agg(F.min_by("date", stamp()).alias("d"))
-    return first_order.crossJoin(first_ad.withColumnRenamed("d", "a")).select(
-        F.coalesce(F.col("d"), F.col("a")).alias("date")
-    )
+    first_order, first_ad = _first_dates()
+    return _both_kinds(ads_records, order_records).agg(F.coalesce(first_order, first_ad).alias("date"))
 
 
 def ingest_summary(ads_records: DataFrame, order_records: DataFrame) -> DataFrame:
-    """One row of counts for an ingest run plus its inferred run date."""
-    a = ads_records.agg(
-        F.count(F.lit(1)).alias("ads"),
-        F.count_if(~F.col("valid")).alias("ads_rejected"),
-        F.count_if(F.col("delivery_level") == "").alias("ads_without_level"),
-        F.min_by("date", stamp()).alias("first_ad_date"),
-    )
-    o = order_records.agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.count_if(~F.col("valid")).alias("orders_rejected"),
-        F.min_by("order_date", stamp()).alias("first_order_date"),
-    )
-    return a.crossJoin(o).select(
-        "ads",
-        "orders",
-        "ads_rejected",
-        "orders_rejected",
-        "ads_without_level",
-        F.coalesce("first_order_date", "first_ad_date").alias("date"),
+    """One row of counts for an ingest run plus its inferred run date (one aggregate over both kinds)."""
+    is_ads, is_orders = F.col("kind") == "ads", F.col("kind") == "orders"
+    first_order, first_ad = _first_dates()
+    return _both_kinds(ads_records, order_records).agg(
+        F.count_if(is_ads).alias("ads"),
+        F.count_if(is_orders).alias("orders"),
+        F.count_if(is_ads & ~F.col("valid")).alias("ads_rejected"),
+        F.count_if(is_orders & ~F.col("valid")).alias("orders_rejected"),
+        F.count_if(is_ads & (F.col("delivery_level") == "")).alias("ads_without_level"),
+        F.coalesce(first_order, first_ad).alias("date"),
     )
 
 

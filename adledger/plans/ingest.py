@@ -174,9 +174,13 @@ def nightly_recompute(
 
     history = B.kpi_dates(ad_stats.where(F.col("date") <= F.lit(run_date)),
                           order_book.where(F.col("order_date") <= F.lit(run_date)))
-    gated = S.target_flags(fresh, targets).crossJoin(
-        history.agg(F.count(F.lit(1)).alias("history_days"))
-    ).withColumn("eligible", F.col("history_days") >= F.lit(min_days))
+    history_days = history.count()
+    gated = S.target_flags(fresh, targets).withColumns(
+        {
+            "history_days": F.lit(history_days).cast("bigint"),
+            "eligible": F.lit(history_days >= min_days),
+        }
+    )
     alerts = S.evaluate_alert_rules(gated)
     if stored_alerts is not None:
         alert_keys = ("date", "entity_level", "entity_id", "rule_id")
