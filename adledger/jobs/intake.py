@@ -155,3 +155,34 @@ def validate_order_rows(spark: SparkSession, folder: str, quarantine: bool = Tru
         fail_if_rejected(checked, "order reports")
     return checked
 
+
+
+DETECT_HEADER_ROW_SQL = """
+with files as (
+  select file_id, file_format from report_files where report_kind = 'ads'
+),
+marked as (
+  select file_id, sheet_no, min(row_no) as marker_row_no
+  from (select file_id, sheet_no, row_no, unnest(cells) as c from ad_report_grid)
+  where lower(c) like '%campaign name%'
+  group by file_id, sheet_no
+),
+sheets as (
+  select g.file_id, g.sheet_no, f.file_format,
+         bool_or(coalesce(g.sheet_name = 'Raw Data Report', false)) as is_raw,
+         min(g.row_no) as first_row_no
+  from ad_report_grid g join files f on f.file_id = g.file_id
+  group by g.file_id, g.sheet_no, f.file_format
+),
+ranked as (
+  select s.*, m.marker_row_no,
+         row_number() over (
+           partition by s.file_id
+           order by case when s.file_format = 'xlsx' and s.is_raw then 0 else 1 end, s.sheet_no) as rn
+  from sheets s left join marked m on m.file_id = s.file_id and m.sheet_no = s.sheet_no
+)
+select file_id, sheet_no::int as sheet_no,
+       case when file_format = 'xlsx' then coalesce(marker_row_no, first_row_no) else first_row_no end
+         as header_row_no
+from ranked where rn = 1
+"""

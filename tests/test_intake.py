@@ -126,3 +126,9 @@ def test_upload_audit_counts(spark, folder):
         a = audit[fid]
         assert (a.data_rows, a.rejected_rows) == (n, bad)
         assert (a.rejected_by_reason or {}) == reasons
+
+
+def test_detect_header_row_matches_sql(spark, folder):
+    from tests.oracle import assert_same_rows, duck
+
+    assert_same_rows(J.detect_header_row(spark, folder), duck(folder), J.DETECT_HEADER_ROW_SQL)
