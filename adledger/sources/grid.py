@@ -1,16 +1,16 @@
 """Report grids: every row of every uploaded report, as arrays of cell text.
 
 A report's meaning depends on its own header row, and headers differ from
-file to file (spelling, order, extra columns). Scanning therefore works in
-two passes over the grid, both without a per-file shuffle of the rows:
+file to file (spelling, order, extra columns). Scanning therefore reads the
+grid in passes that never shuffle a file's rows to one place:
 
-1. ``report_layouts`` aggregates the grid per file and sheet (partial
-   aggregation, so a huge file does not land in one task) to find the sheet
-   to read, its header row and the header cells, giving one small row per
-   file.
-2. ``report_rows`` joins the data rows to their file's layout on file_id.
-   Adaptive execution broadcasts the layouts when they are small enough and
-   otherwise runs a sort-merge join with skew splitting.
+1. ``report_layouts`` aggregates row numbers per file and sheet (hash
+   aggregates with partial aggregation, so a huge file does not land in one
+   task) to choose the sheet and its header row, then fetches the header
+   cells by joining the grid to those positions: one small row per file.
+2. ``report_rows`` joins the data rows to their file's layout. The layouts
+   are broadcast while the number of files is below ``BROADCAST_MAX_FILES``;
+   beyond it a sort-merge join runs, with adaptive skew splitting.
 
 Field positions are resolved once per file from its header (see
 ``header_positions``), so reading a field of a data row is an array lookup.
@@ -58,8 +58,8 @@ def spread(df: DataFrame) -> DataFrame:
 
     Large inputs are split into many partitions by the file scan already and
     pass unchanged. A scan that yields fewer partitions than there are cores
-    (for example one small file) is spread round-robin so the row-by-row
-    normalization does not run in a single task.
+    (for example one small file) is spread by hashing the row key, so the
+    row-by-row normalization does not run in a single task.
 
     ``df`` needs ``file_id`` and ``row_no`` columns.
     """
