@@ -20,6 +20,9 @@ NUMBER_PREFIX = "^" + _LEADING_SPACE + "([+-]?(?:[0-9]+\\.?[0-9]*|\\.[0-9]+)(?:[
 
 NUMBER_TYPE = "decimal(38,10)"
 
+# A number whose digits are all zeros, with any exponent.
+ZERO_NUMBER = "^[+-]?(?:0+\\.?0*|\\.0+)(?:[eE][+-]?[0-9]+)?$"
+
 
 def parse_number(text: Column) -> Column:
     """Parsed value of a report cell as decimal(38,10); null when unreadable.
@@ -27,8 +30,11 @@ def parse_number(text: Column) -> Column:
     Values that do not fit decimal(38,10) are null as well.
     """
     cleaned = F.regexp_replace(text, ",", "")
-    # No match extracts '', which try_cast turns into null like any unreadable text.
-    return F.regexp_extract(cleaned, NUMBER_PREFIX, 1).try_cast(NUMBER_TYPE)
+    prefix = F.regexp_extract(cleaned, NUMBER_PREFIX, 1)
+    # A zero with a large exponent ('0E100') is 0, but the decimal cast
+    # counts its exponent as integer digits and overflows, so zeros are
+    # caught first. No match extracts '', which try_cast turns into null.
+    return F.when(prefix.rlike(ZERO_NUMBER), F.lit(0).cast(NUMBER_TYPE)).otherwise(prefix.try_cast(NUMBER_TYPE))
 
 
 def to_money(value: Column, scale: int = 6, precision: int = 18) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import re
-from decimal import Decimal, InvalidOperation, ROUND_HALF_UP
+from decimal import ROUND_HALF_UP, Decimal, InvalidOperation, localcontext
 
 import pyarrow.parquet as pq
 
@@ -30,7 +30,11 @@ def parse_number(text):
         v = Decimal(m.group(1))
     except InvalidOperation:
         return None
-    q = v.quantize(Decimal("1e-10"), rounding=ROUND_HALF_UP)
+    if abs(v) >= Decimal(10) ** 28:
+        return None
+    with localcontext() as ctx:
+        ctx.prec = 60
+        q = v.quantize(Decimal("1e-10"), rounding=ROUND_HALF_UP)
     if abs(q) >= Decimal(10) ** 28:
         return None
     return q
