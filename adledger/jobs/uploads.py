@@ -41,12 +41,12 @@ def order_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def staged_ads_records(spark: SparkSession, folder: str, run: str) -> DataFrame:
     """Validated ads rows written once to the run folder, for jobs that read them several times."""
-    return store.write_and_read(spark, ads_records(spark, folder).drop("pos"), f"{run}/staged_ads")
+    return store.write_and_read(spark, ads_records(spark, folder).drop("pos", "header_cells"), f"{run}/staged_ads")
 
 
 def staged_order_records(spark: SparkSession, folder: str, run: str) -> DataFrame:
     """Validated order rows written once to the run folder, for jobs that read them several times."""
-    return store.write_and_read(spark, order_records(spark, folder).drop("pos"), f"{run}/staged_orders")
+    return store.write_and_read(spark, order_records(spark, folder).drop("pos", "header_cells"), f"{run}/staged_orders")
 
 
 def upsert_ads_table(spark: SparkSession, folder: str, now=None) -> DataFrame:

@@ -157,13 +157,13 @@ class ReportStream:
         out = self.tables.version_dir(batch_id)
         now = F.lit(spark.range(1).select(F.current_timestamp()).first()[0]).cast("timestamp")
 
-        ads_rec = I.ads_records(files, ad_grid).drop("pos")
-        ord_rec = I.order_records(files, order_grid).drop("pos")
+        ads_rec = I.ads_records(files, ad_grid).drop("pos", "header_cells")
+        ord_rec = I.order_records(files, order_grid).drop("pos", "header_cells")
         stamp_type = _stamp_type(ord_rec)
         ads, orders, kpis = self.state(stamp_type)
 
-        write_table(ads_rec.where(~F.col("valid")).drop("cells", "header_cells"), f"{out}/quarantine_ads")
-        write_table(ord_rec.where(~F.col("valid")).drop("cells", "header_cells"), f"{out}/quarantine_orders")
+        write_table(ads_rec.where(~F.col("valid")), f"{out}/quarantine_ads")
+        write_table(ord_rec.where(~F.col("valid")), f"{out}/quarantine_orders")
         write_table(B.touched_dates(ads_rec, ord_rec, orders), f"{out}/touched")
         touched = collect_dates(spark.read.parquet(f"{out}/touched"))
 
