@@ -17,6 +17,9 @@ logic in ``foreachBatch``; the state lives in tables, not in the stream:
 * The touched dates of a batch (incoming dates and former dates of moved
   orders) are written before the new orders table, and the KPI rows of
   exactly those dates are recomputed.
+
+One stream writes to a state folder at a time (the checkpoint of a streaming
+query already allows only one active run).
 """
 
 from __future__ import annotations
