@@ -153,9 +153,11 @@ def emptied_kpi_dates(spark: SparkSession, folder: str) -> DataFrame:
     now = P.as_timestamp(upload_time(spark, folder))
     run = store.new_run_dir(spark, "emptied_kpi_dates")
     ads, orders = tables.ad_stats(spark, folder), tables.order_book(spark, folder)
-    after_ads = B.merge_ads(ads, staged_ads_records(spark, folder, run), now)
-    after_orders = B.merge_orders(orders, staged_order_records(spark, folder, run), now)
-    return B.emptied_dates(ads, orders, after_ads, after_orders)
+    ads_rec, ord_rec = staged_ads_records(spark, folder, run), staged_order_records(spark, folder, run)
+    touched = P.collect_dates(B.touched_dates(ads_rec, ord_rec, orders))
+    after_ads = B.merge_ads(ads, ads_rec, now)
+    after_orders = B.merge_orders(orders, ord_rec, now)
+    return B.emptied_dates(ads, orders, after_ads, after_orders, touched)
 
 
 def late_cancellations(spark: SparkSession, folder: str) -> DataFrame:

@@ -182,9 +182,19 @@ def kpi_dates(ads: DataFrame, orders: DataFrame) -> DataFrame:
     return o.unionByName(a).distinct()
 
 
-def emptied_dates(before_ads, before_orders, after_ads, after_orders) -> DataFrame:
-    """Dates with a KPI row before and none after."""
-    return kpi_dates(before_ads, before_orders).join(kpi_dates(after_ads, after_orders), "date", "left_anti")
+def emptied_dates(before_ads, before_orders, after_ads, after_orders, dates=None) -> DataFrame:
+    """Dates with a KPI row before and none after.
+
+    Only dates an upload touches can lose their rows, so passing the touched
+    dates restricts both sides with an IN list that reaches the scans (and
+    the merge inputs), keeping the work proportional to the upload.
+    """
+    def within(df, column):
+        return K.filter_run_dates(df, dates, column)
+
+    before = kpi_dates(within(before_ads, "date"), within(before_orders, "order_date"))
+    after = kpi_dates(within(after_ads, "date"), within(after_orders, "order_date"))
+    return before.join(after, "date", "left_anti")
 
 
 def _both_kinds(ads_records: DataFrame, order_records: DataFrame) -> DataFrame:

@@ -165,3 +165,14 @@ def test_landing_twice_adds_nothing(spark, scratch):
     assert landed.count() == 3
     assert landed.where(F.col("payload")["Order ID"] == "changed").count() == 1
     assert landed.where(F.col("row_no") == 1).first().payload == {"Order ID": "SO-1"}
+
+
+def test_emptied_dates_when_the_only_order_moves(spark):
+    """A day whose only order moves away loses its KPI row; the new day gains one."""
+    book = spark.createDataFrame([("SO-1", D1, "Pending", Decimal(0), Decimal(700), None, T0, T0)], BOOK)
+    records = spark.createDataFrame([_rec("SO-1", D2, "Pending", Decimal(700), None, 1, 1)], RECORDS)
+    no_ads = spark.createDataFrame([], "date date, delivery_level string")
+    after = B.merge_orders(book, records, as_timestamp(NOW))
+    got = [r.date for r in B.emptied_dates(no_ads, book, no_ads, after, [D1, D2]).collect()]
+    assert got == [D1]
+    assert [r.order_date for r in after.collect()] == [D2]
