@@ -176,9 +176,15 @@ def nightly_recompute(
     write_table(replace_dates(stored_scores, scores(fresh, targets), [run_date], SCORE_COLUMNS),
                 f"{out_dir}/north_star")
 
-    history = B.kpi_dates(ad_stats.where(F.col("date") <= F.lit(run_date)),
-                          order_book.where(F.col("order_date") <= F.lit(run_date)))
-    history_days = history.count()
+    if stored_kpis is not None:
+        # The stored KPI table has one row per date: count its earlier dates
+        # and add the run date when it has a row now.
+        earlier = stored_kpis.where(F.col("date") < F.lit(run_date)).select("date").distinct().count()
+        history_days = earlier + (1 if fresh.limit(1).count() else 0)
+    else:
+        history = B.kpi_dates(ad_stats.where(F.col("date") <= F.lit(run_date)),
+                              order_book.where(F.col("order_date") <= F.lit(run_date)))
+        history_days = history.count()
     gated = S.target_flags(fresh, targets).withColumns(
         {
             "history_days": F.lit(history_days).cast("bigint"),

@@ -1,6 +1,7 @@
 """Jobs checked against plain-Python results on the small test folders."""
 
 import datetime as dt
+import os
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
@@ -136,3 +137,28 @@ def test_prospecting_split_and_emptied_dates(spark, folder):
     before = set(book.values()) | stored_camp
     after = set(after_orders.values()) | camp_dates
     assert {r.date for r in U.emptied_kpi_dates(spark, folder).collect()} == before - after
+
+
+def test_nightly_history_from_stored_kpis_matches_facts(spark, folder, scratch):
+    from adledger.operators import kpis as KO
+    from adledger.plans import ingest as P
+    from adledger.sources import tables as T
+
+    ads, orders = T.ad_stats(spark, folder), T.order_book(spark, folder)
+    kpis = sorted(r.date for r in K.daily_kpis(spark, folder).collect())
+    day = kpis[5]
+    as_of = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(2, 0))
+    stored = P.kpi_table_rows(KO.daily_kpis(ads, orders), P.as_timestamp(dt.datetime(2025, 1, 1)))
+    a = os.path.join(scratch, "nightly-a")
+    b = os.path.join(scratch, "nightly-b")
+    P.nightly_recompute(spark, ads, orders, a, as_of=as_of)
+    P.nightly_recompute(spark, ads, orders, b, as_of=as_of, stored_kpis=stored)
+    alerts_a = sorted(tuple(r) for r in spark.read.parquet(os.path.join(a, "alerts")).drop("inserted_at").collect())
+    alerts_b = sorted(tuple(r) for r in spark.read.parquet(os.path.join(b, "alerts")).drop("inserted_at").collect())
+    assert alerts_a == alerts_b == []
+    day = kpis[10]
+    as_of = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(2, 0))
+    c = os.path.join(scratch, "nightly-c")
+    P.nightly_recompute(spark, ads, orders, c, as_of=as_of, stored_kpis=stored)
+    assert {r.date for r in spark.read.parquet(os.path.join(c, "alerts")).collect()} <= {day}
+    assert spark.read.parquet(os.path.join(c, "alerts")).count() > 0
