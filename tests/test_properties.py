@@ -67,3 +67,20 @@ def test_non_campaign_rows_never_change_kpis(spark, sf001):
         F.when(F.lower("delivery_level") == "campaign", F.col("spend_bdt")).otherwise(F.lit(123456).cast("decimal(18,6)")),
     )
     assert sorted(tuple(r) for r in K.daily_kpis(noisy, orders).collect()) == base
+
+
+NAME = st.one_of(
+    st.none(),
+    st.text(alphabet=list("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ _-#0123456789É🔥"), max_size=24),
+    st.sampled_from(["COLD_SALES", "BRAND", "RETARGET_SALES", "COLD_PERFORMANCE", "Broad #1", "RMK", "Platform"]),
+)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(NAME, NAME), min_size=50, max_size=200))
+def test_prospecting_matches_plain_python(spark, pairs):
+    from adledger.functions.ads import is_prospecting
+
+    df = spark.createDataFrame(pairs, "c string, a string")
+    got = [r[0] for r in df.select(is_prospecting(F.col("c"), F.col("a"))).collect()]
+    assert got == [brute.prospecting(c, a) for c, a in pairs]
