@@ -36,12 +36,14 @@ def order_layouts(files: DataFrame, grid: DataFrame) -> DataFrame:
 
 def ad_report_rows(files: DataFrame, grid: DataFrame) -> DataFrame:
     """Data rows of every ads report with their file's layout."""
-    return report_rows(grid, ad_layouts(files, grid), AD_HEADERS, file_count(files, ADS))
+    n = file_count(files, ADS)
+    return report_rows(grid, report_layouts(grid, files, ADS, n_files=n), AD_HEADERS, n)
 
 
 def order_report_rows(files: DataFrame, grid: DataFrame) -> DataFrame:
     """Data rows of every sales export with their file's layout."""
-    return report_rows(grid, order_layouts(files, grid), ORDER_HEADERS, file_count(files, ORDERS))
+    n = file_count(files, ORDERS)
+    return report_rows(grid, report_layouts(grid, files, ORDERS, n_files=n), ORDER_HEADERS, n)
 
 
 def ads_records(files: DataFrame, grid: DataFrame, fx: Decimal = config.FX_SGD_TO_BDT) -> DataFrame:

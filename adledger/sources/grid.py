@@ -94,6 +94,7 @@ def report_layouts(
     kind: str,
     sheet_name: str = config.RAW_SHEET_NAME,
     marker: str = config.HEADER_MARKER,
+    n_files: int | None = None,
 ) -> DataFrame:
     """One row per report file of ``kind`` that has grid rows.
 
@@ -109,7 +110,8 @@ def report_layouts(
     header positions, so no aggregate has to carry or sort cell arrays.
     """
     kind_files = report_files_of(files, kind)
-    n_files = file_count(files, kind)
+    if n_files is None:
+        n_files = file_count(files, kind)
     g = _with_sheets(grid)
     marked = _has_marker(F.col("cells"), marker) if "sheet_no" in grid.columns else F.lit(False)
     per_sheet = g.groupBy("file_id", "sheet_no").agg(
