@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from adledger.llm import words
 from adledger.llm.graph import components
+from adledger.llm.membership import held, picture, places
 from adledger.llm.staging import Staging
 from adledger.llm.words import U
 
@@ -81,9 +82,10 @@ def _profiles(width: int, percent: int):
     return rows
 
 
-def _sets(width: int):
+def _sets(width: int, wanted):
     def rows(batches):
         for batch in batches:
+            batch = batch.filter(pa.array(held(wanted.value, batch.column(2).to_numpy())))
             at = 0
             for found, offsets in shingle_sets(batch.column(1), width):
                 n = len(offsets) - 1
@@ -241,12 +243,15 @@ def jaccard_components(
     missing = (100 - percent) * F.col("n")
     open_ = kinds.join(alone, "k1", "left").where(100 * F.coalesce("alone", F.lit(0)) <= missing).select(F.col("rep").alias("id"))
     open_ = staging.keep(open_, "open")
-    sets = named.join(open_, "id", "left_semi").mapInArrow(_sets(width), "id long, n long, shingles array<long>")
-    sets = staging.keep(sets.where("n > 0").dropDuplicates(["id"]), "sets")
-
-    items = sets.select("id", "n", F.explode("shingles").alias("s"))
-    common = items.groupBy("s").agg(F.count("*").alias("df")).where("df > 1")
-    ranked = items.join(common, "s").groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("df", "s"))).alias("held"))
+    # The scan leaves out most texts that stand alone, so only sets that matter move.
+    seen, bits = picture(open_, "id", kinds.count())
+    wanted = named.sparkSession.sparkContext.broadcast(seen)
+    sets = named.where("id is not null").withColumn("at", places("id", bits)).mapInArrow(_sets(width, wanted), "id long, n long, shingles array<long>")
+    sets = staging.keep(sets.where("n > 0").join(open_, "id", "left_semi").dropDuplicates(["id"]), "sets")
+
+    items = sets.select("id", F.explode("shingles").alias("s"))
+    common = items.groupBy("s").agg(F.count("*").cast("int").alias("df")).where("df > 1")
+    ranked = items.join(common, "s").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("df", "s"))).alias("held")).join(sets.select("id", "n"), "id")
     # Shingles that no other set holds come first among the rarest, and tie with nothing.
     reach = F.floor(missing / 100).cast("int") + 1 - (F.col("n").cast("int") - F.size("held"))
     anchors = staging.keep(ranked.where(reach > 0).select("id", "n", F.explode(F.slice("held", 1, reach)).alias("a")).select("id", "n", "a.s"), "anchors")
