@@ -80,7 +80,7 @@ class Table:
             for c, column in enumerate(columns):
                 values = self.store.load(f"{self.name}-{k}-{column}")
                 if out[c] is None:
-                    out[c] = np.zeros((len(keys), *values.shape[1:]), values.dtype)
+                    out[c] = np.zeros((len(keys), *values.shape[1:]), np.int64)
                 out[c][rows[hit]] = values[at[hit]]
         return place, *(np.zeros(len(keys), np.int64) if o is None else o for o in out)
 
@@ -115,7 +115,7 @@ def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def _word_counts(vocabulary: Table):
     def rows(batches):
         for batch in batches:
-            for _, _, data, offsets in words.blocks(batch.column(0), 4 * words.BLOCK_BYTES):
+            for _, _, data, offsets in words.blocks(batch.column(0), 2 * words.BLOCK_BYTES):
                 keys, counts = np.unique(tokens(data, offsets)[0], return_counts=True)
                 counts[keys == START] = 0
                 yield _dealt(vocabulary.shard_of(keys), keys, counts.astype(np.uint32), vocabulary.shards)
@@ -153,7 +153,7 @@ def _pairs(numbers: np.ndarray, rows: np.ndarray) -> np.ndarray:
 def _pair_counts(vocabulary: Table, pairs: Table):
     def rows(batches):
         for batch in batches:
-            for _, _, data, offsets in words.blocks(batch.column(0), 4 * words.BLOCK_BYTES):
+            for _, _, data, offsets in words.blocks(batch.column(0), 2 * words.BLOCK_BYTES):
                 found, starts = tokens(data, offsets)
                 keys, counts = np.unique(_pairs(_numbered(vocabulary, found)[0], starts), return_counts=True)
                 yield _dealt(pairs.shard_of(keys), keys, counts.astype(np.uint32), pairs.shards)
@@ -188,7 +188,7 @@ def _save_stats(vocabulary: Table):
         shard = table["shard"][0].as_py()
         full = np.zeros((len(vocabulary.store.load(f"{vocabulary.name}-{shard}-keys")), 5), np.int64)
         full[(numbers // U(vocabulary.shards)).astype(np.int64)] = stats
-        vocabulary.store.save(f"{vocabulary.name}-{shard}-stats", full)
+        vocabulary.store.save(f"{vocabulary.name}-{shard}-stats", full.astype(np.uint32) if full.max(initial=0) < 1 << 32 else full)
         kinds = {f"b{k}": [int((full[:, 4] == k).sum())] for k in (1, 2, 3, 4)}
         sums = {"ones": full[:, 2], "twos": full[:, 3], "threes": table["threes"].to_numpy(), "fours": table["fours"].to_numpy(), "before": full[:, 4]}
         return pa.table(kinds | {k: [int(v.sum())] for k, v in sums.items()})

@@ -13,6 +13,8 @@ from __future__ import annotations
 import base64
 import os
 import zlib
+from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,18 +36,20 @@ K1, B = 1.2, 0.75
 OPENS = ~words.IS_SPACE
 OPENS[[0xC2, 0xE1, 0xE2, 0xE3, 0, 28, 29, 30, 31]] = False
 
-_encoders: dict[int, tiktoken.Encoding] = {}
+REMEMBERED = 1 << 17
 
 
-def encoder(ranks: bytes) -> tiktoken.Encoding:
-    key = zlib.crc32(ranks)
-    if key not in _encoders:
-        pairs = (line.split() for line in ranks.splitlines() if line)
-        _encoders[key] = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={})
-    return _encoders[key]
+@lru_cache(1)
+def encoder(ranks: bytes) -> Callable[[bytes], list[int]]:
+    """Encodes UTF-8 bytes, and remembers the parts of texts that it has met lately."""
+    pairs = (line.split() for line in ranks.splitlines() if line)
+    tokens = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={})
+    whole = lambda part: tokens.encode_ordinary(part.decode("utf-8", "replace"))
+    short = lru_cache(REMEMBERED)(whole)
+    return lambda part: short(part) if len(part) <= 64 else whole(part)
 
 
-def encode(data: np.ndarray, offsets: np.ndarray, tokens: tiktoken.Encoding) -> tuple[np.ndarray, np.ndarray]:
+def encode(data: np.ndarray, offsets: np.ndarray, tokens: Callable[[bytes], list[int]]) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all rows of a block, each row ended by ``END_ID``, and the rows' offsets.
 
     Texts are cut before single spaces, and each distinct part is encoded once.
@@ -59,7 +63,7 @@ def encode(data: np.ndarray, offsets: np.ndarray, tokens: tiktoken.Encoding) ->
     hashes = words.span_hashes(words.running_hash(data, words.BYTE_VALUES), starts, ends)
     _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
     raw = data.tobytes()
-    parts = [tokens.encode_ordinary(raw[a:b].decode("utf-8", "replace")) for a, b in zip(starts[first].tolist(), ends[first].tolist())]
+    parts = [tokens(raw[a:b]) for a, b in zip(starts[first].tolist(), ends[first].tolist())]
     sizes = np.fromiter(map(len, parts), np.int64, len(parts))
     flat = np.fromiter((t for p in parts for t in p), np.uint32, int(sizes.sum()))
     lengths = sizes[which]
