@@ -39,8 +39,10 @@ def daily_status_mix(spark: SparkSession, folder: str) -> DataFrame:
     return A.daily_status_mix(tables.order_book(spark, folder))
 
 
-def kpi_anomaly_days(spark: SparkSession, folder: str) -> DataFrame:
-    return A.kpi_anomalies(_kpis(spark, folder))
+def kpi_anomaly_days(
+    spark: SparkSession, folder: str, lookback: int = 28, min_rows: int = 14, z_min: float = 3.0
+) -> DataFrame:
+    return A.kpi_anomalies(_kpis(spark, folder), lookback, min_rows, z_min)
 
 
 def order_status_values(spark: SparkSession, folder: str) -> DataFrame:

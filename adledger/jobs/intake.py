@@ -7,9 +7,12 @@ fields, parsed numbers and dates, money conversion and row validation.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adledger import config
 from adledger.functions.dates import coerce_date
 from adledger.operators import intake as I
 from adledger.operators.headers import AD_FIELD_COLUMNS, ORDER_FIELD_COLUMNS, resolve_ad_fields, resolve_order_fields
@@ -92,17 +95,17 @@ def coerce_report_dates(spark: SparkSession, folder: str) -> DataFrame:
     return ads.unionByName(orders).withColumn("date", coerce_date(F.col("text")))
 
 
-def _normalized_ads(spark, folder) -> DataFrame:
-    return normalize_ads(_resolved_ads(spark, folder))
+def _normalized_ads(spark, folder, fx: Decimal = config.FX_SGD_TO_BDT) -> DataFrame:
+    return normalize_ads(_resolved_ads(spark, folder), fx)
 
 
-def convert_spend(spark: SparkSession, folder: str) -> DataFrame:
+def convert_spend(spark: SparkSession, folder: str, fx: Decimal = config.FX_SGD_TO_BDT) -> DataFrame:
     """Spend in taka of each ads row before level gating."""
-    return _normalized_ads(spark, folder).select("file_id", "row_no", F.col("ungated_spend_bdt").alias("spend_bdt"))
+    return _normalized_ads(spark, folder, fx).select("file_id", "row_no", F.col("ungated_spend_bdt").alias("spend_bdt"))
 
 
-def convert_unit_costs(spark: SparkSession, folder: str) -> DataFrame:
-    return _normalized_ads(spark, folder).select("file_id", "row_no", "cpm_bdt", "cost_per_conversation_bdt")
+def convert_unit_costs(spark: SparkSession, folder: str, fx: Decimal = config.FX_SGD_TO_BDT) -> DataFrame:
+    return _normalized_ads(spark, folder, fx).select("file_id", "row_no", "cpm_bdt", "cost_per_conversation_bdt")
 
 
 def pick_conversations(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,9 +122,9 @@ def flag_prospecting(spark: SparkSession, folder: str) -> DataFrame:
     return _normalized_ads(spark, folder).select("file_id", "row_no", "is_prospecting")
 
 
-def normalize_ads_reports(spark: SparkSession, folder: str) -> DataFrame:
+def normalize_ads_reports(spark: SparkSession, folder: str, fx: Decimal = config.FX_SGD_TO_BDT) -> DataFrame:
     """Every ads data row as the normalized 17-field record."""
-    return _normalized_ads(spark, folder).select("file_id", "row_no", *NORMALIZED_AD_COLUMNS)
+    return _normalized_ads(spark, folder, fx).select("file_id", "row_no", *NORMALIZED_AD_COLUMNS)
 
 
 def normalize_order_reports(spark: SparkSession, folder: str) -> DataFrame:

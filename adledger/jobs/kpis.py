@@ -7,9 +7,12 @@ plain SQL over the tables registered as views; tests compare the two.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adledger import config
 from adledger.functions.orders import order_amount, order_class, successful_order
 from adledger.operators import kpis as K
 from adledger.sources import tables
@@ -81,10 +84,10 @@ def successful_order_flags(spark: SparkSession, folder: str) -> DataFrame:
     return ob.select("order_id", successful_order(F.col("order_status")).alias("successful_order_flag"))
 
 
-def order_classes(spark: SparkSession, folder: str) -> DataFrame:
+def order_classes(spark: SparkSession, folder: str, threshold: Decimal = config.ORDER_CLASS_THRESHOLD) -> DataFrame:
     ob = tables.order_book(spark, folder)
     amount = order_amount(F.col("paid_amount_bdt"), F.col("due_amount_bdt"))
-    return ob.select("order_id", order_class(amount).alias("classification"))
+    return ob.select("order_id", order_class(amount, threshold).alias("classification"))
 
 
 _ORDER_DAYS_SQL = """

@@ -93,8 +93,11 @@ def land_raw_reports(spark: SparkSession, folder: str) -> DataFrame:
     return raw_ads.unionByName(raw_orders)
 
 
-def ingest_upload_batch(spark: SparkSession, folder: str, now=None) -> DataFrame:
-    """Load all report files, merge both fact tables, refresh KPIs and scores; one summary row."""
+def ingest_upload_batch(spark: SparkSession, folder: str, now=None, **options) -> DataFrame:
+    """Load all report files, merge both fact tables, refresh KPIs and scores; one summary row.
+
+    ``options`` go to ``plans.ingest.ingest_upload``: ``fx``, ``threshold`` and ``targets``.
+    """
     now = now or upload_time(spark, folder)
     result = P.ingest_upload(
         spark,
@@ -105,6 +108,7 @@ def ingest_upload_batch(spark: SparkSession, folder: str, now=None) -> DataFrame
         tables.order_book(spark, folder),
         now,
         store.new_run_dir(spark, "ingest_upload_batch"),
+        **options,
     )
     return result.summary
 

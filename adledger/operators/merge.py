@@ -7,11 +7,10 @@ is kept for existing keys and set to ``now`` for new ones, ``updated_at`` is
 left untouched. No row is ever deleted.
 
 Plan shape: the winning update per key comes from one ``max_by`` aggregate
-(partial aggregation, so one hot key does not gather in one task). The
-stored table is then split by a semi join and an anti join against the
-update keys instead of a full outer join, so when the updates are small
-adaptive execution broadcasts them and the stored table is scanned without
-being shuffled. Larger update sets fall back to sort-merge joins.
+(partial aggregation, so one hot key does not gather in one task). Updates
+whose keys fit a fixed number of bytes are broadcast, so the stored table is
+scanned without being shuffled; beyond that, one full outer join reads each
+side once.
 """
 
 from __future__ import annotations
@@ -21,10 +20,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Update batches with at most this many keys are broadcast to the stored
-# table (keys are short strings or a date and names, so well under 100 MB).
-# Larger batches are joined with shuffles.
-BROADCAST_MAX_UPDATES = 1_000_000
+# Updates whose keys take at most this many bytes are broadcast to the stored table.
+BROADCAST_MAX_BYTES = 64 << 20
+# Bytes that a broadcast row takes besides its texts.
+ROW_BYTES = 64
 
 
 def latest_per_key(updates: DataFrame, keys: Sequence[str], values: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -44,24 +43,28 @@ def upsert(
     """Merge ``latest`` (one row per key) into ``target`` (one row per key).
 
     Output columns: keys, values, inserted_at, updated_at. ``latest`` is
-    counted once to choose the join strategy, so pass a materialized
-    DataFrame (staged or read from files).
+    measured before it is joined and read again for the join, so pass a table
+    that was written down.
     """
-    small = latest.count() <= BROADCAST_MAX_UPDATES
-    update_keys = latest.select(*keys)
-    if small:
-        update_keys = F.broadcast(update_keys)
-    kept = target.join(update_keys, list(keys), "left_anti").select(*keys, *values, "inserted_at", "updated_at")
-    stored = target.join(update_keys, list(keys), "left_semi").select(
-        *keys, F.col("inserted_at").alias("_stored_inserted_at"), F.lit(True).alias("_stored")
-    )
-    if small:
-        # At most one stored row per update key, so the same bound holds.
-        stored = F.broadcast(stored)
-    changed = latest.join(stored, list(keys), "left").select(
-        *keys,
-        *values,
-        F.when(F.col("_stored"), F.col("_stored_inserted_at")).otherwise(now).alias("inserted_at"),
-        now.alias("updated_at"),
-    )
+    names, keys = [*keys, *values, "inserted_at", "updated_at"], list(keys)
+    if _key_bytes(latest, keys) > BROADCAST_MAX_BYTES:
+        new = latest.select(*keys, F.struct(*values).alias("_new"))
+        merged = target.select(*keys, F.struct(*values, "inserted_at", "updated_at").alias("_old")).join(new, keys, "full")
+        changed = F.col("_new").isNotNull()
+        pick = lambda v: F.when(changed, F.col("_new")[v]).otherwise(F.col("_old")[v]).alias(v)
+        inserted = F.when(F.col("_old").isNull(), now).otherwise(F.col("_old.inserted_at")).alias("inserted_at")
+        updated = F.when(changed, now).otherwise(F.col("_old.updated_at")).alias("updated_at")
+        return merged.select(*keys, *map(pick, values), inserted, updated)
+    update_keys = F.broadcast(latest.select(*keys))
+    kept = target.join(update_keys, keys, "left_anti").select(*names)
+    # At most one stored row per update key, so the same bound holds.
+    stored = target.join(update_keys, keys, "left_semi")
+    stored = F.broadcast(stored.select(*keys, F.col("inserted_at").alias("_stored_inserted_at"), F.lit(True).alias("_stored")))
+    inserted = F.when(F.col("_stored"), F.col("_stored_inserted_at")).otherwise(now).alias("inserted_at")
+    changed = latest.join(stored, keys, "left").select(*keys, *values, inserted, now.alias("updated_at"))
     return kept.unionByName(changed)
+
+
+def _key_bytes(latest: DataFrame, keys: Sequence[str]) -> int:
+    texts = [F.coalesce(F.octet_length(F.col(k).cast("string")), F.lit(0)) for k in keys]
+    return latest.agg(F.sum(sum(texts, F.lit(ROW_BYTES)).cast("long"))).first()[0] or 0

@@ -64,9 +64,12 @@ def stored_ads(ad_stats: DataFrame) -> DataFrame:
     return ad_stats.select(*AD_TABLE_COLUMNS)
 
 
-def merge_ads(ad_stats: DataFrame, records: DataFrame, now: Column) -> DataFrame:
-    """Stored ads table after upserting the valid rows of ``records``."""
-    return upsert(stored_ads(ad_stats), ads_updates(records), AD_KEYS, AD_VALUES, now).select(*AD_TABLE_COLUMNS)
+def merge_ads(ad_stats: DataFrame, records: DataFrame, now: Column, updates: DataFrame | None = None) -> DataFrame:
+    """Stored ads table after upserting the valid rows of ``records``.
+
+    ``updates`` are their winning rows (``ads_updates``) if these were written down before.
+    """
+    return upsert(stored_ads(ad_stats), ads_updates(records) if updates is None else updates, AD_KEYS, AD_VALUES, now).select(*AD_TABLE_COLUMNS)
 
 
 def order_updates(records: DataFrame, order: list[Column] | None = None) -> DataFrame:
@@ -80,13 +83,15 @@ def merge_orders(
     records: DataFrame,
     now: Column,
     threshold: Decimal = config.ORDER_CLASS_THRESHOLD,
+    updates: DataFrame | None = None,
 ) -> DataFrame:
     """Stored orders after upserting the valid rows of ``records``, derived columns recomputed.
 
-    A moved order appears once, under its new date.
+    A moved order appears once, under its new date. ``updates`` are the winning
+    rows (``order_updates``) if these were written down before.
     """
     stored = order_book.select(*ORDER_KEYS, *ORDER_VALUES, "inserted_at", "updated_at")
-    merged = upsert(stored, order_updates(records), ORDER_KEYS, ORDER_VALUES, now)
+    merged = upsert(stored, order_updates(records) if updates is None else updates, ORDER_KEYS, ORDER_VALUES, now)
     return with_order_derivations(merged, threshold).select(*ORDER_TABLE_COLUMNS)
 
 

@@ -121,8 +121,10 @@ def ingest_upload(
 
     touched = collect_dates(B.touched_dates(ads_rec, ord_rec, order_book))
 
-    ads = B.merge_ads(ad_stats, ads_rec, now_c)
-    orders = B.merge_orders(order_book, ord_rec, now_c, threshold)
+    ads_new = write_and_read(spark, B.ads_updates(ads_rec), f"{out_dir}/ads_updates")
+    orders_new = write_and_read(spark, B.order_updates(ord_rec), f"{out_dir}/order_updates")
+    ads = B.merge_ads(ad_stats, ads_rec, now_c, ads_new)
+    orders = B.merge_orders(order_book, ord_rec, now_c, threshold, orders_new)
     write_table(ads, f"{out_dir}/ads", "date")
     orders = write_and_read(spark, orders, f"{out_dir}/orders", cluster_by="order_date")
 
@@ -290,16 +292,20 @@ def ingest_report_folders(
     out_dir: str,
     **options,
 ) -> IngestResult:
-    """Ingest report files straight from disk: CSV and .xlsx ads reports, CSV sales exports.
+    """Ingest report files straight from disk: CSV files and workbooks of either kind.
 
     File ids are hashes of the paths and the files' modification times stand
-    in for upload times (see ``sources.files``).
+    in for upload times (see ``sources.files``). Every file is unpacked once,
+    into ``<out_dir>/ads_files`` and ``<out_dir>/order_files``; files that
+    can't be read are listed with a reason in ``<out_dir>/unreadable_files``.
     """
-    from adledger.sources.files import as_report_tables, read_csv_grid, read_workbook_grid
+    from adledger.sources.files import as_report_tables, read_report_files, readable, unreadable
 
-    ads_grid = read_csv_grid(spark, ads_paths).unionByName(read_workbook_grid(spark, ads_paths))
-    ad_files, ad_grid = as_report_tables(ads_grid, "ads")
-    order_files, order_grid = as_report_tables(read_csv_grid(spark, order_paths), "orders")
+    ads = write_and_read(spark, read_report_files(spark, ads_paths), f"{out_dir}/ads_files")
+    orders = write_and_read(spark, read_report_files(spark, order_paths), f"{out_dir}/order_files")
+    write_table(unreadable(ads).unionByName(unreadable(orders)), f"{out_dir}/unreadable_files")
+    ad_files, ad_grid = as_report_tables(readable(ads), "ads")
+    order_files, order_grid = as_report_tables(readable(orders), "orders")
     return ingest_upload(
         spark, ad_files.unionByName(order_files), ad_grid, order_grid.drop("sheet_no", "sheet_name"),
         ad_stats, order_book, now, out_dir, **options,

@@ -1,24 +1,26 @@
 """Report files on disk -> report grids (the shape of ``ad_report_grid`` / ``order_report_grid``).
 
-CSV files are read by Spark's CSV reader with every cell as a string and no
-header (each file keeps its own header as row 0). Rows keep their order: a
-multi-line CSV file is read by one task from start to end, so an id taken at
-the scan grows in file order and ``row_no`` is that id minus the file's
-smallest id. Blank lines are skipped by the reader; scanning drops blank rows
-anyway.
-
-Workbooks (.xlsx) have no Spark data source. ``read_workbook_grid`` reads the
-files as binary and unpacks each one inside ``mapInArrow`` with the standard
-library's zip and XML modules: sheet names and order, shared and inline
-strings, sparse cells (gaps become null). Header detection and everything
-after it stays in Spark.
+Spark lists and reads the files as binary; each is unpacked inside
+``mapInArrow`` by its type, whatever the case of its extension:
+
+* ``.csv``: every cell as exact text, with the separator that splits the
+  file's first line into most cells. Row 0 is the file's own header; blank
+  lines are skipped. Rows may be of any width.
+* ``.xlsx`` and ``.xlsm``: every sheet in order, with shared and inline
+  strings; gaps between cells become null.
+
+A file of another type, or one that is damaged, gives one row with the reason
+in ``problem``, so no file is passed over in silence. Header detection and
+everything after it stays in Spark.
 """
 
 from __future__ import annotations
 
+import csv
 import io
 import re
 import zipfile
+from collections.abc import Iterator
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -26,7 +28,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MAX_CSV_COLUMNS = 128
+SEPARATORS = (",", ";", "\t", "|")
+WORKBOOKS = (".xlsx", ".xlsm")
+ROWS_PER_BATCH = 5_000
 
 GRID_SCHEMA = T.StructType(
     [
@@ -36,61 +40,36 @@ GRID_SCHEMA = T.StructType(
         T.StructField("row_no", T.LongType()),
         T.StructField("cells", T.ArrayType(T.StringType())),
         T.StructField("modified_at", T.TimestampType()),
+        T.StructField("problem", T.StringType()),
+    ]
+)
+ARROW_SCHEMA = pa.schema(
+    [
+        ("file_path", pa.string()),
+        ("sheet_no", pa.int32()),
+        ("sheet_name", pa.string()),
+        ("row_no", pa.int64()),
+        ("cells", pa.list_(pa.string())),
+        ("modified_at", pa.timestamp("us", tz="UTC")),
+        ("problem", pa.string()),
     ]
 )
 
 
-def read_csv_grid(spark: SparkSession, paths, sep: str = ",", max_columns: int = MAX_CSV_COLUMNS) -> DataFrame:
-    """Rows of CSV report files: (file_path, sheet_no 0, sheet_name null, row_no, cells).
+def separator(text: str) -> str:
+    """The separator that gives the first line with text the most cells; a comma if none does."""
+    lines = (line for line in io.StringIO(text, newline="") if line.strip())
+    first = next(lines, "")
+    return max(SEPARATORS, key=lambda sep: len(next(csv.reader([first], delimiter=sep), [])))
 
-    Cells are exact text and an empty cell is '', except that empty cells at
-    the end of a line are dropped by the CSV parser (they then read as absent
-    rather than ''). A row wider than ``max_columns`` fails the job rather
-    than losing cells.
-    """
-    names = [f"c{i}" for i in range(max_columns)]
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    raw = (
-        spark.read.schema(schema)
-        .option("header", False)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("sep", sep)
-        .option("mode", "PERMISSIVE")
-        .option("pathGlobFilter", "*.csv")
-        # No cell text is the NUL character, so empty cells stay '' and only
-        # positions past the end of a row are null.
-        .option("nullValue", "\u0000")
-        .csv(paths)
-        .select(
-            "*",
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_modification_time").alias("modified_at"),
-            F.monotonically_increasing_id().alias("_id"),
-        )
-    )
-    overflow = F.raise_error(F.lit(f"a CSV row has more than {max_columns - 1} cells"))
-    cells = F.array(*[F.col(n) for n in names[:-1]])
-    present = F.transform(cells, lambda c: c.isNotNull())
-    width = F.size(cells) - F.coalesce(F.array_position(F.reverse(present), F.lit(True)), F.lit(0)) + 1
-    width = F.when(F.array_contains(present, True), width).otherwise(F.lit(0))
-    rows = raw.select(
-        "file_path",
-        "modified_at",
-        "_id",
-        F.when(F.col(names[-1]).isNotNull(), overflow)
-        .otherwise(F.transform(F.slice(cells, 1, width), lambda c: F.coalesce(c, F.lit(""))))
-        .alias("cells"),
-    )
-    first = rows.groupBy("file_path").agg(F.min("_id").alias("_first"))
-    return rows.join(first, "file_path").select(
-        "file_path",
-        F.lit(0).alias("sheet_no"),
-        F.lit(None).cast("string").alias("sheet_name"),
-        (F.col("_id") - F.col("_first")).alias("row_no"),
-        "cells",
-        "modified_at",
-    )
+
+def csv_rows(content: bytes) -> Iterator[tuple]:
+    """Yield (sheet_no, sheet_name, row_no, cells) of one CSV file."""
+    text = content.decode("utf-8-sig", "replace")
+    csv.field_size_limit(max(len(text), 1 << 17))
+    rows = csv.reader(io.StringIO(text, newline=""), delimiter=separator(text))
+    for row_no, cells in enumerate(cells for cells in rows if cells):
+        yield 0, None, row_no, cells
 
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
@@ -111,7 +90,7 @@ def _text(el) -> str:
 
 
 def workbook_rows(content: bytes):
-    """Yield (sheet_no, sheet_name, row_no, cells) of one .xlsx file; row_no counts from 0."""
+    """Yield (sheet_no, sheet_name, row_no, cells) of one workbook; row_no counts from 0."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         names = set(z.namelist())
         shared = []
@@ -149,41 +128,51 @@ def workbook_rows(content: bytes):
                 yield sheet_no, sheet.get("name"), row_no, [cells.get(i) for i in range(width)]
 
 
+def _rows(path: str, content: bytes) -> Iterator[tuple]:
+    name = path.lower()
+    if name.endswith(".csv"):
+        return csv_rows(content)
+    if name.endswith(WORKBOOKS):
+        return workbook_rows(content)
+    raise ValueError(f"unsupported file type: {path.rsplit('/', 1)[-1]}")
+
+
 def _unpack(batches):
     for batch in batches:
-        out = {f.name: [] for f in GRID_SCHEMA.fields}
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content").to_pylist()
-        times = batch.column("modificationTime").to_pylist()
-        for path, content, modified in zip(paths, contents, times):
-            for sheet_no, sheet_name, row_no, cells in workbook_rows(content):
-                out["modified_at"].append(modified)
-                out["file_path"].append(path)
-                out["sheet_no"].append(sheet_no)
-                out["sheet_name"].append(sheet_name)
-                out["row_no"].append(row_no)
-                out["cells"].append(cells)
-        yield pa.RecordBatch.from_pydict(
-            out,
-            schema=pa.schema(
-                [
-                    ("file_path", pa.string()),
-                    ("sheet_no", pa.int32()),
-                    ("sheet_name", pa.string()),
-                    ("row_no", pa.int64()),
-                    ("cells", pa.list_(pa.string())),
-                    ("modified_at", pa.timestamp("us", tz="UTC")),
-                ]
-            ),
-        )
-
-
-def read_workbook_grid(spark: SparkSession, paths) -> DataFrame:
-    """Rows of every sheet of .xlsx report files: (file_path, sheet_no, sheet_name, row_no, cells)."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(paths)
+        for path, content, modified in zip(*(batch.column(c) for c in ("path", "content", "modificationTime"))):
+            path, modified, rows = path.as_py(), modified.as_py(), []
+            row = lambda *values: dict(zip(ARROW_SCHEMA.names, (path, *values[:4], modified, *values[4:])))
+            try:
+                for sheet_no, sheet_name, row_no, cells in _rows(path, content.as_py()):
+                    rows.append(row(sheet_no, sheet_name, row_no, cells, None))
+                    if len(rows) == ROWS_PER_BATCH:
+                        yield pa.RecordBatch.from_pylist(rows, ARROW_SCHEMA)
+                        rows = []
+            except (ValueError, KeyError, csv.Error, zipfile.BadZipFile, ElementTree.ParseError) as error:
+                rows.append(row(None, None, None, None, f"{type(error).__name__}: {error}"))
+            yield pa.RecordBatch.from_pylist(rows, ARROW_SCHEMA)
+
+
+def read_report_files(spark: SparkSession, paths) -> DataFrame:
+    """All rows of report files, and one row with a ``problem`` for each file that can't be read.
+
+    ``paths`` are folders or files. Write the result down before using it more
+    than once, since the files are unpacked anew each time.
+    """
+    files = spark.read.format("binaryFile").load(paths)
     return files.select("path", "content", "modificationTime").mapInArrow(_unpack, GRID_SCHEMA)
 
 
+def readable(rows: DataFrame) -> DataFrame:
+    """The grid rows of ``read_report_files``, without those of damaged files."""
+    return rows.where("problem is null").drop("problem")
+
+
+def unreadable(rows: DataFrame) -> DataFrame:
+    """Files that could not be read (to the end), and why: file_path, problem."""
+    return rows.where("problem is not null").select("file_path", "problem")
+
+
 def as_report_tables(grid: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
     """(report_files, grid) tables for report files read from disk.
 
@@ -196,7 +185,7 @@ def as_report_tables(grid: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
         F.xxhash64("file_path").alias("file_id"),
         name.alias("file_name"),
         F.lit(kind).alias("report_kind"),
-        F.when(F.lower(name).endswith(".xlsx"), F.lit("xlsx")).otherwise(F.lit("csv")).alias("file_format"),
+        F.when(F.lower(name).rlike(r"\.xls[xm]$"), F.lit("xlsx")).otherwise(F.lit("csv")).alias("file_format"),
         F.col("modified_at").alias("uploaded_at"),
         "modified_at",
     )

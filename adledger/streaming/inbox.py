@@ -2,23 +2,30 @@
 
 A ``binaryFile`` stream over each inbox only discovers new files (the
 content column is never selected, so files are not read by the stream
-itself). Each micro-batch then reads just its files: CSV through Spark's
-CSV reader and workbooks inside ``mapInArrow`` (``sources.files``), and
-applies them with ``ReportStream.apply``, which keeps the tables current and
+itself). Each micro-batch then unpacks just its files, once, into the stream's
+state folder (``sources.files``), lists those that can't be read there, and
+applies the others with ``ReportStream.apply``, which keeps the tables current and
 commits each batch once.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adledger.sources.files import as_report_tables, read_csv_grid, read_workbook_grid
+from adledger.plans.store import write_and_read, write_table
+from adledger.sources.files import GRID_SCHEMA, as_report_tables, read_report_files, readable, unreadable
 from adledger.streaming.ingest import ReportStream
 
 # Files per micro-batch: this bounds the list of paths a batch handles.
 DEFAULT_MAX_FILES_PER_TRIGGER = 200
 
+# Characters that Spark would take as a pattern in a path.
+_GLOB = re.compile(r"[\[\]{}*?]")
+
 # The fixed schema of the binaryFile source.
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -40,20 +47,15 @@ def apply_inbox_batch(stream: ReportStream, arrivals: DataFrame, batch_id: int)
         return
     spark = stream.spark
     listed = arrivals.collect()
-    ads_paths = [r.path for r in listed if r.report_kind == "ads"]
-    order_paths = [r.path for r in listed if r.report_kind == "orders"]
-    empty = spark.createDataFrame([], "file_path string, sheet_no int, sheet_name string, row_no bigint, "
-                                     "cells array<string>, modified_at timestamp")
-    ads_csv = [p for p in ads_paths if p.lower().endswith(".csv")]
-    ads_xlsx = [p for p in ads_paths if p.lower().endswith(".xlsx")]
-    ads_grid = empty
-    if ads_csv:
-        ads_grid = ads_grid.unionByName(read_csv_grid(spark, ads_csv))
-    if ads_xlsx:
-        ads_grid = ads_grid.unionByName(read_workbook_grid(spark, ads_xlsx))
-    order_grid = read_csv_grid(spark, order_paths) if order_paths else empty
-    ad_files, ad_rows = as_report_tables(ads_grid, "ads")
-    order_files, order_rows = as_report_tables(order_grid, "orders")
+    folder = f"{stream.tables.state_dir}/inbox/{batch_id}-{uuid.uuid4().hex[:8]}"
+    tables = []
+    for kind in ("ads", "orders"):
+        paths = [_GLOB.sub(r"\\\g<0>", r.path) for r in listed if r.report_kind == kind]
+        rows = read_report_files(spark, paths) if paths else spark.createDataFrame([], GRID_SCHEMA)
+        rows = write_and_read(spark, rows, f"{folder}/{kind}")
+        write_table(unreadable(rows), f"{folder}/unreadable_{kind}")
+        tables.append(as_report_tables(readable(rows), kind))
+    (ad_files, ad_rows), (order_files, order_rows) = tables
     stream.apply(ad_files.unionByName(order_files), ad_rows, order_rows.drop("sheet_no", "sheet_name"), batch_id)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from adledger.operators import intake as I
 from adledger.operators.headers import resolve_ad_fields, resolve_order_fields
-from adledger.sources.files import as_report_tables, read_csv_grid, read_workbook_grid, workbook_rows
+from adledger.sources.files import as_report_tables, read_report_files, readable, unreadable, workbook_rows
 
 # Made-up report contents for the test.
 ORDERS_CSV = (
@@ -50,11 +50,11 @@ def test_csv_grid_keeps_cells_exact(spark):
     d = tempfile.mkdtemp()
     with open(os.path.join(d, "sales_export_2025-09-03_1.csv"), "w", encoding="utf-8") as f:
         f.write(ORDERS_CSV)
-    grid = read_csv_grid(spark, d)
+    grid = readable(read_report_files(spark, d))
     rows = sorted(grid.collect(), key=lambda r: r.row_no)
     assert rows[0].cells[0] == "Order ID"
     assert rows[1].cells[5] == 'said "call later", then\nleft'
-    assert rows[2].cells == ["SO-2", "9/3/2025", "Cancelled", "", "700"]
+    assert rows[2].cells == ["SO-2", "9/3/2025", "Cancelled", "", "700", ""]
     files, g = as_report_tables(grid, "orders")
     resolved = resolve_order_fields(I.order_report_rows(files, g)).orderBy("row_no").collect()
     assert [(r.order_id, r.paid_text, r.due_text) for r in resolved] == [
@@ -77,7 +77,7 @@ def test_workbook_grid_and_header_detection(spark):
         listed = list(workbook_rows(f.read()))
     assert listed[0] == (0, "Summary", 0, ["Summary"])
     assert listed[4][3] == ["45903", "C1", None, "All"]
-    grid = read_workbook_grid(spark, d)
+    grid = readable(read_report_files(spark, d))
     files, g = as_report_tables(grid, "ads")
     lay = I.ad_layouts(files, g).first()
     assert (lay.sheet_name, lay.header_row_no) == ("Raw Data Report", 2)
@@ -171,3 +171,33 @@ def test_inbox_stream_equals_folder_ingest(spark, scratch):
     assert [(r.order_id, r.order_status) for r in s.orders_table().orderBy("order_id").collect()] == [
         ("SO-1", "In Transit"), ("SO-2", "Cancelled"), ("SO-3", "Pending")]
     del batch
+
+
+def test_no_report_file_is_passed_over(spark):
+    d = tempfile.mkdtemp()
+    wide = ["x"] * 127 + [""] + ["y"] * 7
+    # Made-up files for the test: odd names, other separators, a type that can't be read and a damaged workbook.
+    files = {
+        "REPORT.CSV": "Order ID,Order Date\nSO-1,2025-09-03\n",
+        "sales 1.csv": "Order ID;Order Date;Note\nSO-2;2025-09-03;\"a; b, c\"\n",
+        "tabs.csv": "Order ID\tOrder Date\nSO-3\t2025-09-03\n",
+        "wide.csv": ",".join(wide) + "\n",
+        "old.xls": "another format",
+        "broken.xlsx": "no zip file",
+    }
+    for name, text in files.items():
+        with open(os.path.join(d, name), "w", encoding="utf-8") as f:
+            f.write(text)
+    _xlsx(os.path.join(d, "macro.XLSM"), [("Sheet1", [(1, [("A1", "n", 7)])])], [])
+    rows = read_report_files(spark, d).cache()
+    files_found, grid = as_report_tables(readable(rows), "orders")
+    names = {r.file_id: r.file_name for r in files_found.collect()}
+    cells = {(names[r.file_id], r.row_no): r.cells for r in grid.collect()}
+    assert cells[("REPORT.CSV", 1)] == ["SO-1", "2025-09-03"]
+    assert cells[("sales 1.csv", 1)] == ["SO-2", "2025-09-03", "a; b, c"]
+    assert cells[("tabs.csv", 1)] == ["SO-3", "2025-09-03"]
+    assert cells[("wide.csv", 0)] == wide
+    assert cells[("macro.XLSM", 0)] == ["7"]
+    problems = {r.file_path.rsplit("/", 1)[-1]: r.problem for r in unreadable(rows).collect()}
+    assert set(problems) == {"old.xls", "broken.xlsx"} and "unsupported file type" in problems["old.xls"]
+    rows.unpersist()
