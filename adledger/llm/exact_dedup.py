@@ -22,6 +22,7 @@ from adledger.llm.words import U
 WINDOW = 32
 MASK = U((1 << 11) - 1)
 LEAST, MOST = 1 << 10, 1 << 14
+BATCH_BYTES = 1 << 23
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -67,10 +68,22 @@ def _recipes(batches):
 
 
 def _contents(batches):
+    """Distinct chunks, in small batches."""
     for batch in batches:
-        found = {_digest(c): c for _, chunks in _chunks(batch.column(0)) for c in chunks}
-        keys = np.array(list(found), np.int64).reshape(-1, 2)
-        yield pa.RecordBatch.from_arrays([pa.array(keys[:, 0]), pa.array(keys[:, 1]), pa.array(found.values(), pa.binary())], ["k1", "k2", "chunk"])
+        found, size = {}, 0
+        for _, chunks in _chunks(batch.column(0)):
+            for chunk in chunks:
+                size += len(chunk)
+                found[_digest(chunk)] = chunk
+            if size > BATCH_BYTES:
+                yield _contents_batch(found)
+                found, size = {}, 0
+        yield _contents_batch(found)
+
+
+def _contents_batch(found: dict[tuple[int, int], bytes]) -> pa.RecordBatch:
+    keys = np.array(list(found), np.int64).reshape(-1, 2)
+    return pa.RecordBatch.from_arrays([pa.array(keys[:, 0]), pa.array(keys[:, 1]), pa.array(found.values(), pa.binary())], ["k1", "k2", "chunk"])
 
 
 def _verified(batches):

@@ -30,6 +30,7 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_ID = 0
 K1, B = 1.2, 0.75
+BLOCK = 1 << 21
 
 # A token never holds a space with text before it. Space may only be cut from
 # what precedes it if no white space beyond ASCII can follow: first bytes C2, E1, E2, E3.
@@ -79,7 +80,7 @@ def _tokenised(ranks, length: int):
         tokens = encoder(ranks.value)
         for batch in batches:
             at = 0
-            for first, end, data, offsets in words.blocks(batch.column(1)):
+            for first, end, data, offsets in words.blocks(batch.column(1), BLOCK):
                 ids, bounds = encode(data, offsets, tokens)
                 sums, rest = [], []
                 for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):

@@ -50,6 +50,14 @@ def windows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return first + rows[:-1][text], np.minimum(WINDOW, counts[text] - first), text
 
 
+def embed(model: dict, ids: np.ndarray) -> np.ndarray:
+    """The sum of the vectors of each word's five inputs."""
+    out = model["table"][ids[..., 0]]
+    for k in range(1, ids.shape[-1]):
+        out += model["table"][ids[..., k]]
+    return out
+
+
 def start(rng: np.random.Generator) -> dict[str, np.ndarray]:
     near = lambda *shape: (rng.normal(size=shape) / shape[0] ** 0.5).astype(np.float32)
     model = {"table": (rng.normal(size=(PAD + 1, SIZE)) * 0.05).astype(np.float32), "look": near(2 * HIDDEN, HIDDEN), "ask": near(HIDDEN), "out": near(2 * HIDDEN), "bias": np.zeros(1, np.float32)}
@@ -93,7 +101,7 @@ def judge(model: dict, given: dict[str, np.ndarray], there: np.ndarray, keep: di
 
 def slopes(model: dict, ids: np.ndarray, there: np.ndarray, labels: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
     """Gradients of the mean log loss over windows; ids are step by window by 5."""
-    vectors, keep = model["table"][ids].sum(2), {}
+    vectors, keep = embed(model, ids), {}
     given = {s: vectors @ model[f"in_{s}"] + model[f"add_{s}"] for s in "fb"}
     error = ((sigmoid(judge(model, given, there, keep)) - labels) / len(labels)).astype(np.float32)
     states, looked, weight = keep["states"], keep["looked"], keep["weight"]
@@ -133,7 +141,7 @@ def window_inputs(ids: np.ndarray, first: np.ndarray, size: np.ndarray) -> tuple
 def logits(model: dict, ids: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """The highest logit of each text's windows."""
     first, size, text = windows(rows)
-    vectors = np.concatenate([model["table"][ids].sum(1), np.zeros((1, SIZE), np.float32)])
+    vectors = np.concatenate([embed(model, ids), np.zeros((1, SIZE), np.float32)])
     given = {s: vectors @ model[f"in_{s}"] + model[f"add_{s}"] for s in "fb"}
     worst, steps = np.full(len(rows) - 1, -np.inf), np.arange(WINDOW)[:, None]
     for k in range(0, len(first), 4096):
@@ -152,10 +160,11 @@ def train(texts: pa.Array, labels: np.ndarray, totals: np.ndarray, rounds: int =
     words' frequencies, and for clean texts also a random one.
     """
     rng = np.random.default_rng(0)
-    model, parts, sizes = start(rng), [], [0]
+    model, parts, bounds, sizes = start(rng), [], [], [0]
     for _, _, data, offsets in words.blocks(texts):
         ids, rows = inputs(data, offsets)
         parts.append(ids)
+        bounds.append(rows)
         sizes += (rows[1:] + sum(map(len, parts[:-1]))).tolist()
     if len(np.unique(labels)) < 2:
         model["out"][:] = 0
@@ -198,12 +207,12 @@ def train(texts: pa.Array, labels: np.ndarray, totals: np.ndarray, rounds: int =
             for column in np.moveaxis(wanted, 2, 0):
                 np.subtract.at(model["table"], column, rate * d_vectors / np.sqrt(pace[column])[..., None])
             model["table"][PAD] = 0
-    return model, *calibrate(logits(model, ids, rows), labels, totals)
+    return model, *calibrate(np.concatenate([logits(model, *part) for part in zip(parts, bounds)]), labels, totals)
 
 
 def _window_logits(model: dict, ids: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
     wanted, there = window_inputs(ids, first, size)
-    vectors = model["table"][wanted].sum(2)
+    vectors = embed(model, wanted)
     return judge(model, {s: vectors @ model[f"in_{s}"] + model[f"add_{s}"] for s in "fb"}, there)
 
 
