@@ -23,7 +23,7 @@ from adledger.llm.words import U
 WINDOW, STEP = 32, 16
 SIZE, HIDDEN = 12, 8
 WORDS, CHARS = 1 << 15, 1 << 14
-PER_CLASS = 2_000
+PER_CLASS = 1_500
 THRESHOLD = 0.5
 FOLDS, HELD_OUT = 5, 0
 PAD = WORDS + CHARS
@@ -152,7 +152,7 @@ def logits(model: dict, ids: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return worst
 
 
-def train(texts: pa.Array, labels: np.ndarray, totals: np.ndarray, rounds: int = 6, rate: float = 0.01) -> tuple[dict, float, float]:
+def train(texts: pa.Array, labels: np.ndarray, totals: np.ndarray, rounds: int = 5, rate: float = 0.01) -> tuple[dict, float, float]:
     """Fit the network to texts labelled as wholes.
 
     Before each round, the windows that speak most for a text's label stand for
@@ -170,11 +170,16 @@ def train(texts: pa.Array, labels: np.ndarray, totals: np.ndarray, rounds: int =
         model["out"][:] = 0
         return model, 1.0, float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
     ids, rows = np.concatenate(parts), np.array(sizes)
+    # A fifth of the texts only shows what the network's logits mean for unseen
+    # ones; with few texts, all are needed to learn from.
+    apart = (np.arange(len(labels)) % 5 == 0) & (len(labels) >= 1_000)
+    apart &= len(np.unique(labels[apart])) == len(np.unique(labels[~apart])) == 2
     first, size, text = windows(rows)
+    first, size, text = (x[~apart[text]] for x in (first, size, text))
     owner = np.repeat(np.arange(len(labels)), np.diff(rows))
     counts = np.ones((2, PAD + 1))
     for column in ids.T:
-        pairs = np.unique(owner * np.int64(PAD + 1) + column)
+        pairs = np.unique((owner * np.int64(PAD + 1) + column)[~apart[owner]])
         np.add.at(counts, (labels[pairs // (PAD + 1)], pairs % (PAD + 1)), 1)
     ratio = np.log(counts[1] / (labels.sum() + 2)) - np.log(counts[0] / ((labels == 0).sum() + 2))
     model["table"][:, 0] = 0.3 * ratio
@@ -207,7 +212,9 @@ def train(texts: pa.Array, labels: np.ndarray, totals: np.ndarray, rounds: int =
             for column in np.moveaxis(wanted, 2, 0):
                 np.subtract.at(model["table"], column, rate * d_vectors / np.sqrt(pace[column])[..., None])
             model["table"][PAD] = 0
-    return model, *calibrate(np.concatenate([logits(model, *part) for part in zip(parts, bounds)]), labels, totals)
+    judged = np.concatenate([logits(model, *part) for part in zip(parts, bounds)])
+    shown = apart if apart.any() else ~apart
+    return model, *calibrate(judged[shown], labels[shown], totals)
 
 
 def _window_logits(model: dict, ids: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
