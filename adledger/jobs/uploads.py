@@ -1,9 +1,10 @@
 """Queries about applying uploaded reports to the stored tables.
 
 They read the report files with their grids plus the stored tables
-(ad_stats, order_book). Jobs that must write tables write them into a fresh
-run folder under the session's shared store (``plans.store``) and return
-what they wrote.
+(ad_stats, order_book). Jobs that write tables return what they wrote. Given a
+folder as ``table_dir``, they start from the tables that earlier jobs committed
+there and commit their own; without one they start from the stored tables and
+write below the session's shared store (``plans.store``).
 """
 
 from __future__ import annotations
@@ -31,6 +32,20 @@ def upload_time(spark: SparkSession, folder: str):
     return tables.report_files(spark, folder).agg(F.max("uploaded_at")).first()[0]
 
 
+def facts(spark: SparkSession, folder: str, held: store.TableFolder) -> tuple[DataFrame, DataFrame]:
+    """Ads and orders as earlier jobs left them in ``held``, else the stored tables."""
+    return held.current("ads", tables.ad_stats(spark, folder)), held.current("orders", tables.order_book(spark, folder))
+
+
+def kpis_and_scores(held: store.TableFolder, ads: DataFrame, orders: DataFrame, now) -> tuple[DataFrame, DataFrame]:
+    """The KPI and score tables in ``held``; where none was written, those of all ``ads`` and ``orders``."""
+    kpis = held.current("daily_kpis")
+    if kpis is None:
+        kpis = P.kpi_table_rows(K.daily_kpis(ads, orders), now)
+    scores = held.current("north_star")
+    return kpis, P.scores(kpis) if scores is None else scores
+
+
 def ads_records(spark: SparkSession, folder: str) -> DataFrame:
     return I.ads_records(tables.report_files(spark, folder), tables.ad_report_grid(spark, folder))
 
@@ -49,22 +64,29 @@ def staged_order_records(spark: SparkSession, folder: str, run: str) -> DataFram
     return store.write_and_read(spark, order_records(spark, folder).drop("pos", "header_cells"), f"{run}/staged_orders")
 
 
-def upsert_ads_table(spark: SparkSession, folder: str, now=None) -> DataFrame:
+def upsert_ads_table(spark: SparkSession, folder: str, now=None, table_dir: str | None = None) -> DataFrame:
     """Stored ads table after merging every valid ads report row; written partitioned by date."""
     now = now or upload_time(spark, folder)
-    run = store.new_run_dir(spark, "upsert_ads_table")
-    records = staged_ads_records(spark, folder, run)
-    merged = B.merge_ads(tables.ad_stats(spark, folder), records, P.as_timestamp(now))
-    return store.write_and_read(spark, merged, f"{run}/ads", "date")
+    held = store.job_tables(spark, "upsert_ads_table", table_dir)
+    run = held.new_version()
+    updates = store.write_and_read(spark, B.ads_updates(ads_records(spark, folder)), f"{run}/ads_updates")
+    stored = held.current("ads", tables.ad_stats(spark, folder))
+    merged = store.write_and_read(spark, B.merge_ads(stored, None, P.as_timestamp(now), updates), f"{run}/ads", "date")
+    held.commit(run, "ads")
+    return merged
 
 
-def upsert_orders_table(spark: SparkSession, folder: str, now=None) -> DataFrame:
+def upsert_orders_table(spark: SparkSession, folder: str, now=None, table_dir: str | None = None) -> DataFrame:
     """Stored orders after merging every valid order report row; written partitioned by order date."""
     now = now or upload_time(spark, folder)
-    run = store.new_run_dir(spark, "upsert_orders_table")
-    records = staged_order_records(spark, folder, run)
-    merged = B.merge_orders(tables.order_book(spark, folder), records, P.as_timestamp(now))
-    return store.write_and_read(spark, merged, f"{run}/orders", cluster_by="order_date")
+    held = store.job_tables(spark, "upsert_orders_table", table_dir)
+    run = held.new_version()
+    updates = store.write_and_read(spark, B.order_updates(order_records(spark, folder)), f"{run}/order_updates")
+    stored = held.current("orders", tables.order_book(spark, folder))
+    merged = B.merge_orders(stored, None, P.as_timestamp(now), updates=updates)
+    merged = store.write_and_read(spark, merged, f"{run}/orders", cluster_by="order_date")
+    held.commit(run, "orders")
+    return merged
 
 
 def upsert_daily_kpis(spark: SparkSession, folder: str, cut: dt.date = KPI_CUT, then=None, now=None) -> DataFrame:
@@ -78,69 +100,89 @@ def upsert_daily_kpis(spark: SparkSession, folder: str, cut: dt.date = KPI_CUT,
     return P.upsert_daily_kpis(spark, stored, fresh, now, store.new_run_dir(spark, "upsert_daily_kpis"))
 
 
-def land_raw_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw payload rows of every report file, appended to the raw ads and raw orders tables."""
+def land_raw_reports(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:
+    """Raw payload rows of every report file, appended to the raw ads and raw orders tables.
+
+    Files landed in ``table_dir`` before add no row again.
+    """
     files = tables.report_files(spark, folder)
-    run = store.new_run_dir(spark, "land_raw_reports")
+    held = store.job_tables(spark, "land_raw_reports", table_dir).path
     ads = landing.raw_rows(
         I.ad_report_rows(files, tables.ad_report_grid(spark, folder)).withColumn("payload", payload()), "ads"
     )
     orders = landing.raw_rows(
         I.order_report_rows(files, tables.order_report_grid(spark, folder)).withColumn("payload", payload()), "orders"
     )
-    raw_ads = landing.land(spark, ads, f"{run}/raw_ads")
-    raw_orders = landing.land(spark, orders, f"{run}/raw_orders")
+    raw_ads = landing.land(spark, ads, f"{held}/raw_ads")
+    raw_orders = landing.land(spark, orders, f"{held}/raw_orders")
     return raw_ads.unionByName(raw_orders)
 
 
-def ingest_upload_batch(spark: SparkSession, folder: str, now=None, **options) -> DataFrame:
+def ingest_upload_batch(spark: SparkSession, folder: str, now=None, table_dir: str | None = None, **options) -> DataFrame:
     """Load all report files, merge both fact tables, refresh KPIs and scores; one summary row.
 
     ``options`` go to ``plans.ingest.ingest_upload``: ``fx``, ``threshold`` and ``targets``.
     """
     now = now or upload_time(spark, folder)
+    held = store.job_tables(spark, "ingest_upload_batch", table_dir)
+    run = held.new_version()
+    ads, orders = facts(spark, folder, held)
+    if table_dir:
+        options["stored_kpis"], options["stored_scores"] = kpis_and_scores(held, ads, orders, P.as_timestamp(now))
     result = P.ingest_upload(
         spark,
         tables.report_files(spark, folder),
         tables.ad_report_grid(spark, folder),
         tables.order_report_grid(spark, folder),
-        tables.ad_stats(spark, folder),
-        tables.order_book(spark, folder),
+        ads,
+        orders,
         now,
-        store.new_run_dir(spark, "ingest_upload_batch"),
+        run,
         **options,
     )
+    held.commit(run, "ads", "orders", "daily_kpis", "north_star")
     return result.summary
 
 
-def nightly_recompute(spark: SparkSession, folder: str, as_of: dt.datetime | None = None) -> DataFrame:
-    """Yesterday's (UTC) KPI row, with its score and alerts upserted into the run's tables."""
-    return P.nightly_recompute(
-        spark,
-        tables.ad_stats(spark, folder),
-        tables.order_book(spark, folder),
-        store.new_run_dir(spark, "nightly_recompute"),
-        as_of=as_of,
-        stored_alerts=tables.alert_log(spark, folder),
-    )
-
-
-def kpi_backfill(spark: SparkSession, folder: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
-    """KPI rows of a date range (default: all dates), written as the range of the KPI table."""
-    return P.kpi_backfill(
-        spark,
-        tables.ad_stats(spark, folder),
-        tables.order_book(spark, folder),
-        store.new_run_dir(spark, "kpi_backfill"),
-        start,
-        end,
+def nightly_recompute(
+    spark: SparkSession, folder: str, as_of: dt.datetime | None = None, table_dir: str | None = None
+) -> DataFrame:
+    """Yesterday's (UTC) KPI row, upserted with its score and alerts into the KPI, score and alert tables."""
+    held = store.job_tables(spark, "nightly_recompute", table_dir)
+    run = held.new_version()
+    ads, orders = facts(spark, folder, held)
+    kpis, scores = kpis_and_scores(held, ads, orders, P.as_timestamp(as_of) if as_of else F.current_timestamp())
+    kpis = store.write_and_read(spark, kpis, f"{run}/earlier_kpis")
+    alerts = held.current("alerts", tables.alert_log(spark, folder))
+    fresh = P.nightly_recompute(
+        spark, ads, orders, run, as_of=as_of, stored_kpis=kpis, stored_scores=scores, stored_alerts=alerts
     )
+    held.commit(run, "daily_kpis", "north_star", "alerts")
+    return fresh
+
+
+def kpi_backfill(
+    spark: SparkSession,
+    folder: str,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+    table_dir: str | None = None,
+) -> DataFrame:
+    """KPI rows of a date range (default: all dates), replacing that range of the KPI table."""
+    held = store.job_tables(spark, "kpi_backfill", table_dir)
+    run = held.new_version()
+    ads, orders = facts(spark, folder, held)
+    stored, _ = kpis_and_scores(held, ads, orders, F.current_timestamp())
+    fresh = P.kpi_backfill(spark, ads, orders, run, start, end, stored)
+    held.commit(run, "daily_kpis")
+    return fresh
 
 
 def touched_dates(spark: SparkSession, folder: str) -> DataFrame:
-    """Dates whose KPIs the reports change (the order rows are read twice, so they are staged)."""
+    """Dates whose KPIs the reports change (the order rows are read twice, so their ids and dates are staged)."""
     run = store.new_run_dir(spark, "touched_dates")
-    orders = staged_order_records(spark, folder, run)
+    orders = order_records(spark, folder).select("order_id", "order_date", "valid")
+    orders = store.write_and_read(spark, orders, f"{run}/orders")
     return B.touched_dates(ads_records(spark, folder), orders, tables.order_book(spark, folder))
 
 
@@ -152,16 +194,23 @@ def latest_order_versions(spark: SparkSession, folder: str) -> DataFrame:
     return B.latest_order_versions(order_records(spark, folder))
 
 
-def emptied_kpi_dates(spark: SparkSession, folder: str) -> DataFrame:
-    """Dates with a KPI row before the upload and none after it."""
+def emptied_kpi_dates(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:
+    """Dates with a KPI row before the upload and none after it; their KPI and score rows are removed."""
     now = P.as_timestamp(upload_time(spark, folder))
-    run = store.new_run_dir(spark, "emptied_kpi_dates")
-    ads, orders = tables.ad_stats(spark, folder), tables.order_book(spark, folder)
+    held = store.job_tables(spark, "emptied_kpi_dates", table_dir)
+    run = held.new_version()
+    ads, orders = facts(spark, folder, held)
     ads_rec, ord_rec = staged_ads_records(spark, folder, run), staged_order_records(spark, folder, run)
     touched = P.collect_dates(B.touched_dates(ads_rec, ord_rec, orders))
     after_ads = B.merge_ads(ads, ads_rec, now)
     after_orders = B.merge_orders(orders, ord_rec, now)
-    return B.emptied_dates(ads, orders, after_ads, after_orders, touched)
+    emptied = B.emptied_dates(ads, orders, after_ads, after_orders, touched)
+    emptied = store.write_and_read(spark, emptied, f"{run}/emptied")
+    kpis, scores = kpis_and_scores(held, ads, orders, now)
+    store.write_table(kpis.join(emptied, "date", "left_anti"), f"{run}/daily_kpis")
+    store.write_table(scores.join(emptied, "date", "left_anti"), f"{run}/north_star")
+    held.commit(run, "daily_kpis", "north_star")
+    return emptied
 
 
 def late_cancellations(spark: SparkSession, folder: str) -> DataFrame:

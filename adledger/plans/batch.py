@@ -51,6 +51,11 @@ def stamp() -> Column:
     return F.struct(F.col("modified_at"), F.col("file_name"), F.col("file_id"), F.col("row_no"))
 
 
+def to_stage(records: DataFrame) -> DataFrame:
+    """Judged report rows as jobs write them down: only rejected rows keep their raw cells."""
+    return records.drop("pos", "header_cells").withColumn("cells", F.when(~F.col("valid"), F.col("cells")))
+
+
 def ads_updates(records: DataFrame) -> DataFrame:
     """Winning valid ads row per five-column key, impressions as bigint."""
     valid = records.where(F.col("valid")).withColumn("impressions", F.col("impressions").cast("bigint"))

@@ -107,10 +107,8 @@ def ingest_upload(
 ) -> IngestResult:
     """Load report files into the fact tables and refresh KPIs and scores of touched dates."""
     now_c = as_timestamp(now)
-    # Staged rows keep their raw cells (for the quarantine) but not the
-    # per-file header, which would repeat on every row.
-    ads_rec = I.ads_records(files, ad_grid, fx).drop("pos", "header_cells")
-    ord_rec = I.order_records(files, order_grid, threshold).drop("pos", "header_cells")
+    ads_rec = B.to_stage(I.ads_records(files, ad_grid, fx))
+    ord_rec = B.to_stage(I.order_records(files, order_grid, threshold))
     ads_rec = write_and_read(spark, ads_rec, f"{out_dir}/staged_ads")
     ord_rec = write_and_read(spark, ord_rec, f"{out_dir}/staged_orders")
     write_table(ads_rec.where(~F.col("valid")), f"{out_dir}/quarantine_ads")

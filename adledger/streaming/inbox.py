@@ -47,7 +47,7 @@ def apply_inbox_batch(stream: ReportStream, arrivals: DataFrame, batch_id: int)
         return
     spark = stream.spark
     listed = arrivals.collect()
-    folder = f"{stream.tables.state_dir}/inbox/{batch_id}-{uuid.uuid4().hex[:8]}"
+    folder = f"{stream.tables.path}/inbox/{batch_id}-{uuid.uuid4().hex[:8]}"
     tables = []
     for kind in ("ads", "orders"):
         paths = [_GLOB.sub(r"\\\g<0>", r.path) for r in listed if r.report_kind == kind]

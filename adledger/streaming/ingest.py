@@ -4,10 +4,10 @@ Arrivals are rows of the report file list read as a file stream (each new
 Parquet file in the folder is an arrival). Every micro-batch runs the batch
 logic in ``foreachBatch``; the state lives in tables, not in the stream:
 
-* Each batch reads the current tables, merges its files' rows and writes a
-  new version of every table into a fresh folder, then appends
-  (batch_id, folder) to a commit log. The current version is the one with
-  the highest committed batch id, so readers never see half a batch.
+* Each batch takes its files' rows out of the grids, judges them once, merges
+  them and writes new versions of the tables they change into a fresh folder,
+  then commits these (``plans.store.TableFolder``), so readers never see half
+  a batch. A stream of order files alone reads and writes no ads or KPI table.
 * A replayed batch (same batch id after a restart) finds its id in the
   commit log and does nothing; a batch that died before committing is
   simply redone into a new folder. Nothing is deleted.
@@ -24,9 +24,6 @@ query already allows only one active run).
 
 from __future__ import annotations
 
-import uuid
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,42 +33,27 @@ from adledger.operators import kpis as K
 from adledger.operators.normalize import with_order_derivations
 from adledger.plans import batch as B
 from adledger.plans.ingest import collect_dates, kpi_table_rows
-from adledger.plans.store import read_if_exists, write_table
+from adledger.plans.store import TableFolder, write_and_read, write_table
 
 STAMP = "_stamp"
-COMMIT_SCHEMA = T.StructType(
-    [T.StructField("batch_id", T.LongType()), T.StructField("version", T.StringType())]
-)
-
-
-@dataclass
-class StreamTables:
-    """Where a report stream keeps its state."""
-
-    state_dir: str
-
-    @property
-    def commits(self) -> str:
-        return f"{self.state_dir}/commits"
-
-    def version_dir(self, batch_id: int) -> str:
-        return f"{self.state_dir}/versions/{batch_id:010d}-{uuid.uuid4().hex[:8]}"
 
 
 def _stamp_type(df: DataFrame) -> T.DataType:
     return df.select(B.stamp().alias(STAMP)).schema[STAMP].dataType
 
 
-def _stamped_merge(state: DataFrame, records: DataFrame, keys, values, now: Column) -> DataFrame:
+def _stamped_merge(state: DataFrame, records: DataFrame, keys, values, now: Column, staging: str) -> DataFrame:
     """Merge valid ``records`` into ``state`` keeping, per key, the row with the larger stamp.
 
     Stored rows without a stamp (loaded before any report) lose to any report row.
+    The newest record of each key is written to ``staging``, since it is joined several times.
     """
     valid = records.where(F.col("valid"))
     w = F.max_by(F.struct(*[F.col(v) for v in values], B.stamp().alias(STAMP)), B.stamp()).alias("_w")
     latest = valid.groupBy(*keys).agg(w).select(
         *keys, *[F.col("_w").getField(v).alias(v) for v in values], F.col(f"_w.{STAMP}").alias(STAMP)
     )
+    latest = write_and_read(records.sparkSession, latest, staging)
     upd_keys = latest.select(*keys)
     kept = state.join(upd_keys, list(keys), "left_anti")
     prior = state.join(upd_keys, list(keys), "left_semi").select(
@@ -111,37 +93,29 @@ class ReportStream:
         self.order_grid = order_grid
         self.ad_stats = ad_stats
         self.order_book = order_book
-        self.tables = StreamTables(state_dir)
+        self.tables = TableFolder(spark, state_dir)
         self.kinds = kinds
 
     # State -----------------------------------------------------------------
 
     def current_version(self) -> str | None:
-        log = read_if_exists(self.spark, self.tables.commits, COMMIT_SCHEMA)
-        if log is None:
-            return None
-        row = log.orderBy(F.col("batch_id").desc()).select("version").first()
-        return row[0] if row else None
+        return self.tables.current_version("orders")
 
     def committed(self, batch_id: int) -> bool:
-        log = read_if_exists(self.spark, self.tables.commits, COMMIT_SCHEMA)
-        return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
-
-    def _initial(self, stamp_type):
-        ads = B.stored_ads(self.ad_stats).withColumn(STAMP, F.lit(None).cast(stamp_type))
-        orders = self.order_book.select(*B.ORDER_KEYS, *B.ORDER_VALUES, "inserted_at", "updated_at").withColumn(
-            STAMP, F.lit(None).cast(stamp_type)
-        )
-        kpis = kpi_table_rows(K.daily_kpis(self.ad_stats, self.order_book), F.current_timestamp())
-        return ads, orders, kpis
-
-    def state(self, stamp_type=None):
-        """Current (ads, orders, kpis) tables."""
-        version = self.current_version()
-        if version is None:
-            return self._initial(stamp_type)
-        read = self.spark.read.parquet
-        return read(f"{version}/ads"), read(f"{version}/orders"), read(f"{version}/daily_kpis")
+        return self.tables.committed(batch_id)
+
+    def _ads(self, stamp_type="string") -> DataFrame:
+        return self.tables.current("ads", B.stored_ads(self.ad_stats).withColumn(STAMP, F.lit(None).cast(stamp_type)))
+
+    def _orders(self, stamp_type="string") -> DataFrame:
+        stored = self.order_book.select(*B.ORDER_KEYS, *B.ORDER_VALUES, "inserted_at", "updated_at")
+        return self.tables.current("orders", stored.withColumn(STAMP, F.lit(None).cast(stamp_type)))
+
+    def _kpis(self) -> DataFrame:
+        kpis = self.tables.current("daily_kpis")
+        if kpis is None:
+            kpis = kpi_table_rows(K.daily_kpis(self.ad_stats, self.order_book), F.current_timestamp())
+        return kpis
 
     # One micro-batch ---------------------------------------------------------
 
@@ -153,51 +127,54 @@ class ReportStream:
         self.apply(files, self.ad_grid, self.order_grid, batch_id)
 
     def apply(self, files: DataFrame, ad_grid: DataFrame, order_grid: DataFrame, batch_id: int) -> None:
-        """Merge the rows of ``files`` into a new version of every table and commit it."""
+        """Merge the rows of ``files`` into new versions of the tables they change and commit these."""
         spark = self.spark
         if self.committed(batch_id):
             return
-        out = self.tables.version_dir(batch_id)
+        out = self.tables.new_version(f"{batch_id:010d}")
         now = F.lit(spark.range(1).select(F.current_timestamp()).first()[0]).cast("timestamp")
-
-        ads_rec = I.ads_records(files, ad_grid).drop("pos", "header_cells")
-        ord_rec = I.order_records(files, order_grid).drop("pos", "header_cells")
-        stamp_type = _stamp_type(ord_rec)
-        ads, orders, kpis = self.state(stamp_type)
-
-        write_table(ads_rec.where(~F.col("valid")), f"{out}/quarantine_ads")
-        write_table(ord_rec.where(~F.col("valid")), f"{out}/quarantine_orders")
-        write_table(B.touched_dates(ads_rec, ord_rec, orders), f"{out}/touched")
-        touched = collect_dates(spark.read.parquet(f"{out}/touched"))
-
-        new_ads = _stamped_merge(ads, ads_rec.withColumn("impressions", F.col("impressions").cast("bigint")),
-                                 B.AD_KEYS, B.AD_VALUES, now)
-        new_orders = _stamped_merge(orders, ord_rec, B.ORDER_KEYS, B.ORDER_VALUES, now)
-        write_table(new_ads, f"{out}/ads")
-        write_table(new_orders, f"{out}/orders")
-        new_ads = spark.read.parquet(f"{out}/ads")
-        new_orders = spark.read.parquet(f"{out}/orders")
-
-        fresh = kpi_table_rows(K.daily_kpis(new_ads, new_orders, touched), now)
-        keep = kpis.where(~F.col("date").isin(*[F.lit(d) for d in touched])) if touched else kpis
-        write_table(keep.select(*fresh.columns).unionByName(fresh), f"{out}/daily_kpis")
-
-        commit = spark.createDataFrame([(batch_id, out)], COMMIT_SCHEMA)
-        commit.coalesce(1).write.mode("append").parquet(self.tables.commits)
+        files = write_and_read(spark, files, f"{out}/files")
+        wanted = files.select("file_id").distinct()
+
+        changed = {}
+        if "orders" in self.kinds:
+            records = B.to_stage(I.order_records(files, order_grid.join(wanted, "file_id", "left_semi")))
+            ord_rec = write_and_read(spark, records, f"{out}/staged_orders")
+            write_table(ord_rec.where(~F.col("valid")), f"{out}/quarantine_orders")
+            orders = self._orders(_stamp_type(ord_rec))
+        if "ads" in self.kinds:
+            records = B.to_stage(I.ads_records(files, ad_grid.join(wanted, "file_id", "left_semi")))
+            ads_rec = write_and_read(spark, records, f"{out}/staged_ads")
+            write_table(ads_rec.where(~F.col("valid")), f"{out}/quarantine_ads")
+            ads = self._ads(_stamp_type(ads_rec))
+        keeps_kpis = {"ads", "orders"} <= set(self.kinds)
+        if keeps_kpis:
+            touched = collect_dates(write_and_read(spark, B.touched_dates(ads_rec, ord_rec, orders), f"{out}/touched"))
+
+        if "orders" in self.kinds:
+            merged = _stamped_merge(orders, ord_rec, B.ORDER_KEYS, B.ORDER_VALUES, now, f"{out}/order_updates")
+            changed["orders"] = write_and_read(spark, merged, f"{out}/orders")
+        if "ads" in self.kinds:
+            whole = ads_rec.withColumn("impressions", F.col("impressions").cast("bigint"))
+            merged = _stamped_merge(ads, whole, B.AD_KEYS, B.AD_VALUES, now, f"{out}/ads_updates")
+            changed["ads"] = write_and_read(spark, merged, f"{out}/ads")
+        if keeps_kpis:
+            fresh = kpi_table_rows(K.daily_kpis(changed["ads"], changed["orders"], touched), now)
+            kpis = self._kpis()
+            keep = kpis.where(~F.col("date").isin(*[F.lit(d) for d in touched])) if touched else kpis
+            changed["daily_kpis"] = write_and_read(spark, keep.select(*fresh.columns).unionByName(fresh), f"{out}/daily_kpis")
+        self.tables.commit(out, *changed, batch_id=batch_id)
 
     # Results ---------------------------------------------------------------
 
     def orders_table(self) -> DataFrame:
-        _, orders, _ = self.state()
-        return with_order_derivations(orders).select(*B.ORDER_TABLE_COLUMNS)
+        return with_order_derivations(self._orders()).select(*B.ORDER_TABLE_COLUMNS)
 
     def ads_table(self) -> DataFrame:
-        ads, _, _ = self.state()
-        return ads.select(*B.AD_TABLE_COLUMNS)
+        return self._ads().select(*B.AD_TABLE_COLUMNS)
 
     def kpi_table(self) -> DataFrame:
-        _, _, kpis = self.state()
-        return kpis.select(*K.KPI_COLUMNS)
+        return self._kpis().select(*K.KPI_COLUMNS)
 
 
 def run_stream(
@@ -225,5 +202,3 @@ def run_stream(
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-
-
