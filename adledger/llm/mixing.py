@@ -25,7 +25,12 @@ BLANKS = r"\x20\x09-\x0D"
 
 def _sizes(batches):
     for batch in batches:
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(words.word_counts(batch.column(2)))], ["id", "source", "size"])
+        yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in range(3)), pa.array(words.word_counts(batch.column(3)))], ["id", "source", "key", "size"])
+
+
+def _key(text_col: str, source_col: str) -> F.Column:
+    """Tells rows of equal ids apart."""
+    return F.xxhash64(F.col(text_col), F.col(source_col).cast("string"))
 
 
 def source_targets(sizes: DataFrame, weights: tuple = WEIGHTS, budget: float = BUDGET, most: int = MOST_REPEATS) -> DataFrame:
@@ -57,39 +62,41 @@ def schedule(
 ) -> DataFrame:
     """When the mix serves each document: one row per document and turn.
 
-    Returns id, source, size, source_size, target, turn, finish (virtual time)
-    and taken, the words taken at that turn: all before time 1, none after it,
+    Returns id, source, key (of the row's text and source), size, source_size,
+    target, turn, finish (virtual time) and taken, the words taken at that turn: all before time 1, none after it,
     and a part of the document that each source is serving just then. Null or
     empty texts have no words. Null is a source of its own.
     """
-    named = docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"), F.col(text_col).alias("text"))
+    named = docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"), _key(text_col, source_col).alias("key"), F.col(text_col).alias("text"))
     kind = named.schema["id"].dataType.simpleString()
-    sizes = staging.keep(named.mapInArrow(_sizes, f"id {kind}, source string, size long"), "sizes")
+    sizes = staging.keep(named.mapInArrow(_sizes, f"id {kind}, source string, key long, size long"), "sizes")
     targets = staging.keep(source_targets(sizes, weights, budget, most), "targets")
     queue = sizes.join(targets, sizes["source"].eqNullSafe(targets["source"])).drop(targets["source"])
     queue = queue.withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(most - 1))))
-    queue = queue.withColumn("place", shuffled("id", "turn"))
-    queue = running_total(queue, ["number", "turn"], "place", ["id", "size"], "size", sizes.count(), "served")
+    queue = queue.withColumn("place", shuffled("id", "key", "turn"))
+    queue = running_total(queue, ["number", "turn"], "place", ["id", "key"], "size", sizes.count(), "served")
     served = F.col("turn") * F.col("source_size") + F.col("served")
     taken = F.greatest(F.lit(0), F.least(F.col("size"), F.floor("target") - served))
     finish = F.when(F.col("target") > 0, (served + F.col("size")) / F.col("target")).otherwise(F.lit(0.0))
-    return queue.select("id", "source", "size", "source_size", "target", "turn", finish.alias("finish"), taken.alias("taken"))
+    return queue.select("id", "source", "key", "size", "source_size", "target", "turn", finish.alias("finish"), taken.alias("taken"))
 
 
-def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
     """The mix itself: rows of ``docs`` in the order of their virtual times, repeated as taken.
 
     The document at which a source's share ends is cut after the words taken.
-    Documents without words aren't taken.
+    Documents without words aren't taken. Of rows with the same id, source and
+    text, one stands for all, as often as all of them are taken.
     """
-    staging = Staging(docs.sparkSession, "mixing")
-    turns = schedule(docs, staging, id_col=id_col, text_col=text_col, **options).where("taken > 0")
-    turns = turns.select(F.col("id").alias("_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken"), F.col("finish").alias("_finish"))
+    turns = schedule(docs, Staging(docs.sparkSession, "mixing"), id_col=id_col, text_col=text_col, source_col=source_col, **options).where("taken > 0")
+    turns = turns.select(F.col("id").alias("_id"), F.col("key").alias("_turn_key"), F.col("size").alias("_size"), F.col("taken").alias("_taken"), F.col("finish").alias("_finish"))
+    rows = docs.withColumn("_key", _key(text_col, source_col))
+    if docs.count() > docs.select(id_col).distinct().count():
+        rows = rows.dropDuplicates([id_col, "_key"])
     pieces = F.split(F.ltrim(F.col(text_col), F.lit(" \t\n\x0b\x0c\r")), f"(?<=[{BLANKS}])(?=[^{BLANKS}])")
     text = F.when(F.col("_taken") < F.col("_size"), F.array_join(F.slice(pieces, 1, F.col("_taken").cast("int")), "")).otherwise(F.col(text_col))
-    # Equal ids are told apart by the words they hold only; one turn each is kept.
-    out = docs.join(turns.dropDuplicates(["_id", "_finish"]), F.col(id_col) == F.col("_id")).withColumn(text_col, text)
-    return out.orderBy("_finish", "_id").select(*docs.columns)
+    out = rows.join(turns, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_turn_key")))
+    return out.withColumn(text_col, text).orderBy("_finish", "_id", "_key").select(*docs.columns)
 
 
 def mixing_plan(docs: DataFrame, **options) -> DataFrame:

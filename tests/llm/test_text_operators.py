@@ -99,6 +99,14 @@ def test_mix_reaches_targets(docs, rows):
     assert sum(len(words(r.text)) for r in text) == sum(taken.values())
 
 
+def test_mix_tells_rows_of_equal_or_missing_ids_apart(spark):
+    # Made-up rows: one id with two texts, one row twice, and two rows without an id.
+    rows = [(1, "a b c", "s"), (1, "d e", "s"), (2, "f g h i", "t"), (2, "f g h i", "t"), (None, "j k", "s"), (None, "l m n", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = Counter(w for r in mixing.mixed(docs, budget=2.0).collect() for w in r.text.split())
+    assert found == Counter({w: 2 for w in "abcdejklmn"}) + Counter({w: 4 for w in "fghi"})
+
+
 def test_shards_balance_and_keep_equal_texts_together(docs, rows):
     found = {r.doc_id: r for r in sharding.balanced_shards(docs, shards=3).collect()}
     slots, together = defaultdict(list), defaultdict(set)
