@@ -13,8 +13,8 @@ from __future__ import annotations
 import base64
 import os
 import zlib
-from collections.abc import Callable
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,20 +37,55 @@ BLOCK = 1 << 21
 OPENS = ~words.IS_SPACE
 OPENS[[0xC2, 0xE1, 0xE2, 0xE3, 0, 28, 29, 30, 31]] = False
 
-REMEMBERED = 1 << 17
+REMEMBERED = 1 << 23
+
+
+class Encoder:
+    """Encodes parts of texts, and remembers their token ids by fingerprint.
+
+    Once it holds more than ``REMEMBERED`` ids it starts anew, so its memory is
+    bounded whatever the texts hold.
+    """
+
+    def __init__(self, ranks: bytes):
+        pairs = (line.split() for line in ranks.splitlines() if line)
+        self.tokens = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={})
+        self.forget()
+
+    def forget(self) -> None:
+        self.known, self.starts, self.sizes, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+
+    def learn(self, hashes: np.ndarray, parts: list[bytes]) -> None:
+        """Encode ``parts``; their ``hashes`` are sorted and not known yet."""
+        found = [self.tokens.encode_ordinary(part.decode("utf-8", "replace")) for part in parts]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        at = np.searchsorted(self.known, hashes)
+        self.known = np.insert(self.known, at, hashes)
+        self.starts = np.insert(self.starts, at, len(self.ids) + np.cumsum(sizes) - sizes)
+        self.sizes = np.insert(self.sizes, at, sizes)
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))])
+
+    def encode(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all spans of ``data`` one after another, and the number of ids of each."""
+        if len(self.ids) > REMEMBERED:
+            self.forget()
+        hashes, first, which = np.unique(words.span_hashes(words.running_hash(data, words.BYTE_VALUES), starts, ends), return_index=True, return_inverse=True)
+        new = np.searchsorted(self.known, hashes) == np.searchsorted(self.known, hashes, "right")
+        if new.any():
+            raw, first = data.tobytes(), first[new]
+            self.learn(hashes[new], [raw[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())])
+        at = np.searchsorted(self.known, hashes)[which]
+        lengths = self.sizes[at]
+        return self.ids[words.gather(self.starts[at], lengths)], lengths
 
 
 @lru_cache(1)
-def encoder(ranks: bytes) -> Callable[[bytes], list[int]]:
-    """Encodes UTF-8 bytes, and remembers the parts of texts that it has met lately."""
-    pairs = (line.split() for line in ranks.splitlines() if line)
-    tokens = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={})
-    whole = lambda part: tokens.encode_ordinary(part.decode("utf-8", "replace"))
-    short = lru_cache(REMEMBERED)(whole)
-    return lambda part: short(part) if len(part) <= 64 else whole(part)
+def encoder(ranks: bytes) -> Encoder:
+    """The encoder of this process, which serves many tasks."""
+    return Encoder(ranks)
 
 
-def encode(data: np.ndarray, offsets: np.ndarray, tokens: Callable[[bytes], list[int]]) -> tuple[np.ndarray, np.ndarray]:
+def encode(data: np.ndarray, offsets: np.ndarray, tokens: Encoder) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all rows of a block, each row ended by ``END_ID``, and the rows' offsets.
 
     Texts are cut before single spaces, and each distinct part is encoded once.
@@ -60,15 +95,7 @@ def encode(data: np.ndarray, offsets: np.ndarray, tokens: Callable[[bytes], list
     cut[offsets] = True
     cut[-1] = False
     starts = np.flatnonzero(cut)
-    ends = np.append(starts[1:], len(data))[: len(starts)]
-    hashes = words.span_hashes(words.running_hash(data, words.BYTE_VALUES), starts, ends)
-    _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-    raw = data.tobytes()
-    parts = [tokens(raw[a:b]) for a, b in zip(starts[first].tolist(), ends[first].tolist())]
-    sizes = np.fromiter(map(len, parts), np.int64, len(parts))
-    flat = np.fromiter((t for p in parts for t in p), np.uint32, int(sizes.sum()))
-    lengths = sizes[which]
-    ids = flat[words.gather((np.cumsum(sizes) - sizes)[which], lengths)]
+    ids, lengths = tokens.encode(data, starts, np.append(starts[1:], len(data))[: len(starts)])
     bounds = np.concatenate([[0], np.cumsum(lengths)])[np.searchsorted(starts, offsets)]
     return np.insert(ids, bounds[1:], END_ID), bounds + np.arange(len(bounds))
 

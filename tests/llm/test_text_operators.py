@@ -142,6 +142,16 @@ def test_packed_pieces_rebuild_all_tokens(docs, rows):
         assert sorted(p.offset for p in held)[0] == 0 and total <= 1024 and total & (total - 1) == 0
 
 
+def test_encoder_starts_anew_when_full(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], packing.RANKS_FILE), "rb") as file:
+        tokens = packing.Encoder(file.read())
+    monkeypatch.setattr(packing, "REMEMBERED", 10)
+    for text in ("a b a b", "longer words than before, and more of them", "", "a b", "b c"):
+        data = np.frombuffer(text.encode(), np.uint8)
+        ids, bounds = packing.encode(data, np.array([0, len(data)]), tokens)
+        assert ids.tolist() == [*tokens.tokens.encode_ordinary(text), 0] and bounds.tolist() == [0, len(ids)]
+
+
 def test_kneser_ney_equals_plain_counts_and_sums_to_one(spark, docs, rows):
     learned = {r.doc_id for r in docs.where("doc_id % 3 != 0").collect()}
     single, pairs = Counter(), Counter()
