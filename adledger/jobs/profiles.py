@@ -8,14 +8,16 @@ from adledger.operators import intake as I
 from adledger.operators import profiles as Q
 from adledger.operators.headers import resolve_ad_fields
 from adledger.operators.normalize import normalize_ads
+from adledger.plans.store import new_run_dir, write_and_read
 from adledger.sources import tables
 
 
 def duplicate_report_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Report lines that repeat an earlier line of their file; each grid is normalized once."""
     files = tables.report_files(spark, folder)
-    ads = Q.duplicate_lines(I.ad_report_rows(files, tables.ad_report_grid(spark, folder)), "ads")
-    orders = Q.duplicate_lines(I.order_report_rows(files, tables.order_report_grid(spark, folder)), "orders")
-    return ads.unionByName(orders)
+    ads = Q.line_keys(I.ad_report_rows(files, tables.ad_report_grid(spark, folder)), "ads")
+    orders = Q.line_keys(I.order_report_rows(files, tables.order_report_grid(spark, folder)), "orders")
+    return Q.duplicate_lines(write_and_read(spark, ads.unionByName(orders), f"{new_run_dir(spark, 'duplicate_lines')}/keys"))
 
 
 def late_report_rows(spark: SparkSession, folder: str, max_lag_days: int = 1) -> DataFrame:

@@ -10,29 +10,27 @@ from adledger.functions.dates import utc_date
 from adledger.operators.kpis import TOTAL_MONEY
 
 
-def duplicate_lines(rows: DataFrame, kind: str) -> DataFrame:
+def line_keys(rows: DataFrame, kind: str) -> DataFrame:
+    """Where each data row stands, and the SHA-256 digest of its cells.
+
+    The digest is that of the cells' JSON text, which tells a null cell from an
+    empty one. Rows are equal if their digests are.
+    """
+    digest = F.unhex(F.sha2(F.to_json(F.col("cells")), 256)).alias("digest")
+    return rows.select(F.lit(kind).alias("report_kind"), "file_id", "row_no", digest)
+
+
+def duplicate_lines(keys: DataFrame) -> DataFrame:
     """Data rows that repeat an earlier data row of the same file exactly.
 
-    Rows are compared by the JSON text of their cells, which tells a null
-    cell from an empty one. Lines can be long, so the work runs in two
-    passes: an aggregate on (file, 64-bit hash of the line) finds the groups
-    with more than one row while shuffling only numbers; the rows of those
-    groups (few, since repeats are rare) are then compared on their full
-    text, so a hash collision can never pair different lines. A large group
-    of copies is handled by partial aggregation and adaptive skew joins,
-    never gathered in one task.
+    ``keys`` comes from ``line_keys`` and is read twice, so pass a written
+    table; text is never shuffled. A large group of copies is handled by
+    partial aggregation and adaptive skew joins, never gathered in one task.
     """
-    keyed = rows.select(
-        "file_id", "row_no", F.to_json(F.col("cells")).alias("line")
-    ).withColumn("h", F.xxhash64("line"))
-    repeated = keyed.groupBy("file_id", "h").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    candidates = keyed.join(repeated.select("file_id", "h"), ["file_id", "h"], "left_semi")
-    firsts = candidates.groupBy("file_id", "h", "line").agg(F.min("row_no").alias("first_row_no"))
-    return (
-        candidates.join(firsts, ["file_id", "h", "line"])
-        .where(F.col("row_no") > F.col("first_row_no"))
-        .select(F.lit(kind).alias("report_kind"), "file_id", "row_no", "first_row_no")
-    )
+    same = ["report_kind", "file_id", "digest"]
+    firsts = keys.groupBy(*same).agg(F.min("row_no").alias("first_row_no"), F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    repeats = keys.join(firsts, same).where(F.col("row_no") > F.col("first_row_no"))
+    return repeats.select("report_kind", "file_id", "row_no", "first_row_no")
 
 
 def late_rows(order_records: DataFrame, max_lag_days: int = 1) -> DataFrame:
