@@ -47,6 +47,7 @@ QUERIES: dict[str, Query] = {
     "validate_order_rows": intake.validate_order_rows,
     "upsert_ads_table": uploads.upsert_ads_table,
     "upsert_orders_table": uploads.upsert_orders_table,
+    "restate_kpis_at_rate": uploads.restate_kpis_at_rate,
     "upsert_daily_kpis": uploads.upsert_daily_kpis,
     "land_raw_reports": uploads.land_raw_reports,
     "ingest_upload_batch": uploads.ingest_upload_batch,
@@ -72,6 +73,7 @@ QUERIES: dict[str, Query] = {
     "alert_history_gate": dashboard.alert_history_gate,
     "evaluate_alert_rules": dashboard.evaluate_alert_rules,
     "campaign_daily_metrics": analytics.campaign_daily_metrics,
+    "campaign_revenue_share": analytics.campaign_revenue_share,
     "top_campaigns_by_spend": analytics.top_campaigns_by_spend,
     "kpi_rolling_7d": analytics.kpi_rolling_7d,
     "kpi_monthly_rollup": analytics.kpi_monthly_rollup,
@@ -84,6 +86,7 @@ QUERIES: dict[str, Query] = {
     "daily_orders_forecast": analytics.daily_orders_forecast,
     "kpi_week_over_week": analytics.kpi_week_over_week,
     "duplicate_report_lines": profiles.duplicate_report_lines,
+    "report_total_check": profiles.report_total_check,
     "late_report_rows": profiles.late_report_rows,
     "header_spelling_profile": profiles.header_spelling_profile,
     "levelless_ads_files": profiles.levelless_ads_files,

@@ -19,6 +19,11 @@ def campaign_daily_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return A.campaign_daily_metrics(tables.ad_stats(spark, folder))
 
 
+def campaign_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and return on spend that each campaign may claim, by its share of the day's conversations."""
+    return A.campaign_revenue_share(tables.ad_stats(spark, folder), tables.order_book(spark, folder))
+
+
 def top_campaigns_by_spend(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     return A.top_campaigns(A.campaign_daily_metrics(tables.ad_stats(spark, folder)), k)
 
@@ -72,6 +77,20 @@ from ad_stats where lower(delivery_level) = 'campaign'
 group by date, campaign_name
 """
 
+CAMPAIGN_REVENUE_SHARE_SQL = f"""
+with c as (
+  select *, conversations::double / sum(conversations) over (partition by date)::double as share
+  from ({CAMPAIGN_DAILY_METRICS_SQL}) where conversations > 0),
+t as (
+  select order_date as date, count(*) as orders,
+         sum(coalesce(paid_amount_bdt, 0) + coalesce(due_amount_bdt, 0))::double as revenue
+  from order_book where lower(coalesce(order_status, '')) not like '%cancelled%' group by order_date)
+select c.date, campaign_name, spend_bdt,
+       coalesce(revenue, 0) * share as revenue_bdt, coalesce(t.orders, 0) * share as orders,
+       case when spend_bdt > 0 then coalesce(revenue, 0) * share / spend_bdt::double end as roas
+from c left join t on t.date = c.date
+"""
+
 TOP_CAMPAIGNS_BY_SPEND_SQL = f"""
 select date, rnk::int as rank, campaign_name, spend_bdt from (
   select date, campaign_name, spend_bdt,

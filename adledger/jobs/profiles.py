@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adledger.operators import intake as I
 from adledger.operators import profiles as Q
-from adledger.operators.headers import resolve_ad_fields
-from adledger.operators.normalize import normalize_ads
+from adledger.operators.headers import resolve_ad_fields, resolve_order_fields
+from adledger.operators.normalize import normalize_ads, normalize_orders
 from adledger.plans.store import new_run_dir, write_and_read
 from adledger.sources import tables
 
@@ -20,6 +20,13 @@ def duplicate_report_lines(spark: SparkSession, folder: str) -> DataFrame:
     return Q.duplicate_lines(write_and_read(spark, ads.unionByName(orders), f"{new_run_dir(spark, 'duplicate_lines')}/keys"))
 
 
+def report_total_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales exports whose total line differs from their order lines were cut off or misread."""
+    files = tables.report_files(spark, folder)
+    orders = normalize_orders(resolve_order_fields(I.order_report_rows(files, tables.order_report_grid(spark, folder))))
+    return Q.total_line_gaps(orders, files)
+
+
 def late_report_rows(spark: SparkSession, folder: str, max_lag_days: int = 1) -> DataFrame:
     records = I.order_records(tables.report_files(spark, folder), tables.order_report_grid(spark, folder))
     return Q.late_rows(records, max_lag_days)

@@ -10,12 +10,15 @@ write below the session's shared store (``plans.store``).
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adledger import config
 from adledger.operators import intake as I
 from adledger.operators import kpis as K
+from adledger.operators import scoring as S
 from adledger.plans import batch as B
 from adledger.plans import ingest as P
 from adledger.plans import landing
@@ -89,6 +92,30 @@ def upsert_orders_table(spark: SparkSession, folder: str, now=None, table_dir: s
     return merged
 
 
+def restate_kpis_at_rate(spark: SparkSession, folder: str, fx: Decimal = config.FX_SGD_TO_BDT, new_fx: Decimal = Decimal(100)) -> DataFrame:
+    """Daily KPIs after loading all reports at either of two rates of taka per Singapore dollar.
+
+    Orders don't depend on the rate, so they are merged and summed up once.
+    """
+    now, run = P.as_timestamp(upload_time(spark, folder)), store.new_run_dir(spark, "restate_kpis")
+    updates = store.write_and_read(spark, B.order_updates(order_records(spark, folder)), f"{run}/order_updates")
+    orders = K.daily_order_totals(B.merge_orders(tables.order_book(spark, folder), None, now, updates=updates))
+    orders = store.write_and_read(spark, orders, f"{run}/order_totals")
+    files, grid = tables.report_files(spark, folder), tables.ad_report_grid(spark, folder)
+
+    def at(rate: Decimal, name: str, prefix: str = "") -> DataFrame:
+        updates = store.write_and_read(spark, B.ads_updates(I.ads_records(files, grid, rate)), f"{run}/{name}")
+        ads = B.merge_ads(tables.ad_stats(spark, folder), None, now, updates)
+        kpis = K.kpi_rows(K.blend_orders_ads(orders, K.daily_ad_totals(ads)))
+        colors = S.north_star(S.target_flags(kpis)).select("date", "color")
+        values = [F.col(c).alias(prefix + c) for c in ("ad_spend_bdt", "blended_cpa", "roas", "color")]
+        return kpis.join(colors, "date").select("date", *values)
+
+    both = at(fx, "ads_updates").join(at(new_fx, "new_ads_updates", "new_"), "date")
+    measures = ("ad_spend_bdt", "blended_cpa", "roas", "color")
+    return both.select("date", *(c for m in measures for c in (m, f"new_{m}")))
+
+
 def upsert_daily_kpis(spark: SparkSession, folder: str, cut: dt.date = KPI_CUT, then=None, now=None) -> DataFrame:
     """KPI table stored before ``cut`` merged with KPIs recomputed from ``cut`` minus 30 days on."""
     then = then or dt.datetime.combine(cut, dt.time())

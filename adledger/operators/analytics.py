@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from adledger.functions import kpi
 from adledger.functions.orders import order_amount, successful_order
-from adledger.operators.kpis import TOTAL_MONEY, filter_campaign_level
+from adledger.operators.kpis import TOTAL_MONEY, daily_order_totals, filter_campaign_level
 
 WIDE_MONEY = "decimal(38,6)"
 
@@ -37,6 +37,32 @@ def campaign_daily_metrics(ads: DataFrame) -> DataFrame:
     )
 
 
+def campaign_revenue_share(ads: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each campaign's estimated part of its date's revenue and orders, and the return on its spend.
+
+    Orders name no campaign, so a date's successful orders are shared out by the
+    campaigns' conversations. Dates without conversations give no row. Both
+    tables are summed up by date or campaign before they meet.
+    """
+    rows = campaign_daily_metrics(ads).where(F.col("conversations") > 0)
+    everything = F.sum("conversations").over(Window.partitionBy("date")).cast("double")
+    rows = rows.withColumn("share", F.col("conversations").cast("double") / everything)
+    totals = daily_order_totals(orders).select("date", F.col("revenue_bdt").alias("day_revenue"), F.col("orders").alias("day_orders"))
+
+    def part(total: str):
+        return F.coalesce(F.col(total).cast("double"), F.lit(0.0)) * F.col("share")
+
+    spend = F.col("spend_bdt")
+    return rows.join(totals, "date", "left").select(
+        "date",
+        "campaign_name",
+        "spend_bdt",
+        part("day_revenue").alias("revenue_bdt"),
+        part("day_orders").alias("orders"),
+        F.when(spend > 0, part("day_revenue") / spend.cast("double")).alias("roas"),
+    )
+
+
 def top_campaigns(metrics: DataFrame, k: int = 3) -> DataFrame:
     """Per date, the ``k`` campaigns with the highest spend (ties by name).
 

@@ -33,6 +33,32 @@ def duplicate_lines(keys: DataFrame) -> DataFrame:
     return repeats.select("report_kind", "file_id", "row_no", "first_row_no")
 
 
+def total_line_gaps(orders: DataFrame, files: DataFrame) -> DataFrame:
+    """Total line of each sales export against the sum of its other data rows.
+
+    A file's last data row is its total line if it has neither an order id nor
+    a date; other files give no row. A gap shows that lines are missing or that
+    their amounts could not be read.
+    """
+    amount = F.coalesce(F.col("order_amount_bdt"), F.lit(0))
+    per_file = orders.groupBy("file_id").agg(
+        F.max_by(F.struct("order_id", "order_date", "order_amount_bdt"), "row_no").alias("last"),
+        (F.count(F.lit(1)) - 1).alias("lines"),
+        F.sum(amount).alias("everything"),
+    )
+    stated = F.col("last.order_amount_bdt")
+    lines = (F.col("everything") - F.coalesce(stated, F.lit(0))).cast(TOTAL_MONEY)
+    totals = per_file.where((F.coalesce(F.col("last.order_id"), F.lit("")) == "") & F.col("last.order_date").isNull())
+    return totals.join(files.select("file_id", "file_name"), "file_id").select(
+        "file_id",
+        "file_name",
+        stated.cast("decimal(18,6)").alias("stated_bdt"),
+        "lines",
+        lines.alias("lines_bdt"),
+        (stated - lines).cast("decimal(29,6)").alias("gap_bdt"),
+    )
+
+
 def late_rows(order_records: DataFrame, max_lag_days: int = 1) -> DataFrame:
     """Valid order rows uploaded more than ``max_lag_days`` after their order date."""
     lag = F.datediff(utc_date(F.col("uploaded_at")), F.col("order_date"))

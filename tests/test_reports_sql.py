@@ -6,6 +6,7 @@ from tests.oracle import assert_same_rows, duck
 
 CASES = [
     (A.campaign_daily_metrics, A.CAMPAIGN_DAILY_METRICS_SQL),
+    (A.campaign_revenue_share, A.CAMPAIGN_REVENUE_SHARE_SQL),
     (A.top_campaigns_by_spend, A.TOP_CAMPAIGNS_BY_SPEND_SQL),
     (A.daily_status_mix, A.DAILY_STATUS_MIX_SQL),
     (A.order_status_values, A.ORDER_STATUS_VALUES_SQL),

@@ -4,9 +4,13 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from adledger import config
 from adledger.jobs import profiles as PR
 from adledger.jobs import uploads as U
+from adledger.operators import kpis as K
+from adledger.operators import profiles as Q
 from tests import brute
 
 
@@ -170,3 +174,23 @@ def test_campaign_spend_by_account(spark, folder):
     got = {(r.account_id, r.date, r.campaign_name): (r.spend_bdt, r.impressions)
            for r in U.campaign_spend_by_account(spark, folder).collect()}
     assert got == want
+
+
+def test_total_lines_against_order_lines(spark):
+    # Made-up exports: a matching total, a total of a cut-off file, and a file without a total line.
+    rows = [(1, 1, "a", "2025-01-01", 5), (1, 2, "b", None, None), (1, 3, "", None, 5)]
+    rows += [(2, 1, "a", "2025-01-01", 7), (2, 2, None, None, 10), (3, 1, "a", None, 1), (4, 1, None, None, None)]
+    orders = spark.createDataFrame(rows, "file_id long, row_no long, order_id string, order_date string, order_amount_bdt int")
+    orders = orders.withColumn("order_amount_bdt", F.col("order_amount_bdt").cast("decimal(18,6)"))
+    files = spark.createDataFrame([(k, f"f{k}") for k in range(1, 6)], "file_id long, file_name string")
+    found = {tuple(r) for r in Q.total_line_gaps(orders, files).collect()}
+    assert found == {(1, "f1", 5, 2, 5, 0), (2, "f2", 10, 1, 7, 3), (4, "f4", None, 0, 0, None)}
+
+
+def test_kpis_restated_at_another_rate(spark, folder):
+    rows = {r.date: r for r in U.restate_kpis_at_rate(spark, folder).collect()}
+    kpis = K.daily_kpis(U.upsert_ads_table(spark, folder), U.upsert_orders_table(spark, folder)).collect()
+    assert {r.date: (r.ad_spend_bdt, r.blended_cpa, r.roas) for r in kpis} == {d: (r.ad_spend_bdt, r.blended_cpa, r.roas) for d, r in rows.items()}
+    assert any(r.new_ad_spend_bdt > r.ad_spend_bdt for r in rows.values() if r.ad_spend_bdt is not None)
+    same = U.restate_kpis_at_rate(spark, folder, new_fx=config.FX_SGD_TO_BDT).collect()
+    assert all(r[k] == r[k + 1] for r in same for k in (1, 3, 5, 7))
