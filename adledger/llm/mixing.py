@@ -62,23 +62,24 @@ def schedule(
 ) -> DataFrame:
     """When the mix serves each document: one row per document and turn.
 
-    Returns id, source, key (of the row's text and source), size, source_size,
-    target, turn, finish (virtual time) and taken, the words taken at that turn: all before time 1, none after it,
+    Returns row (a number for each row of ``docs``), id, source, key (of text
+    and source), size, source_size, target, turn, finish (virtual time) and taken, the words taken at that turn: all before time 1, none after it,
     and a part of the document that each source is serving just then. Null or
     empty texts have no words. Null is a source of its own.
     """
     named = docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"), _key(text_col, source_col).alias("key"), F.col(text_col).alias("text"))
     kind = named.schema["id"].dataType.simpleString()
-    sizes = staging.keep(named.mapInArrow(_sizes, f"id {kind}, source string, key long, size long"), "sizes")
+    sizes = named.mapInArrow(_sizes, f"id {kind}, source string, key long, size long")
+    sizes = staging.keep(sizes.withColumn("row", F.monotonically_increasing_id()), "sizes")
     targets = staging.keep(source_targets(sizes, weights, budget, most), "targets")
     queue = sizes.join(targets, sizes["source"].eqNullSafe(targets["source"])).drop(targets["source"])
     queue = queue.withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(most - 1))))
     queue = queue.withColumn("place", shuffled("id", "key", "turn"))
-    queue = running_total(queue, ["number", "turn"], "place", ["id", "key"], "size", sizes.count(), "served")
+    queue = running_total(queue, ["number", "turn"], "place", ["id", "key", "row"], "size", sizes.count(), "served")
     served = F.col("turn") * F.col("source_size") + F.col("served")
     taken = F.greatest(F.lit(0), F.least(F.col("size"), F.floor("target") - served))
     finish = F.when(F.col("target") > 0, (served + F.col("size")) / F.col("target")).otherwise(F.lit(0.0))
-    return queue.select("id", "source", "key", "size", "source_size", "target", "turn", finish.alias("finish"), taken.alias("taken"))
+    return queue.select("row", "id", "source", "key", "size", "source_size", "target", "turn", finish.alias("finish"), taken.alias("taken"))
 
 
 def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
@@ -102,7 +103,7 @@ def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sourc
 def mixing_plan(docs: DataFrame, **options) -> DataFrame:
     """Words that the mix takes of each document, over all its turns.
 
-    Returns doc_id, size, source_size, target and taken.
+    Returns doc_id, size, source_size, target and taken for each row of ``docs``.
     """
     turns = schedule(docs, Staging(docs.sparkSession, "mixing"), **options)
-    return turns.groupBy(F.col("id").alias("doc_id"), "size", "source_size", "target").agg(F.sum("taken").alias("taken"))
+    return turns.groupBy("row", F.col("id").alias("doc_id"), "size", "source_size", "target").agg(F.sum("taken").alias("taken")).drop("row")

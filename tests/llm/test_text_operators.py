@@ -105,6 +105,8 @@ def test_mix_tells_rows_of_equal_or_missing_ids_apart(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     found = Counter(w for r in mixing.mixed(docs, budget=2.0).collect() for w in r.text.split())
     assert found == Counter({w: 2 for w in "abcdejklmn"}) + Counter({w: 4 for w in "fghi"})
+    plan = [(r.doc_id, r.size, r.taken) for r in mixing.mixing_plan(docs, budget=2.0).collect()]
+    assert Counter(plan) == Counter((i, len(t.split()), 2 * len(t.split())) for i, t, _ in rows)
 
 
 def test_shards_balance_and_keep_equal_texts_together(docs, rows):
