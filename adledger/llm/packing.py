@@ -1,7 +1,8 @@
 """Packing documents into token sequences with related texts side by side.
 
 A document fills as many whole sequences as it can. What is left of it waits in
-an inverted index over tokens, in shards of bounded size. Each piece in turn is
+an inverted index over tokens, in shards of bounded size; related documents go
+to the same shard, however many there are. Each piece in turn is
 the seed of a sequence: BM25 ranks the unused pieces of its shard, and the best
 fill the room that is left. The last of them is cut to fit and its rest becomes
 the next seed, so only the end of a shard is short; that end is cut at powers
@@ -23,6 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adledger.llm import words
+from adledger.llm.related import related_groups
+from adledger.llm.staging import Staging
 
 LENGTH = 1024
 ROWS_PER_SHARD = 1_500
@@ -217,21 +220,25 @@ def _packed(length: int):
     return pack
 
 
-def packed_sequences(docs: DataFrame, tokenizer_dir: str | None = None, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def packed_sequences(docs: DataFrame, tokenizer_dir: str | None = None, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text", shard_rows: int = ROWS_PER_SHARD) -> DataFrame:
     """Pack all of ``docs`` into sequences of ``length`` tokens, a power of two.
 
     ``tokenizer_dir`` holds the vocabulary (by default the folder in the
     environment variable TOKENIZER_DIR). Every document ends with the id 0; a
     null text counts as empty. Returns one row per piece of a document: doc_id,
     start (ids of the document before it), length, ids_crc32 (of its ids as
-    little-endian 32-bit numbers), doc_tokens, sequence_id and offset.
+    little-endian 32-bit numbers), doc_tokens, sequence_id and offset. Related
+    texts are looked for within shards of about ``shard_rows`` documents.
     """
     spark = docs.sparkSession
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE), "rb") as file:
         ranks = spark.sparkContext.broadcast(file.read())
-    shards = docs.count() // ROWS_PER_SHARD + 1
+    staging = Staging(spark, "packing")
     named = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     pieces = named.mapInArrow(_tokenised(ranks, length), "id long, tokens long, whole array<long>, rest binary")
-    pieces = pieces.withColumn("shard", F.pmod(F.xxhash64("id", "tokens"), F.lit(shards)))
+    pieces = staging.keep(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
+    shards = pieces.count() // shard_rows + 1
+    groups = related_groups(pieces.select("row", F.col("rest").alias("ids")), shard_rows, staging)
+    pieces = pieces.join(groups, "row").withColumn("shard", F.pmod(F.xxhash64("group"), F.lit(shards))).drop("row", "group")
     kinds = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
     return pieces.groupBy("shard").applyInArrow(_packed(length), kinds)

@@ -144,6 +144,23 @@ def test_packed_pieces_rebuild_all_tokens(docs, rows):
         assert sorted(p.offset for p in held)[0] == 0 and total <= 1024 and total & (total - 1) == 0
 
 
+def test_related_texts_share_a_sequence_among_many_shards(spark):
+    # Made-up texts: groups of six with half of their words in common, among words that all texts use.
+    rng = np.random.default_rng(0)
+    name = lambda: "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 6))
+    texts = []
+    for _ in range(200):
+        both = [name() for _ in range(20)]
+        texts += [" ".join(rng.permutation(both + [name() for _ in range(10)] + [f"w{k}" for k in rng.integers(0, 50, 10)])) for _ in range(6)]
+    held = defaultdict(set)
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in packing.packed_sequences(df, shard_rows=30).collect():
+        held[r.doc_id].add(r.sequence_id)
+    assert len({s >> 32 for found in held.values() for s in found}) > 30
+    met = [any(held[k] & held[j] for j in range(k - k % 6, k - k % 6 + 6) if j != k) for k in range(len(texts))]
+    assert np.mean(met) > 0.8
+
+
 def test_encoder_starts_anew_when_full(monkeypatch):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], packing.RANKS_FILE), "rb") as file:
         tokens = packing.Encoder(file.read())
