@@ -24,6 +24,15 @@ def test_archives_give_pages_back(spark):
     assert len(found) == len(PAGES) and warc.archive_round_trip(pages.limit(0)).count() == 0
 
 
+def test_every_row_has_a_record_whatever_its_id(spark):
+    # Made-up pages: a page seen twice with other text, repeated rows, and rows without an id.
+    rows = [(1, "u", "old"), (1, "u", "new"), (2, "u", "same"), (2, "u", "same"), (2, "u", "same"), (None, "u", "same"), (None, "u", "x"), (None, "u", "x")]
+    found = warc.archive_round_trip(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    made = sorted((str(r.page_id), r.payload_bytes, r.record_type, str(r.refers_to)) for r in found)
+    same = [("2", 4, "response", "None"), ("2", 4, "revisit", "2"), ("2", 4, "revisit", "2"), ("None", 4, "revisit", "2")]
+    assert made == sorted([("1", 3, "response", "None")] * 2 + same + [("None", 1, "response", "None"), ("None", 1, "revisit", "None")])
+
+
 def test_chunked_framing_round_trip():
     for payload in (b"", b"a", b"0\r\n\r\n" * 50):
         assert warc.unframed(warc.framed(payload, 7)) == payload
