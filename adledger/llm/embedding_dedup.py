@@ -3,7 +3,8 @@
 Iterative quantisation rotates the vectors so that the signs of their
 components give balanced bits that lose little. The bits are dealt to many short
 tables; vectors that agree in one table are compared by their true cosine. The
-number of tables follows from their width, the threshold and the wanted recall.
+number of tables follows from the wanted recall and from how often the bits of
+vectors at the threshold agree, which depends on where the vectors lie.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ RECALL = 0.95
 SAMPLE = 16_384
 BUCKET = 4_096
 ROWS_PER_TASK = 4_096
+MOST_TABLES = 400
 
 
 def rotations(sample: np.ndarray, bits: int, rounds: int = 30) -> tuple[np.ndarray, np.ndarray]:
@@ -39,11 +41,35 @@ def rotations(sample: np.ndarray, bits: int, rounds: int = 30) -> tuple[np.ndarr
     return mean, np.hstack(made)
 
 
-def table_plan(rows: int, cosine: float, recall: float) -> tuple[int, int]:
-    """Bits of each table and number of tables, so that buckets hold few vectors at any size."""
-    width = min(30, max(6, math.ceil(math.log2(max(rows, 2) / 8))))
-    same = (1 - math.acos(cosine) / math.pi) ** width
-    return width, math.ceil(math.log(1 - recall) / math.log(1 - same))
+def agreement(sample: np.ndarray, cosine: float) -> np.ndarray:
+    """How likely a bit is the same for vectors of the sample and others at ``cosine`` from them.
+
+    The others lie in any direction (first row), or towards the rest of the
+    sample (second row). Bits are signs after the mean is taken off, so the
+    angle as seen from the mean counts; it is wider if all vectors lean one way.
+    """
+    rng, mean, out = np.random.default_rng(0), sample.mean(0), []
+    one = sample[rng.permutation(len(sample))[:4096]]
+    for way in (rng.normal(size=one.shape), np.roll(one, 1, 0) + 1e-6 * rng.normal(size=one.shape)):
+        way = way - (way * one).sum(1, keepdims=True) * one
+        other = cosine * one + math.sqrt(1 - cosine**2) * way / np.maximum(np.linalg.norm(way, axis=1, keepdims=True), 1e-300)
+        a, b = one - mean, other - mean
+        size = np.maximum(np.linalg.norm(a, axis=1) * np.linalg.norm(b, axis=1), 1e-300)
+        out.append(1 - np.arccos(np.clip((a * b).sum(1) / size, -1, 1)) / math.pi)
+    return np.stack(out)
+
+
+def table_plan(rows: int, same: np.ndarray, recall: float) -> tuple[int, int]:
+    """Bits of each table and number of tables, so that buckets hold few vectors at any size.
+
+    ``same`` has the chances that a bit agrees, see ``agreement``. Where long
+    codes would take too many tables, they are shorter; one without bits finds all.
+    """
+    for width in range(min(30, max(6, math.ceil(math.log2(max(rows, 2) / 8)))), 0, -1):
+        missed = 1 - same**width
+        if (1 - missed**MOST_TABLES).mean(1).min() >= recall:
+            return width, next(t for t in range(1, MOST_TABLES + 1) if (1 - missed**t).mean(1).min() >= recall)
+    return 0, 1
 
 
 def _matrix(column) -> np.ndarray:
@@ -61,7 +87,7 @@ def _codes(model, width: int, tables: int):
             if not batch.num_rows:
                 continue
             bits = (_matrix(batch.column(1)) - mean) @ turns[:, : width * tables] >= 0
-            codes = bits.reshape(-1, tables, width) @ (1 << np.arange(width))
+            codes = bits.reshape(len(bits), tables, width) @ (1 << np.arange(width))
             offsets = np.arange(0, codes.size + 1, tables, dtype=np.int32)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(offsets), pa.array(codes.ravel().astype(np.int32)))], ["id", "codes"])
 
@@ -134,8 +160,9 @@ def near_duplicates(
         return rows.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
     chance = F.shiftrightunsigned(F.xxhash64("k1", "k2"), 11) / F.lit(float(1 << 53))
     taken = kinds.where(chance < sample / n) if n > sample else kinds
-    width, tables = table_plan(n, cosine, recall)
-    model = spark.sparkContext.broadcast(rotations(_matrix(taken.select("vector").toArrow()["vector"]), width * tables))
+    fitted = _matrix(taken.select("vector").toArrow()["vector"])
+    width, tables = table_plan(n, agreement(fitted, cosine), recall)
+    model = spark.sparkContext.broadcast(rotations(fitted, max(1, width * tables)))
 
     coded = staging.keep(kinds.select("id", "vector").mapInArrow(_codes(model, width, tables), "id long, codes array<int>"), "codes")
     held = coded.select("id", F.posexplode("codes").alias("place", "code"))

@@ -60,3 +60,15 @@ def test_near_duplicates_equal_all_pairs(spark, bucket):
     assert np.mean([r.component_id == g for r, g in zip(found, group)]) > 0.95
     assert all(r.kept == (r.component_id == r.vec_id) for r in found)
     assert embedding_dedup.near_duplicates(df.limit(0)).count() == 0
+
+
+def test_recall_holds_for_vectors_that_lean_one_way(spark):
+    rng = np.random.default_rng(1)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    one = unit(0.7 * unit(rng.normal(size=48)) + 0.714 * unit(rng.normal(size=(2000, 48))))
+    way = rng.normal(size=one.shape)
+    other = 0.901 * one + (1 - 0.901**2) ** 0.5 * unit(way - (way * one).sum(1, keepdims=True) * one)
+    both = np.concatenate([one, other])
+    true = (both @ both.T >= 0.9).sum() - len(both)
+    df = spark.createDataFrame(list(enumerate(both.tolist())), "vec_id long, embedding array<double>")
+    assert true >= 4000 and sum(r.n_links for r in embedding_dedup.near_duplicates(df).collect()) >= 0.93 * true
