@@ -25,6 +25,7 @@ SAMPLE = 16_384
 BUCKET = 4_096
 ROWS_PER_TASK = 4_096
 MOST_TABLES = 400
+FEW = 64
 
 
 def rotations(sample: np.ndarray, bits: int, rounds: int = 30) -> tuple[np.ndarray, np.ndarray]:
@@ -64,7 +65,10 @@ def table_plan(rows: int, same: np.ndarray, recall: float) -> tuple[int, int]:
 
     ``same`` has the chances that a bit agrees, see ``agreement``. Where long
     codes would take too many tables, they are shorter; one without bits finds all.
+    So few vectors that their mean says little are all compared.
     """
+    if rows <= FEW:
+        return 0, 1
     for width in range(min(30, max(6, math.ceil(math.log2(max(rows, 2) / 8)))), 0, -1):
         missed = 1 - same**width
         if (1 - missed**MOST_TABLES).mean(1).min() >= recall:
@@ -134,6 +138,28 @@ def _compare(cosine: float):
     return compared
 
 
+def _links(kinds: DataFrame, n: int, cosine: float, recall: float, sample: int, bucket: int, staging: Staging) -> DataFrame:
+    """Links found among the ``n`` distinct vectors ``kinds``, which all have the same length."""
+    chance = F.shiftrightunsigned(F.xxhash64("k1", "k2"), 11) / F.lit(float(1 << 53))
+    taken = kinds.where(chance < sample / n) if n > sample else kinds
+    fitted = _matrix(taken.select("vector").toArrow()["vector"])
+    width, tables = table_plan(n, agreement(fitted, cosine), recall)
+    model = kinds.sparkSession.sparkContext.broadcast(rotations(fitted, max(1, width * tables)))
+
+    coded = staging.keep(kinds.select("id", "vector").mapInArrow(_codes(model, width, tables), "id long, codes array<int>"), "codes")
+    held = coded.select("id", F.posexplode("codes").alias("place", "code"))
+    large = held.groupBy("place", "code").agg(F.ceil(F.count("*") / bucket).alias("blocks")).where("blocks > 1")
+    held = held.join(large, ["place", "code"], "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
+    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
+    pair = lambda home: F.struct((own if home else F.col("o")).alias("row"), (F.col("o") if home else own).alias("col"), F.lit(home).alias("home"))
+    held = held.withColumn("o", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    held = held.select("id", "place", "code", F.inline(F.when(F.col("o") == own, F.array(pair(True))).otherwise(F.array(pair(True), pair(False)))))
+    tasks = n * tables // ROWS_PER_TASK + 1
+    held = held.withColumn("task", F.pmod(F.xxhash64("place", "code", "row", "col"), F.lit(tasks)))
+    full = held.join(coded, "id").join(kinds.select("id", "copies", "vector"), "id")
+    return staging.keep(full.groupBy("task").applyInArrow(_compare(cosine), "id long, links long, least long"), "found")
+
+
 def near_duplicates(
     vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", cosine: float = COSINE, recall: float = RECALL, sample: int = SAMPLE, bucket: int = BUCKET
 ) -> DataFrame:
@@ -143,39 +169,24 @@ def near_duplicates(
     smallest id reachable by links) and kept (whether that is the row itself).
     Only true links count; at the threshold ``recall`` of them are expected to
     be found, and more of closer pairs. The code is learned from about
-    ``sample`` vectors and indexes all. A vector that is null, zero, of unusual
-    length or holds a null or non-finite component links with nothing.
+    ``sample`` vectors of each length and indexes all; only vectors of the same
+    length can link. A vector that is null, zero or holds a null or non-finite
+    component links with nothing.
     """
     spark, staging = vectors.sparkSession, Staging(vectors.sparkSession, "embeddings")
     named = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
     sound = F.col("id").isNotNull() & F.size("vector").__gt__(0) & ~F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))) & F.exists("vector", lambda x: x != 0)
-    usual = named.where(sound).groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    size = usual["size"] if usual else 0
     keys = [F.xxhash64("vector"), F.xxhash64("vector", F.lit(1))]
-    rows = named.select("id", F.when(sound & (F.size("vector") == size), F.col("vector")).alias("vector")).select("id", "vector", keys[0].alias("k1"), keys[1].alias("k2"))
+    rows = named.select("id", F.when(sound, F.col("vector")).alias("vector")).select("id", "vector", keys[0].alias("k1"), keys[1].alias("k2"))
     kinds = rows.where("vector is not null").groupBy("k1", "k2").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
     kinds = staging.keep(kinds, "kinds")
-    n = kinds.count()
-    if not n:
+    sizes = kinds.groupBy(F.size("vector").alias("size")).count().collect()
+    if not sizes:
         return rows.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    chance = F.shiftrightunsigned(F.xxhash64("k1", "k2"), 11) / F.lit(float(1 << 53))
-    taken = kinds.where(chance < sample / n) if n > sample else kinds
-    fitted = _matrix(taken.select("vector").toArrow()["vector"])
-    width, tables = table_plan(n, agreement(fitted, cosine), recall)
-    model = spark.sparkContext.broadcast(rotations(fitted, max(1, width * tables)))
-
-    coded = staging.keep(kinds.select("id", "vector").mapInArrow(_codes(model, width, tables), "id long, codes array<int>"), "codes")
-    held = coded.select("id", F.posexplode("codes").alias("place", "code"))
-    large = held.groupBy("place", "code").agg(F.ceil(F.count("*") / bucket).alias("blocks")).where("blocks > 1")
-    held = held.join(large, ["place", "code"], "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    pair = lambda home: F.struct((own if home else F.col("o")).alias("row"), (F.col("o") if home else own).alias("col"), F.lit(home).alias("home"))
-    held = held.withColumn("o", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    held = held.select("id", "place", "code", F.inline(F.when(F.col("o") == own, F.array(pair(True))).otherwise(F.array(pair(True), pair(False)))))
-    tasks = n * tables // ROWS_PER_TASK + 1
-    held = held.withColumn("task", F.pmod(F.xxhash64("place", "code", "row", "col"), F.lit(tasks)))
-    full = held.join(coded, "id").join(kinds.select("id", "copies", "vector"), "id")
-    found = staging.keep(full.groupBy("task").applyInArrow(_compare(cosine), "id long, links long, least long"), "found")
+    found = spark.createDataFrame([], "id long, links long, least long")
+    for size, n in sizes:
+        if n > 1:
+            found = found.union(_links(kinds.where(F.size("vector") == size), n, cosine, recall, sample, bucket, staging))
 
     tied = components(found.select(F.col("id").alias("a"), F.col("least").alias("b")), staging)
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))

@@ -72,3 +72,9 @@ def test_recall_holds_for_vectors_that_lean_one_way(spark):
     true = (both @ both.T >= 0.9).sum() - len(both)
     df = spark.createDataFrame(list(enumerate(both.tolist())), "vec_id long, embedding array<double>")
     assert true >= 4000 and sum(r.n_links for r in embedding_dedup.near_duplicates(df).collect()) >= 0.93 * true
+
+
+def test_vectors_link_within_each_length(spark):
+    rows = [(1, [1.0, 0.0, 0.0]), (2, [1.0, 0.1, 0.0]), (3, [0.0, 1.0, 0.0]), (4, [1.0, 0.0]), (5, [1.0, 0.1]), (6, [1.0, 0.0]), (7, [2.0])]
+    found = embedding_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), recall=0.9999).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == [(1, 1, 1), (2, 1, 1), (3, 0, 3), (4, 2, 4), (5, 2, 4), (6, 2, 4), (7, 0, 7)]
