@@ -4,7 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adledger.llm import embedding_dedup, exact_dedup, jaccard_join, kneser_ney, mixing, packing, quality, sharding, toxicity, warc
+from adledger.llm import (
+    embedding_dedup,
+    exact_dedup,
+    jaccard_join,
+    kneser_ney,
+    merkle,
+    mixing,
+    packing,
+    quality,
+    secret_scan,
+    sharding,
+    source_divergence,
+    toxicity,
+    warc,
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,3 +73,18 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings that point almost the same way."""
     return embedding_dedup.near_duplicates(table(spark, folder, "embeddings"))
+
+
+def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Passwords, keys and tokens in each document, and where they stand."""
+    return secret_scan.secret_report(table(spark, folder, "documents"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A Merkle proof for each document, tried on texts that were tampered with."""
+    return merkle.tamper_check(table(spark, folder, "documents"))
+
+
+def vocabulary_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's vocabulary is from the others of its language, and its typical terms."""
+    return source_divergence.divergence(table(spark, folder, "documents"))
