@@ -72,6 +72,7 @@ QUERIES: dict[str, Query] = {
     "kpis_with_north_star": dashboard.kpis_with_north_star,
     "alert_history_gate": dashboard.alert_history_gate,
     "evaluate_alert_rules": dashboard.evaluate_alert_rules,
+    "alert_rules_r1_r5": dashboard.judge_alert_rules,
     "campaign_daily_metrics": analytics.campaign_daily_metrics,
     "campaign_revenue_share": analytics.campaign_revenue_share,
     "top_campaigns_by_spend": analytics.top_campaigns_by_spend,

@@ -14,6 +14,7 @@ ORDER_REPORT_GRID = "order_report_grid"
 ORDER_BOOK = "order_book"
 AD_STATS = "ad_stats"
 ALERT_LOG = "alert_log"
+ALERT_RULES = "alert_rules"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -46,3 +47,7 @@ def ad_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def alert_log(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, ALERT_LOG)
+
+
+def alert_rules(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, ALERT_RULES)
