@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adledger.jobs import analytics, dashboard, intake, kpis, profiles, streams, uploads
+from adledger.jobs import analytics, dashboard, history, intake, kpis, profiles, streams, uploads
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -57,6 +57,9 @@ QUERIES: dict[str, Query] = {
     "moved_orders": uploads.moved_orders,
     "latest_order_versions": uploads.latest_order_versions,
     "emptied_kpi_dates": uploads.emptied_kpi_dates,
+    "order_day_revisions": history.order_day_revisions,
+    "order_status_changes": history.order_status_changes,
+    "retract_uploads": history.retract_uploads,
     "late_cancellations": uploads.late_cancellations,
     "prospecting_spend_split": uploads.prospecting_spend_split,
     "account_daily_spend": uploads.account_daily_spend,

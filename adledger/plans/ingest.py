@@ -78,6 +78,15 @@ def scores(kpis: DataFrame, targets: config.Targets = config.DEFAULT_TARGETS) ->
     return S.north_star(S.target_flags(kpis, targets)).select(*SCORE_COLUMNS)
 
 
+def rewrite_days(kpis: DataFrame, scores_table: DataFrame, fresh: DataFrame, days: list, now: Column, out_dir: str) -> None:
+    """Write the KPI and score tables with the rows of ``days`` taken from ``fresh``; days without one lose theirs."""
+    fresh = K.filter_run_dates(fresh, days)
+    emptied = sorted(set(days) - set(collect_dates(fresh)))
+    kept = kpis.where(~F.col("date").isin(*[F.lit(d) for d in emptied])) if emptied else kpis
+    write_table(upsert_kpis(kept, fresh, now), f"{out_dir}/daily_kpis")
+    write_table(replace_dates(scores_table, scores(fresh), days, SCORE_COLUMNS), f"{out_dir}/north_star")
+
+
 @dataclass
 class IngestResult:
     summary: DataFrame
