@@ -24,6 +24,9 @@ WARM_KEYWORDS = ("remarketing", "retarget", "rmk", "retargeting", "rm")
 RAW_SHEET_NAME = "Raw Data Report"
 HEADER_MARKER = "campaign name"
 
+# Texts of which one marks the header row of a workbook with orders.
+ORDER_HEADER_MARKERS = ("invoice number", "order id")
+
 # Alerts need at least this many KPI dates of history.
 MIN_HISTORY_DAYS = 7
 

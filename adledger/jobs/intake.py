@@ -27,6 +27,7 @@ from adledger.operators.normalize import (
 )
 from adledger.plans import store
 from adledger.sources import tables
+from adledger.sources.files import as_report_tables, read_report_files, readable, unreadable
 from adledger.sources.grid import payload
 
 
@@ -46,6 +47,34 @@ def _resolved_orders(spark, folder) -> DataFrame:
     return resolve_order_fields(I.order_report_rows(*_order_inputs(spark, folder)))
 
 
+def report_folder_totals(spark: SparkSession, ads_paths, order_paths) -> DataFrame:
+    """Per report file on disk: its data rows and the taka they add up to (spend, or order amounts).
+
+    Files without data rows count as 0. Those that can't be read, such as
+    unsupported types, are left out and listed with a reason in the run's
+    ``unreadable_files``.
+    """
+    run = store.new_run_dir(spark, "report_folder_totals")
+
+    def totals(paths, kind: str, records, amount: str) -> tuple[DataFrame, DataFrame]:
+        rows = store.write_and_read(spark, read_report_files(spark, paths), f"{run}/{kind}_files")
+        files, grid = as_report_tables(readable(rows), kind)
+        # A file may hold a third of all rows, which is summed up before it meets the list of files.
+        found = records(files, grid).groupBy("file_id").agg(F.count(F.lit(1)).alias("data_rows"), F.sum(amount).alias("amount_bdt"))
+        sums = files.join(found, "file_id", "left").select(
+            "file_name",
+            F.lit(kind).alias("report_kind"),
+            F.coalesce("data_rows", F.lit(0)).cast("bigint").alias("data_rows"),
+            F.coalesce("amount_bdt", F.lit(0)).cast("decimal(28,6)").alias("amount_bdt"),
+        )
+        return sums, unreadable(rows)
+
+    ads, bad_ads = totals(ads_paths, "ads", I.ads_records, "spend_bdt")
+    orders, bad_orders = totals(order_paths, "orders", I.order_records, "order_amount_bdt")
+    store.write_table(bad_ads.unionByName(bad_orders), f"{run}/unreadable_files")
+    return ads.unionByName(orders)
+
+
 def detect_header_row(spark: SparkSession, folder: str) -> DataFrame:
     """Per ads file: the sheet to read and the header row below any preamble."""
     return I.ad_layouts(*_ads_inputs(spark, folder)).select(

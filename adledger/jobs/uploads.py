@@ -221,22 +221,24 @@ def latest_order_versions(spark: SparkSession, folder: str) -> DataFrame:
     return B.latest_order_versions(order_records(spark, folder))
 
 
-def emptied_kpi_dates(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:
-    """Dates with a KPI row before the upload and none after it; their KPI and score rows are removed."""
+def emptied_kpi_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Dates with a KPI row before the upload and none after it.
+
+    Their rows are removed from a copy of the KPI and score tables of the stored
+    facts. ``ingest_upload_batch`` removes them where it loads an upload.
+    """
     now = P.as_timestamp(upload_time(spark, folder))
-    held = store.job_tables(spark, "emptied_kpi_dates", table_dir)
-    run = held.new_version()
-    ads, orders = facts(spark, folder, held)
+    run = store.new_run_dir(spark, "emptied_kpi_dates")
+    ads, orders = tables.ad_stats(spark, folder), tables.order_book(spark, folder)
     ads_rec, ord_rec = staged_ads_records(spark, folder, run), staged_order_records(spark, folder, run)
     touched = P.collect_dates(B.touched_dates(ads_rec, ord_rec, orders))
-    after_ads = B.merge_ads(ads, ads_rec, now)
-    after_orders = B.merge_orders(orders, ord_rec, now)
+    after_ads = B.merge_ads(ads, None, now, store.write_and_read(spark, B.ads_updates(ads_rec), f"{run}/ads_updates"))
+    updates = store.write_and_read(spark, B.order_updates(ord_rec), f"{run}/order_updates")
+    after_orders = B.merge_orders(orders, None, now, updates=updates)
     emptied = B.emptied_dates(ads, orders, after_ads, after_orders, touched)
     emptied = store.write_and_read(spark, emptied, f"{run}/emptied")
-    kpis, scores = kpis_and_scores(held, ads, orders, now)
-    store.write_table(kpis.join(emptied, "date", "left_anti"), f"{run}/daily_kpis")
-    store.write_table(scores.join(emptied, "date", "left_anti"), f"{run}/north_star")
-    held.commit(run, "daily_kpis", "north_star")
+    kpis = store.write_and_read(spark, P.kpi_table_rows(K.daily_kpis(ads, orders), now).join(emptied, "date", "left_anti"), f"{run}/daily_kpis")
+    store.write_table(P.scores(kpis), f"{run}/north_star")
     return emptied
 
 
@@ -246,8 +248,9 @@ def late_cancellations(spark: SparkSession, folder: str) -> DataFrame:
 
 def prospecting_spend_split(spark: SparkSession, folder: str) -> DataFrame:
     now = P.as_timestamp(upload_time(spark, folder))
-    records = staged_ads_records(spark, folder, store.new_run_dir(spark, "prospecting_spend_split"))
-    return B.prospecting_split(B.merge_ads(tables.ad_stats(spark, folder), records, now))
+    run = store.new_run_dir(spark, "prospecting_spend_split")
+    updates = store.write_and_read(spark, B.ads_updates(ads_records(spark, folder)), f"{run}/ads_updates")
+    return B.prospecting_split(B.merge_ads(tables.ad_stats(spark, folder), None, now, updates))
 
 
 def account_daily_spend(spark: SparkSession, folder: str) -> DataFrame:

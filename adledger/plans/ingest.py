@@ -314,6 +314,6 @@ def ingest_report_folders(
     ad_files, ad_grid = as_report_tables(readable(ads), "ads")
     order_files, order_grid = as_report_tables(readable(orders), "orders")
     return ingest_upload(
-        spark, ad_files.unionByName(order_files), ad_grid, order_grid.drop("sheet_no", "sheet_name"),
+        spark, ad_files.unionByName(order_files), ad_grid, order_grid,
         ad_stats, order_book, now, out_dir, **options,
     )

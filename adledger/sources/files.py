@@ -5,7 +5,8 @@ Spark lists and reads the files as binary; each is unpacked inside
 
 * ``.csv``: every cell as exact text, with the separator that splits the
   file's first line into most cells. Row 0 is the file's own header; blank
-  lines are skipped. Rows may be of any width.
+  lines are skipped. Rows may be of any width. The text is UTF-8, or what its
+  byte-order mark says.
 * ``.xlsx`` and ``.xlsm``: every sheet in order, with shared and inline
   strings; gaps between cells become null.
 
@@ -16,6 +17,7 @@ everything after it stays in Spark.
 
 from __future__ import annotations
 
+import codecs
 import csv
 import io
 import re
@@ -32,6 +34,15 @@ SEPARATORS = (",", ";", "\t", "|")
 WORKBOOKS = (".xlsx", ".xlsm")
 ROWS_PER_BATCH = 5_000
 
+# The marks that begin a text file, longer ones first since UTF-32's begins with UTF-16's.
+BYTE_ORDER_MARKS = (
+    (codecs.BOM_UTF32_LE, "utf-32"),
+    (codecs.BOM_UTF32_BE, "utf-32"),
+    (codecs.BOM_UTF8, "utf-8"),
+    (codecs.BOM_UTF16_LE, "utf-16"),
+    (codecs.BOM_UTF16_BE, "utf-16"),
+)
+
 GRID_SCHEMA = T.StructType(
     [
         T.StructField("file_path", T.StringType()),
@@ -56,6 +67,17 @@ ARROW_SCHEMA = pa.schema(
 )
 
 
+def decoded(content: bytes) -> str:
+    """The text of a file; raises ValueError where it can't be read without loss."""
+    for mark, encoding in BYTE_ORDER_MARKS:
+        if content.startswith(mark):
+            return content.decode(encoding).removeprefix("\ufeff")
+    text = content.decode("utf-8")
+    if "\0" in text:
+        raise ValueError("not a text file, or UTF-16 without a byte-order mark")
+    return text
+
+
 def separator(text: str) -> str:
     """The separator that gives the first line with text the most cells; a comma if none does."""
     lines = (line for line in io.StringIO(text, newline="") if line.strip())
@@ -65,7 +87,7 @@ def separator(text: str) -> str:
 
 def csv_rows(content: bytes) -> Iterator[tuple]:
     """Yield (sheet_no, sheet_name, row_no, cells) of one CSV file."""
-    text = content.decode("utf-8-sig", "replace")
+    text = decoded(content)
     csv.field_size_limit(max(len(text), 1 << 17))
     rows = csv.reader(io.StringIO(text, newline=""), delimiter=separator(text))
     for row_no, cells in enumerate(cells for cells in rows if cells):

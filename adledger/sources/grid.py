@@ -19,6 +19,8 @@ Field positions are resolved once per file from its header (see
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,9 +50,10 @@ def _is_blank_row(cells: Column) -> Column:
     return F.array_join(cells, "") == ""
 
 
-def _has_marker(cells: Column, marker: str) -> Column:
-    """Some cell contains ``marker`` in any case; the separator keeps matches inside one cell."""
-    return F.lower(F.array_join(cells, "\u0001")).contains(marker)
+def _has_marker(cells: Column, markers: Iterable[str]) -> Column:
+    """Some cell contains one of ``markers`` in any case; the separator keeps matches inside one cell."""
+    text = F.lower(F.array_join(cells, "\u0001"))
+    return reduce(or_, [text.contains(marker) for marker in markers])
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -93,7 +96,7 @@ def report_layouts(
     files: DataFrame,
     kind: str,
     sheet_name: str = config.RAW_SHEET_NAME,
-    marker: str = config.HEADER_MARKER,
+    markers: Iterable[str] | None = None,
     n_files: int | None = None,
 ) -> DataFrame:
     """One row per report file of ``kind`` that has grid rows.
@@ -101,8 +104,8 @@ def report_layouts(
     Columns: file metadata, ``sheet_no`` (the sheet to read), ``sheet_name``,
     ``header_row_no`` and ``header_cells``. Workbooks read the sheet named
     ``sheet_name`` when present, else their first sheet, and take as header
-    the first row with a cell containing ``marker`` (any case), else the
-    sheet's first row. Other files read their first sheet (a CSV has only
+    the first row with a cell containing one of ``markers`` (any case; by default
+    those of the report kind), else the sheet's first row. Other files read their first sheet (a CSV has only
     sheet 0) with its first row as header.
 
     The header rows are located with hash aggregates over row numbers only,
@@ -113,7 +116,8 @@ def report_layouts(
     if n_files is None:
         n_files = file_count(files, kind)
     g = _with_sheets(grid)
-    marked = _has_marker(F.col("cells"), marker) if "sheet_no" in grid.columns else F.lit(False)
+    markers = markers or ((config.HEADER_MARKER,) if kind == ADS else config.ORDER_HEADER_MARKERS)
+    marked = _has_marker(F.col("cells"), markers) if "sheet_no" in grid.columns else F.lit(False)
     per_sheet = g.groupBy("file_id", "sheet_no").agg(
         F.max(F.coalesce(F.col("sheet_name") == sheet_name, F.lit(False))).alias("is_raw_sheet"),
         F.min("row_no").alias("first_row_no"),

@@ -56,7 +56,7 @@ def apply_inbox_batch(stream: ReportStream, arrivals: DataFrame, batch_id: int)
         write_table(unreadable(rows), f"{folder}/unreadable_{kind}")
         tables.append(as_report_tables(readable(rows), kind))
     (ad_files, ad_rows), (order_files, order_rows) = tables
-    stream.apply(ad_files.unionByName(order_files), ad_rows, order_rows.drop("sheet_no", "sheet_name"), batch_id)
+    stream.apply(ad_files.unionByName(order_files), ad_rows, order_rows, batch_id)
 
 
 def run_inbox_stream(

@@ -201,3 +201,27 @@ def test_no_report_file_is_passed_over(spark):
     problems = {r.file_path.rsplit("/", 1)[-1]: r.problem for r in unreadable(rows).collect()}
     assert set(problems) == {"old.xls", "broken.xlsx"} and "unsupported file type" in problems["old.xls"]
     rows.unpersist()
+
+
+def test_encodings_are_read_or_listed(spark):
+    d = tempfile.mkdtemp()
+    text = "Order ID;Order Date;Order Status;Note\nSO-1;2025-09-03;Pending;café ৳\n"
+    for name, encoding in (("a", "utf-16"), ("b", "utf-8-sig"), ("c", "utf-32"), ("d", "utf-8"), ("e", "utf-16-le"), ("f", "latin-1")):
+        with open(os.path.join(d, f"{name}.csv"), "wb") as f:
+            f.write(text.replace("৳", "x" if name == "f" else "৳").encode(encoding))
+    rows = read_report_files(spark, d)
+    got = {r.file_path[-5]: r.cells for r in readable(rows).where("row_no = 1").collect()}
+    assert got == {k: ["SO-1", "2025-09-03", "Pending", "café ৳"] for k in "abcd"}
+    assert sorted(r.file_path[-5] for r in unreadable(rows).collect()) == ["e", "f"]
+
+
+def test_order_workbook_gives_the_orders_of_one_sheet(spark):
+    """A workbook with orders below a title, and a second sheet with notes."""
+    d = tempfile.mkdtemp()
+    shared = ["Order ID", "Order Date", "Order Status", "SO-1", "Pending", "hello", "2025-09-03", "Sales of the day", "invoice number to follow"]
+    orders = [(1, [("A1", "s", 7)]), (2, [("A2", "s", 0), ("B2", "s", 1), ("C2", "s", 2)]), (3, [("A3", "s", 3), ("B3", "s", 6), ("C3", "s", 8)])]
+    notes = [(1, [("A1", "s", 5), ("B1", "s", 6)]), (2, [("A2", "s", 5), ("B2", "s", 6)]), (3, [("A3", "s", 5), ("B3", "s", 6)])]
+    _xlsx(os.path.join(d, "orders.xlsx"), [("Orders", orders), ("Notes", notes)], shared)
+    files, grid = as_report_tables(readable(read_report_files(spark, d)), "orders")
+    found = I.order_records(files, grid).collect()
+    assert [(r.order_id, r.valid, r.row_no) for r in found] == [("SO-1", True, 2)]
