@@ -108,6 +108,6 @@ def related_groups(lists: DataFrame, most: int, staging: Staging) -> DataFrame:
     out = staging.keep(out, "tied")
     for finer in (F.col("first"), F.pmod(F.xxhash64("row"), F.ceil(F.col("held") / most))):
         large = out.groupBy("group").agg(F.count("*").alias("held")).where(F.col("held") > most)
-        out = out.join(F.broadcast(large), "group", "left")
+        out = out.join(large, "group", "left")
         out = out.select("row", "first", F.when(F.col("held").isNull(), F.col("group")).otherwise(F.xxhash64("group", finer)).alias("group"))
     return out.select("row", "group")

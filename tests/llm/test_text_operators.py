@@ -16,6 +16,7 @@ from adledger.llm import exact_dedup, jaccard_join, kneser_ney, mixing, packing,
 LONG = " ".join(f"w{k % 700}" for k in range(9000))
 BASE = [f"b{k}" for k in range(60)]
 TEXTS = [None, "", " \n\t ", "one", "ONE", "one two", "One Two three", "é É x", "É é x", LONG, LONG + " end", LONG.upper(), "z" * 5000, "'s  it's\n\n ok \x0b y"]
+TEXTS += ["<|endoftext|>", "a  <|endoftext|>  b <|endoftext|>\n<b <|end"]
 TEXTS += [" ".join(BASE[:k] + ["new"] + BASE[k:]) for k in range(0, 60, 4)] + [" ".join(BASE)] * 3
 
 
@@ -161,6 +162,21 @@ def test_related_texts_share_a_sequence_among_many_shards(spark):
     assert np.mean(met) > 0.8
 
 
+def test_copies_stay_out_of_each_others_sequences(spark):
+    # Made-up texts: a mix that repeats most documents, and one text that makes up a third of all rows.
+    rng = np.random.default_rng(1)
+    texts = [" ".join(f"w{k}" for k in rng.integers(0, 3000, rng.integers(20, 700))) for _ in range(300)]
+    hot = " ".join(f"h{k}" for k in range(150))
+    rows = [(k, t) for k, t in enumerate(texts)] * 2 + [(1000 + k, hot) for k in range(300)]
+    held = defaultdict(list)
+    found = packing.packed_sequences(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), shard_rows=200).collect()
+    for r in found:
+        held[r.sequence_id].append(min(r.doc_id, 1000))
+    assert len({s >> 32 for s in held}) > 2
+    twice = sum(len(ids) != len(set(ids)) for ids in held.values())
+    assert twice <= len({s >> 32 for s in held})
+
+
 def test_encoder_starts_anew_when_full(monkeypatch):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], packing.RANKS_FILE), "rb") as file:
         tokens = packing.Encoder(file.read())
