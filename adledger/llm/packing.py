@@ -16,6 +16,7 @@ import base64
 import json
 import os
 import zlib
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
 
@@ -65,18 +66,15 @@ class Encoder:
         self.opens[[text[0] for text in self.added]] = False
         self.forget()
 
-    def ids_of(self, part: bytes) -> list[int]:
-        text = part.decode("utf-8", "replace")
-        if any(one in part for one in self.added):
-            return self.tokens.encode(text, allowed_special="all")
-        return self.tokens.encode_ordinary(text)
+    def with_added(self, text: str) -> list[int]:
+        return self.tokens.encode(text, allowed_special="all")
 
     def forget(self) -> None:
         self.known, self.starts, self.sizes, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
-    def learn(self, hashes: np.ndarray, parts: list[bytes]) -> None:
+    def learn(self, hashes: np.ndarray, parts: list[bytes], ids_of: Callable[[str], list[int]]) -> None:
         """Encode ``parts``; their ``hashes`` are sorted and not known yet."""
-        found = [self.ids_of(part) for part in parts]
+        found = [ids_of(part.decode("utf-8", "replace")) for part in parts]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         at = np.searchsorted(self.known, hashes)
         self.known = np.insert(self.known, at, hashes)
@@ -92,7 +90,8 @@ class Encoder:
         new = np.searchsorted(self.known, hashes) == np.searchsorted(self.known, hashes, "right")
         if new.any():
             raw, first = data.tobytes(), first[new]
-            self.learn(hashes[new], [raw[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())])
+            ids_of = self.with_added if any(text in raw for text in self.added) else self.tokens.encode_ordinary
+            self.learn(hashes[new], [raw[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())], ids_of)
         at = np.searchsorted(self.known, hashes)[which]
         lengths = self.sizes[at]
         return self.ids[words.gather(self.starts[at], lengths)], lengths
@@ -170,7 +169,10 @@ class Index:
             keys, tf = keys[order], tf[order]
         doc, term = keys >> 32, keys & 0xFFFFFFFF
         _, term, df = np.unique(term, return_inverse=True, return_counts=True)
-        idf = np.log1p((n - df + 0.5) / (df + 0.5))
+        # A term of half of all documents tells nothing about any of them.
+        idf = np.log((n - df + 0.5) / (df + 0.5))
+        telling = idf[term] > 0
+        doc, term, tf, df = doc[telling], term[telling], tf[telling], df * (idf > 0)
         weight = idf[term] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * sizes[doc] / sizes.mean()))
         order = np.argsort(term, kind="stable")
         self.n, self.posted, self.weight = n, doc[order], weight[order]
@@ -218,10 +220,11 @@ def fill(sizes: list[int], index: Index, copies: np.ndarray, length: int) -> lis
             scores[~free] = GONE
             if repeated:
                 most = int(times.argmax())
-                urgent = (copies == most) & (scores >= 0)
-                if times[most] * length > URGENT * left and urgent.any():
-                    one = int(urgent.argmax())
-                    continue
+                if times[most] * length > URGENT * left:
+                    urgent = (copies == most) & (scores >= 0)
+                    if urgent.any():
+                        one = int(urgent.argmax())
+                        continue
             one = int(scores.argmax())
             if scores[one] == GONE:
                 break
