@@ -65,7 +65,7 @@ def retract_uploads(spark: SparkSession, folder: str, upload_date: dt.date = RET
     old_ads, old_orders = merged("old", F.lit(True))
     new_ads, new_orders = merged("new", stays)
     new_ads = store.write_and_read(spark, new_ads, f"{run}/ads", "date")
-    new_orders = store.write_and_read(spark, new_orders, f"{run}/orders", cluster_by="order_date")
+    new_orders = store.write_and_read(spark, new_orders, f"{run}/orders")
     # Only the dates of the retracted rows, and those that their orders go back to, can change.
     touched = P.collect_dates(B.touched_dates(ads_rec.where(~stays), ord_rec.where(~stays), new_orders))
     old = store.write_and_read(spark, K.daily_kpis(old_ads, old_orders, touched), f"{run}/old_kpis")

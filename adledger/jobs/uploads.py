@@ -74,20 +74,22 @@ def upsert_ads_table(spark: SparkSession, folder: str, now=None, table_dir: str
     run = held.new_version()
     updates = store.write_and_read(spark, B.ads_updates(ads_records(spark, folder)), f"{run}/ads_updates")
     stored = held.current("ads", tables.ad_stats(spark, folder))
-    merged = store.write_and_read(spark, B.merge_ads(stored, None, P.as_timestamp(now), updates), f"{run}/ads", "date")
+    by_date = held.current_version("ads") is not None
+    merged = B.merge_ads(stored, None, P.as_timestamp(now), updates, to_write=by_date)
+    merged = store.write_and_read(spark, merged, f"{run}/ads", **P.folders_by_date(by_date))
     held.commit(run, "ads")
     return merged
 
 
 def upsert_orders_table(spark: SparkSession, folder: str, now=None, table_dir: str | None = None) -> DataFrame:
-    """Stored orders after merging every valid order report row; written partitioned by order date."""
+    """Stored orders after merging every valid order report row; changed rows are written clustered by date."""
     now = now or upload_time(spark, folder)
     held = store.job_tables(spark, "upsert_orders_table", table_dir)
     run = held.new_version()
     updates = store.write_and_read(spark, B.order_updates(order_records(spark, folder)), f"{run}/order_updates")
     stored = held.current("orders", tables.order_book(spark, folder))
-    merged = B.merge_orders(stored, None, P.as_timestamp(now), updates=updates)
-    merged = store.write_and_read(spark, merged, f"{run}/orders", cluster_by="order_date")
+    merged = B.merge_orders(stored, None, P.as_timestamp(now), updates=updates, to_write=True)
+    merged = store.write_and_read(spark, merged, f"{run}/orders")
     held.commit(run, "orders")
     return merged
 
@@ -165,6 +167,7 @@ def ingest_upload_batch(spark: SparkSession, folder: str, now=None, table_dir: s
         orders,
         now,
         run,
+        ads_by_date=held.current_version("ads") is not None,
         **options,
     )
     held.commit(run, "ads", "orders", "daily_kpis", "north_star")

@@ -10,7 +10,8 @@ Plan shape: the winning update per key comes from one ``max_by`` aggregate
 (partial aggregation, so one hot key does not gather in one task). Updates
 whose keys fit a fixed number of bytes are broadcast, so the stored table is
 scanned without being shuffled; beyond that, one full outer join reads each
-side once.
+side once. Only the rows that an update writes are put in order for the table's
+files; all others stay as they lie.
 """
 
 from __future__ import annotations
@@ -39,10 +40,13 @@ def upsert(
     keys: Sequence[str],
     values: Sequence[str],
     now: Column,
+    cluster_by: str | None = None,
 ) -> DataFrame:
     """Merge ``latest`` (one row per key) into ``target`` (one row per key).
 
-    Output columns: keys, values, inserted_at, updated_at. ``latest`` is
+    Output columns: keys, values, inserted_at, updated_at. For a result that is
+    written, ``cluster_by`` brings together the changed rows with equal values in
+    that column. ``latest`` is
     measured before it is joined and read again for the join, so pass a table
     that was written down.
     """
@@ -54,7 +58,7 @@ def upsert(
         pick = lambda v: F.when(changed, F.col("_new")[v]).otherwise(F.col("_old")[v]).alias(v)
         inserted = F.when(F.col("_old").isNull(), now).otherwise(F.col("_old.inserted_at")).alias("inserted_at")
         updated = F.when(changed, now).otherwise(F.col("_old.updated_at")).alias("updated_at")
-        return merged.select(*keys, *map(pick, values), inserted, updated)
+        return clustered(merged.select(*keys, *map(pick, values), inserted, updated), cluster_by)
     update_keys = F.broadcast(latest.select(*keys))
     kept = target.join(update_keys, keys, "left_anti").select(*names)
     # At most one stored row per update key, so the same bound holds.
@@ -62,7 +66,12 @@ def upsert(
     stored = F.broadcast(stored.select(*keys, F.col("inserted_at").alias("_stored_inserted_at"), F.lit(True).alias("_stored")))
     inserted = F.when(F.col("_stored"), F.col("_stored_inserted_at")).otherwise(now).alias("inserted_at")
     changed = latest.join(stored, keys, "left").select(*keys, *values, inserted, now.alias("updated_at"))
-    return kept.unionByName(changed)
+    return kept.unionByName(clustered(changed, cluster_by))
+
+
+def clustered(df: DataFrame, column: str | None) -> DataFrame:
+    """Rows of a value sit together and sorted, so that statistics of Parquet row groups let a filter skip the others."""
+    return df.hint("rebalance", column).sortWithinPartitions(column) if column else df
 
 
 def _key_bytes(latest: DataFrame, keys: Sequence[str]) -> int:

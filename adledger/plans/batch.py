@@ -69,12 +69,16 @@ def stored_ads(ad_stats: DataFrame) -> DataFrame:
     return ad_stats.select(*AD_TABLE_COLUMNS)
 
 
-def merge_ads(ad_stats: DataFrame, records: DataFrame, now: Column, updates: DataFrame | None = None) -> DataFrame:
+def merge_ads(
+    ad_stats: DataFrame, records: DataFrame, now: Column, updates: DataFrame | None = None, to_write: bool = False
+) -> DataFrame:
     """Stored ads table after upserting the valid rows of ``records``.
 
-    ``updates`` are their winning rows (``ads_updates``) if these were written down before.
+    ``updates`` are their winning rows (``ads_updates``) if these were written down
+    before. With ``to_write`` the changed rows are clustered by date.
     """
-    return upsert(stored_ads(ad_stats), ads_updates(records) if updates is None else updates, AD_KEYS, AD_VALUES, now).select(*AD_TABLE_COLUMNS)
+    updates = ads_updates(records) if updates is None else updates
+    return upsert(stored_ads(ad_stats), updates, AD_KEYS, AD_VALUES, now, "date" if to_write else None).select(*AD_TABLE_COLUMNS)
 
 
 def order_updates(records: DataFrame, order: list[Column] | None = None) -> DataFrame:
@@ -89,14 +93,17 @@ def merge_orders(
     now: Column,
     threshold: Decimal = config.ORDER_CLASS_THRESHOLD,
     updates: DataFrame | None = None,
+    to_write: bool = False,
 ) -> DataFrame:
     """Stored orders after upserting the valid rows of ``records``, derived columns recomputed.
 
     A moved order appears once, under its new date. ``updates`` are the winning
-    rows (``order_updates``) if these were written down before.
+    rows (``order_updates``) if these were written down before. With ``to_write``
+    the changed rows are clustered by order date.
     """
     stored = order_book.select(*ORDER_KEYS, *ORDER_VALUES, "inserted_at", "updated_at")
-    merged = upsert(stored, order_updates(records) if updates is None else updates, ORDER_KEYS, ORDER_VALUES, now)
+    updates = order_updates(records) if updates is None else updates
+    merged = upsert(stored, updates, ORDER_KEYS, ORDER_VALUES, now, "order_date" if to_write else None)
     return with_order_derivations(merged, threshold).select(*ORDER_TABLE_COLUMNS)
 
 

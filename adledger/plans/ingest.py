@@ -8,9 +8,9 @@ Upload ingest, step by step:
 
 1. Normalize and validate every report row once and stage the result
    (one pass over the grids; rejected rows go to ``quarantine_*``).
-2. Merge the valid rows into the stored ads and orders tables and write
-   both, partitioned by date. The merge never shuffles the stored table
-   when the upload is small (see ``operators.merge``).
+2. Merge the valid rows into the stored ads and orders tables and write both.
+   A small upload never shuffles the stored rows, only its own (see
+   ``operators.merge``); the ads table gets its folders per date the first time.
 3. Find the touched dates: dates of incoming rows and the former dates of
    moved orders. This is a set of calendar days, so it is small by nature
    and is used as an IN list that prunes date partitions.
@@ -87,6 +87,11 @@ def rewrite_days(kpis: DataFrame, scores_table: DataFrame, fresh: DataFrame, day
     write_table(replace_dates(scores_table, scores(fresh), days, SCORE_COLUMNS), f"{out_dir}/north_star")
 
 
+def folders_by_date(already: bool) -> dict[str, str]:
+    """How to write a table in one folder per date: only rows that don't lie so yet have to be moved."""
+    return {"folders": "date"} if already else {"partition_by": "date"}
+
+
 @dataclass
 class IngestResult:
     summary: DataFrame
@@ -113,8 +118,12 @@ def ingest_upload(
     threshold: Decimal = config.ORDER_CLASS_THRESHOLD,
     targets: config.Targets = config.DEFAULT_TARGETS,
     strict: bool = False,
+    ads_by_date: bool = False,
 ) -> IngestResult:
-    """Load report files into the fact tables and refresh KPIs and scores of touched dates."""
+    """Load report files into the fact tables and refresh KPIs and scores of touched dates.
+
+    ``ads_by_date`` says that ``ad_stats`` lies in one folder per date, as this job writes it.
+    """
     now_c = as_timestamp(now)
     ads_rec = B.to_stage(I.ads_records(files, ad_grid, fx))
     ord_rec = B.to_stage(I.order_records(files, order_grid, threshold))
@@ -130,13 +139,13 @@ def ingest_upload(
 
     ads_new = write_and_read(spark, B.ads_updates(ads_rec), f"{out_dir}/ads_updates")
     orders_new = write_and_read(spark, B.order_updates(ord_rec), f"{out_dir}/order_updates")
-    ads = B.merge_ads(ad_stats, ads_rec, now_c, ads_new)
-    orders = B.merge_orders(order_book, ord_rec, now_c, threshold, orders_new)
-    write_table(ads, f"{out_dir}/ads", "date")
-    orders = write_and_read(spark, orders, f"{out_dir}/orders", cluster_by="order_date")
+    ads = B.merge_ads(ad_stats, ads_rec, now_c, ads_new, to_write=ads_by_date)
+    orders = B.merge_orders(order_book, ord_rec, now_c, threshold, orders_new, to_write=True)
+    write_table(ads, f"{out_dir}/ads", **folders_by_date(ads_by_date))
+    orders = write_and_read(spark, orders, f"{out_dir}/orders")
 
-    # KPIs of the touched dates: orders come from the table just written (one
-    # folder clustered by date, so row-group statistics skip other dates);
+    # KPIs of the touched dates: orders come from the table just written (where
+    # rows lie together by date, row-group statistics skip other dates);
     # ads come from the merge, whose date filter reaches the staged rows and
     # the stored table, avoiding a listing of every date folder.
     fresh = write_and_read(spark, K.daily_kpis(ads, orders, touched, threshold), f"{out_dir}/fresh_kpis")

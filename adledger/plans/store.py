@@ -18,6 +18,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adledger.operators.merge import clustered
+
 STORE_SETTING = "adledger.store.dir"
 COMMIT_SCHEMA = "number long, batch_id long, version string, tables array<string>"
 
@@ -40,31 +42,31 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/adledger/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
-def write_table(df: DataFrame, path: str, partition_by: str | None = None, cluster_by: str | None = None) -> None:
+def write_table(
+    df: DataFrame, path: str, partition_by: str | None = None, cluster_by: str | None = None, folders: str | None = None
+) -> None:
     """Write ``df`` as Parquet to a new folder (fails if the folder exists).
 
     A partitioned write first rebalances rows on the partition column, so
     each partition folder gets few files; adaptive execution splits a
     partition value that holds a large share of the rows (such as a sale
-    day) over several tasks instead of one.
+    day) over several tasks instead of one. ``folders`` is such a column too, for
+    rows that lie together already, which then aren't moved.
     """
     if partition_by:
         df = df.hint("rebalance", partition_by)
-    elif cluster_by:
-        # Rows of a value sit together and sorted, so Parquet row-group
-        # statistics let a filter on the column skip most of the file.
-        df = df.hint("rebalance", cluster_by).sortWithinPartitions(cluster_by)
+    df = clustered(df, cluster_by)
     w = df.write.mode("errorifexists")
-    if partition_by:
-        w = w.partitionBy(partition_by)
+    if partition_by or folders:
+        w = w.partitionBy(partition_by or folders)
     w.parquet(path)
 
 
 def write_and_read(
-    spark: SparkSession, df: DataFrame, path: str, partition_by: str | None = None, cluster_by: str | None = None
+    spark: SparkSession, df: DataFrame, path: str, partition_by: str | None = None, cluster_by: str | None = None, folders: str | None = None
 ) -> DataFrame:
     """Write ``df`` and return the written table, cutting the lineage behind it."""
-    write_table(df, path, partition_by, cluster_by)
+    write_table(df, path, partition_by, cluster_by, folders)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 

@@ -176,3 +176,23 @@ def test_emptied_dates_when_the_only_order_moves(spark):
     got = [r.date for r in B.emptied_dates(no_ads, book, no_ads, after, [D1, D2]).collect()]
     assert got == [D1]
     assert [r.order_date for r in after.collect()] == [D2]
+
+
+def test_small_upload_leaves_stored_rows_where_they_lie(spark, scratch):
+    """Only the changed rows are dealt out anew; the stored ones go from the scan to the file."""
+    import os
+    import re
+
+    path = os.path.join(scratch, "stored-orders")
+    _book(spark).write.parquet(path)
+    new = [("SO-1", D2, "Cancelled", Decimal(0), Decimal(5), None), ("SO-8", D1, "Pending", Decimal(0), Decimal(5), None)]
+    updates = spark.createDataFrame(new, BOOK.rsplit(", inserted_at", 1)[0])
+    merged = B.merge_orders(spark.read.parquet(path), None, as_timestamp(NOW), updates=updates, to_write=True)
+    plan = merged._jdf.queryExecution().executedPlan().toString().splitlines()
+    union = next(k for k, line in enumerate(plan) if "Union" in line)
+    depth = re.search(r"[:+]- ", plan[union + 1]).start()
+    second = next(k for k in range(union + 2, len(plan)) if plan[k][depth : depth + 3] == "+- ")
+    kept, changed = plan[union + 1 : second], plan[second:]
+    assert any("Scan parquet" in line for line in kept) and not any(re.search(r"- Exchange ", line) for line in kept)
+    assert any("REBALANCE" in line for line in changed)
+    assert {r.order_id: r.order_date for r in merged.collect()} == {"SO-1": D2, "SO-2": D1, "SO-3": D1, "SO-8": D1}
