@@ -18,7 +18,7 @@ from adledger import config
 from adledger.operators.headers import AD_HEADERS, ORDER_HEADERS, resolve_ad_fields, resolve_order_fields
 from adledger.operators.normalize import normalize_ads, normalize_orders
 from adledger.operators.validate import validate_ads, validate_orders
-from adledger.sources.grid import ADS, ORDERS, file_count, report_layouts, report_rows
+from adledger.sources.grid import ADS, ORDERS, file_ranges, report_layouts, report_rows
 
 
 def file_order() -> list[Column]:
@@ -36,14 +36,14 @@ def order_layouts(files: DataFrame, grid: DataFrame) -> DataFrame:
 
 def ad_report_rows(files: DataFrame, grid: DataFrame) -> DataFrame:
     """Data rows of every ads report with their file's layout."""
-    n = file_count(files, ADS)
-    return report_rows(grid, report_layouts(grid, files, ADS, n_files=n), AD_HEADERS, n)
+    ranges = file_ranges(files, ADS)
+    return report_rows(grid, report_layouts(grid, files, ADS, ranges=ranges), AD_HEADERS, ranges)
 
 
 def order_report_rows(files: DataFrame, grid: DataFrame) -> DataFrame:
     """Data rows of every sales export with their file's layout."""
-    n = file_count(files, ORDERS)
-    return report_rows(grid, report_layouts(grid, files, ORDERS, n_files=n), ORDER_HEADERS, n)
+    ranges = file_ranges(files, ORDERS)
+    return report_rows(grid, report_layouts(grid, files, ORDERS, ranges=ranges), ORDER_HEADERS, ranges)
 
 
 def ads_records(files: DataFrame, grid: DataFrame, fx: Decimal = config.FX_SGD_TO_BDT) -> DataFrame:

@@ -57,7 +57,7 @@ class RejectedRowsError(RuntimeError):
     """Raised in strict mode when a batch has rejected rows."""
 
 
-def fail_if_rejected(checked: DataFrame, what: str) -> None:
-    """Strict mode: raise when any row is invalid (stops at the first one found)."""
-    if checked.where(~F.col("valid")).limit(1).count() > 0:
-        raise RejectedRowsError(f"{what}: rejected rows found; see the quarantine table")
+def fail_if_rejected(rejected: int, what: str) -> None:
+    """Strict mode: raise when rows were rejected."""
+    if rejected:
+        raise RejectedRowsError(f"{what}: {rejected} rejected rows; see the quarantine table")

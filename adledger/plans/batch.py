@@ -256,6 +256,12 @@ def ingest_summary(ads_records: DataFrame, order_records: DataFrame) -> DataFram
     )
 
 
+def intake_counts(kind: str) -> list[Column]:
+    """What the ingest summary needs of one report kind, to be observed while its rows are written."""
+    date = "date" if kind == "ads" else "order_date"
+    return [F.count(F.lit(1)).alias("rows"), F.count_if(~F.col("valid")).alias("rejected"), F.min_by(date, stamp()).alias("first_date")]
+
+
 def latest_account_rows(ads_records: DataFrame, values=("spend_bdt", "conversations")) -> DataFrame:
     """Last valid ads row per account and ads key, so re-sent reports replace earlier numbers."""
     keys = ("account_id", *AD_KEYS)

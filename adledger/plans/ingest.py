@@ -25,7 +25,7 @@ import datetime as dt
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from adledger import config
@@ -127,13 +127,14 @@ def ingest_upload(
     now_c = as_timestamp(now)
     ads_rec = B.to_stage(I.ads_records(files, ad_grid, fx))
     ord_rec = B.to_stage(I.order_records(files, order_grid, threshold))
-    ads_rec = write_and_read(spark, ads_rec, f"{out_dir}/staged_ads")
-    ord_rec = write_and_read(spark, ord_rec, f"{out_dir}/staged_orders")
+    seen_ads, seen_orders = Observation("ads"), Observation("orders")
+    ads_rec = write_and_read(spark, ads_rec.observe(seen_ads, *B.intake_counts("ads")), f"{out_dir}/staged_ads")
+    ord_rec = write_and_read(spark, ord_rec.observe(seen_orders, *B.intake_counts("orders")), f"{out_dir}/staged_orders")
     write_table(ads_rec.where(~F.col("valid")), f"{out_dir}/quarantine_ads")
     write_table(ord_rec.where(~F.col("valid")), f"{out_dir}/quarantine_orders")
     if strict:
-        fail_if_rejected(ads_rec, "ads reports")
-        fail_if_rejected(ord_rec, "order reports")
+        fail_if_rejected(seen_ads.get["rejected"], "ads reports")
+        fail_if_rejected(seen_orders.get["rejected"], "order reports")
 
     touched = collect_dates(B.touched_dates(ads_rec, ord_rec, order_book))
 
@@ -159,7 +160,8 @@ def ingest_upload(
     score_rows = replace_dates(stored_scores, scores(fresh, targets), touched, SCORE_COLUMNS)
     write_table(score_rows, f"{out_dir}/north_star")
 
-    summary = B.ingest_summary(ads_rec, ord_rec).select("ads", "orders", "date")
+    counts = (seen_ads.get["rows"], seen_orders.get["rows"], seen_orders.get["first_date"] or seen_ads.get["first_date"])
+    summary = spark.createDataFrame([counts], "ads bigint, orders bigint, date date")
     return IngestResult(summary, ads, orders, kpi_rows, score_rows, touched, emptied)
 
 

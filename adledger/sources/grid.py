@@ -9,8 +9,8 @@ grid in passes that never shuffle a file's rows to one place:
    task) to choose the sheet and its header row, then fetches the header
    cells by joining the grid to those positions: one small row per file.
 2. ``report_rows`` joins the data rows to their file's layout. The layouts
-   are broadcast while the number of files is below ``BROADCAST_MAX_FILES``;
-   beyond it a sort-merge join runs, with adaptive skew splitting.
+   are broadcast, ``BROADCAST_MAX_FILES`` at a time, so cells are never shuffled
+   however many files there are.
 
 Field positions are resolved once per file from its header (see
 ``header_positions``), so reading a field of a data row is an array lookup.
@@ -30,11 +30,10 @@ from adledger import config
 ADS = "ads"
 ORDERS = "orders"
 
-# Per-file layouts are broadcast to the data rows when there are at most this
-# many report files of a kind (a layout row holds one header row, well under
-# 2 KB, so the broadcast stays below ~40 MB). Beyond it the rows are joined
-# to their layouts with a sort-merge join, where adaptive execution splits
-# the partition of a very large file.
+# Layouts of this many report files are broadcast at once (a layout row holds
+# one header row, well under 2 KB, so a broadcast stays below ~40 MB). More files
+# are read in ranges of file ids; uploads are stored one after another, so row-group
+# statistics let each range skip most of the others' rows.
 BROADCAST_MAX_FILES = 20000
 
 _FILE_COLUMNS = ("file_id", "file_name", "file_format", "uploaded_at", "modified_at")
@@ -74,15 +73,22 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def per_file_join(rows: DataFrame, per_file: DataFrame, on: list[str], n_files: int) -> DataFrame:
-    """Inner join of grid rows with a table of at most one row per file (and sheet)."""
-    if n_files <= BROADCAST_MAX_FILES:
-        return rows.join(F.broadcast(per_file), on)
-    return rows.hint("merge").join(per_file, on)
+def per_file_join(rows: DataFrame, per_file: DataFrame, on: list[str], ranges: list[Column]) -> DataFrame:
+    """Inner join of grid rows with a table of at most one row per file (and sheet), range by range."""
+    parts = [rows.where(part).join(F.broadcast(per_file.where(part)), on) for part in ranges]
+    return reduce(DataFrame.unionByName, parts)
 
 
-def file_count(files: DataFrame, kind: str) -> int:
-    return report_files_of(files, kind).count()
+def file_ranges(files: DataFrame, kind: str) -> list[Column]:
+    """Conditions on ``file_id`` that part the files of a kind into ranges of about ``BROADCAST_MAX_FILES``."""
+    ids = report_files_of(files, kind).select("file_id")
+    parts = -(-ids.count() // max(1, BROADCAST_MAX_FILES))
+    if parts < 2:
+        return [F.lit(True)]
+    cuts = ids.agg(F.percentile_approx("file_id", [k / parts for k in range(1, parts)], 100 * parts)).first()[0]
+    cuts, file_id = sorted(set(cuts)), F.col("file_id")
+    between = [(file_id > low) & (file_id <= high) for low, high in zip(cuts, cuts[1:])]
+    return [file_id <= cuts[0], *between, file_id > cuts[-1]]
 
 
 def _with_sheets(grid: DataFrame) -> DataFrame:
@@ -97,7 +103,7 @@ def report_layouts(
     kind: str,
     sheet_name: str = config.RAW_SHEET_NAME,
     markers: Iterable[str] | None = None,
-    n_files: int | None = None,
+    ranges: list[Column] | None = None,
 ) -> DataFrame:
     """One row per report file of ``kind`` that has grid rows.
 
@@ -113,8 +119,7 @@ def report_layouts(
     header positions, so no aggregate has to carry or sort cell arrays.
     """
     kind_files = report_files_of(files, kind)
-    if n_files is None:
-        n_files = file_count(files, kind)
+    ranges = ranges or file_ranges(files, kind)
     g = _with_sheets(grid)
     markers = markers or ((config.HEADER_MARKER,) if kind == ADS else config.ORDER_HEADER_MARKERS)
     marked = _has_marker(F.col("cells"), markers) if "sheet_no" in grid.columns else F.lit(False)
@@ -150,7 +155,7 @@ def report_layouts(
     header_rows = g.select(
         "file_id", "sheet_no", F.col("row_no").alias("header_row_no"), F.col("cells").alias("header_cells")
     )
-    layouts = per_file_join(header_rows, positions, ["file_id", "sheet_no", "header_row_no"], n_files)
+    layouts = per_file_join(header_rows, positions, ["file_id", "sheet_no", "header_row_no"], ranges)
     layouts = layouts.join(names, ["file_id", "sheet_no"], "left")
     return layouts.select(*_FILE_COLUMNS, "sheet_no", "sheet_name", "header_row_no", "header_cells")
 
@@ -182,20 +187,19 @@ def header_entries(header_cells: Column) -> Column:
 
 
 def report_rows(
-    grid: DataFrame, layouts: DataFrame, headers: Iterable[str] = (), n_files: int | None = None
+    grid: DataFrame, layouts: DataFrame, headers: Iterable[str], ranges: list[Column]
 ) -> DataFrame:
     """Data rows of each file: rows of the chosen sheet below the header, blank rows dropped.
 
     The result keeps ``cells`` and the layout columns; ``pos`` holds the
-    positions of ``headers`` for field lookups with ``cell``.
+    positions of ``headers`` for field lookups with ``cell``. ``ranges`` are those
+    of the files (``file_ranges``).
     """
     g = spread(grid if "sheet_no" in grid.columns else grid.withColumn("sheet_no", F.lit(0)))
     layout_cols = [F.col(c) for c in layouts.columns]
     lay = layouts.select(*layout_cols, header_positions(F.col("header_cells"), headers).alias("pos"))
-    if n_files is None:
-        n_files = layouts.count()
     data = g.select("file_id", "sheet_no", "row_no", "cells").where(~_is_blank_row(F.col("cells")))
-    rows = per_file_join(data, lay, ["file_id", "sheet_no"], n_files)
+    rows = per_file_join(data, lay, ["file_id", "sheet_no"], ranges)
     return rows.where(F.col("row_no") > F.col("header_row_no"))
 
 

@@ -90,3 +90,11 @@ def test_stopped_order_stream_resumes(spark, halves, scratch):
     assert 0 < batches < spark.read.parquet(f"{state}/state/commits").count()
     assert TableFolder(spark, f"{state}/state").current("ads") is None
     assert rows(got) == rows(uploads.upsert_orders_table(spark, whole, NOW))
+
+
+def test_upload_without_files_changes_nothing(spark, sf0001, scratch):
+    none = with_files(sf0001, os.path.join(scratch, "no-files"), tables.report_files(spark, sf0001).limit(0))
+    held = TableFolder(spark, os.path.join(scratch, "no-upload"))
+    assert [tuple(r) for r in uploads.ingest_upload_batch(spark, none, NOW, held.path).collect()] == [(0, 0, None)]
+    assert held.current("orders").count() == tables.order_book(spark, sf0001).count()
+    assert rows(held.current("daily_kpis")) == rows(kpis.daily_kpis(spark, sf0001))

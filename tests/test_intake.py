@@ -132,3 +132,26 @@ def test_detect_header_row_matches_sql(spark, folder):
     from tests.oracle import assert_same_rows, duck
 
     assert_same_rows(J.detect_header_row(spark, folder), duck(folder), J.DETECT_HEADER_ROW_SQL)
+
+
+def test_many_files_are_read_in_ranges_without_moving_cells(spark, sf0001, monkeypatch):
+    import re
+
+    from adledger.operators import intake as I
+    from adledger.sources import grid, tables
+
+    files = tables.report_files(spark, sf0001)
+    kinds = ((I.ads_records, tables.ad_report_grid(spark, sf0001)), (I.order_records, tables.order_report_grid(spark, sf0001)))
+    columns = ("file_id", "row_no", "cells", "valid", "header_row_no")
+    # A small file is dealt out to all cores; that is left out here, to see what the layouts need.
+    monkeypatch.setattr(grid, "spread", lambda df: df)
+    for records, rows in kinds:
+        want = sorted(map(str, records(files, rows).select(*columns).collect()))
+        for bound in (0, 2):
+            monkeypatch.setattr(grid, "BROADCAST_MAX_FILES", bound)
+            found = records(files, rows).select(*columns)
+            plan = found._jdf.queryExecution().explainString(found._sc._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+            moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+            assert moved and not any("cells" in columns for columns in moved)
+            assert sorted(map(str, found.collect())) == want
+        monkeypatch.setattr(grid, "BROADCAST_MAX_FILES", 20000)

@@ -144,8 +144,8 @@ def test_strict_validation_fails_on_rejected_rows(spark):
     checked = validate_orders(rows)
     assert [r.reasons for r in checked.collect()] == [[], ["missing_order_id", "missing_order_date"]]
     with pytest.raises(RejectedRowsError):
-        fail_if_rejected(checked, "orders")
-    fail_if_rejected(checked.where(F.col("valid")), "orders")
+        fail_if_rejected(checked.where(~F.col("valid")).count(), "orders")
+    fail_if_rejected(0, "orders")
 
 
 def test_landing_twice_adds_nothing(spark, scratch):
