@@ -175,14 +175,15 @@ class Index:
         doc, term, tf, df = doc[telling], term[telling], tf[telling], df * (idf > 0)
         weight = idf[term] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * sizes[doc] / sizes.mean()))
         order = np.argsort(term, kind="stable")
-        self.n, self.posted, self.weight = n, doc[order], weight[order]
-        self.starts, self.df = np.cumsum(df) - df, df
+        self.n, ends = n, np.cumsum(df)[:-1]
+        self.posted, self.weight = np.split(doc[order], ends), np.split(weight[order], ends)
         self.terms, self.rows = term, np.searchsorted(doc, np.arange(n + 1))
 
     def scores(self, seed: int) -> np.ndarray:
-        terms = self.terms[self.rows[seed] : self.rows[seed + 1]]
-        at = words.gather(self.starts[terms], self.df[terms])
-        return np.bincount(self.posted[at], self.weight[at], self.n)
+        terms = self.terms[self.rows[seed] : self.rows[seed + 1]].tolist()
+        if not terms:
+            return np.zeros(self.n)
+        return np.bincount(np.concatenate([self.posted[t] for t in terms]), np.concatenate([self.weight[t] for t in terms]), self.n)
 
 
 def fill(sizes: list[int], index: Index, copies: np.ndarray, length: int) -> list[list[tuple[int, int, int]]]:
@@ -216,8 +217,11 @@ def fill(sizes: list[int], index: Index, copies: np.ndarray, length: int) -> lis
                 break
             if scores is None:
                 scores = index.scores(one)
-            scores[copies == copies[one]] = LAST_CHOICE
-            scores[~free] = GONE
+                scores[~free] = GONE
+            if repeated:
+                same = copies == copies[one]
+                scores[same] = np.minimum(scores[same], LAST_CHOICE)
+            scores[one] = GONE
             if repeated:
                 most = int(times.argmax())
                 if times[most] * length > URGENT * left:

@@ -33,21 +33,20 @@ def token_lists(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
 def _frequencies(batches):
     total = np.zeros(0, np.int64)
     for batch in batches:
-        for first, end, ids, offsets in token_lists(batch.column(0)):
-            held = np.unique(np.repeat(np.arange(end - first), np.diff(offsets)) << 32 | ids) & 0xFFFFFFFF
-            found = np.bincount(held, minlength=len(total))
+        for _, _, ids, _ in token_lists(batch.column(0)):
+            found = np.bincount(ids, minlength=len(total))
             found[: len(total)] += total
             total = found
     terms = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(total[terms])], ["term", "df"])
+    yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(total[terms])], ["term", "n"])
 
 
-def draws(terms: np.ndarray, df: np.ndarray) -> np.ndarray:
+def draws(terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """For each draw, the place of every term: of a text's terms, the first is drawn."""
     out = np.full((DRAWN, int(terms.max(initial=0)) + 1), LAST, np.uint16)
-    shared = df > 1
+    shared = counts > 1
     for k in range(DRAWN):
-        late = np.random.default_rng(k).exponential(size=out.shape[1])[terms[shared]] * np.sqrt(df[shared])
+        late = np.random.default_rng(k).exponential(size=out.shape[1])[terms[shared]] * np.sqrt(counts[shared])
         out[k, terms[shared][np.argsort(late)]] = np.minimum(np.arange(len(late)), LAST)
     return out
 
@@ -96,8 +95,8 @@ def related_groups(lists: DataFrame, most: int, staging: Staging) -> DataFrame:
     Returns row and group. A group that is too large is cut by its first drawn
     term, and where all agree in that, as copies do, by row.
     """
-    known = lists.select("ids").mapInArrow(_frequencies, "term long, df long").groupBy("term").agg(F.sum("df").alias("df")).toArrow()
-    places = lists.sparkSession.sparkContext.broadcast(draws(known["term"].to_numpy(), known["df"].to_numpy()))
+    known = lists.select("ids").mapInArrow(_frequencies, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    places = lists.sparkSession.sparkContext.broadcast(draws(known["term"].to_numpy(), known["n"].to_numpy()))
     described = staging.keep(lists.select("row", "ids").mapInArrow(_described(places), "turn long, key long, row long, drawn binary"), "described")
     in_order = described.repartitionByRange("turn", "key", "row").sortWithinPartitions("turn", "key", "row")
     near = in_order.select("turn", "row", "drawn").mapInArrow(_nearest, "row long, same long, other long")
