@@ -60,6 +60,7 @@ QUERIES: dict[str, Query] = {
     "order_day_revisions": history.order_day_revisions,
     "order_status_changes": history.order_status_changes,
     "retract_uploads": history.retract_uploads,
+    "kpi_sources": history.kpi_sources,
     "late_cancellations": uploads.late_cancellations,
     "prospecting_spend_split": uploads.prospecting_spend_split,
     "account_daily_spend": uploads.account_daily_spend,

@@ -76,3 +76,11 @@ def retract_uploads(spark: SparkSession, folder: str, upload_date: dt.date = RET
     P.rewrite_days(kpis, scores, new, P.collect_dates(changes), now, run)
     held.commit(run, "ads", "orders", "daily_kpis", "north_star")
     return changes
+
+
+def kpi_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The report files behind each date's revenue, orders and ad spend, once all reports are merged."""
+    return H.kpi_sources(
+        tables.ad_stats(spark, folder), uploads.ads_records(spark, folder),
+        tables.order_book(spark, folder), uploads.order_records(spark, folder), tables.report_files(spark, folder),
+    )

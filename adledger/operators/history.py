@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from adledger.functions.dates import utc_date
 from adledger.functions.orders import order_amount, successful_order
-from adledger.operators.kpis import TOTAL_MONEY, daily_order_totals
+from adledger.operators.kpis import TOTAL_MONEY, daily_order_totals, filter_campaign_level
+from adledger.operators.merge import latest_per_key
+from adledger.plans.batch import AD_KEYS, ORDER_KEYS, stamp
 
 _VALUES = ("order_date", "order_status", "paid_amount_bdt", "due_amount_bdt")
 
@@ -85,3 +87,33 @@ def order_status_changes(order_book: DataFrame, records: DataFrame) -> DataFrame
         F.sum("amount").cast(TOTAL_MONEY).alias("amount_bdt"),
         (F.sum("days") / F.sum("n")).alias("avg_days"),
     )
+
+
+def kpi_sources(ad_stats: DataFrame, ads_records: DataFrame, order_book: DataFrame, order_records: DataFrame, files: DataFrame) -> DataFrame:
+    """Per date and report file: the revenue, orders and ad spend that the merged tables have from it.
+
+    A stored row comes from the file with the last valid report row of its key.
+    Rows that no report touches have a null file. Both tables are summed up by date
+    and file before they meet.
+    """
+
+    def sourced(stored: DataFrame, records: DataFrame, keys: tuple, values: tuple) -> DataFrame:
+        latest = latest_per_key(records.where("valid"), keys, (*values, "file_id"), [stamp()])
+        columns = list(dict.fromkeys((*keys, *values)))
+        kept = stored.select(*columns).join(latest.select(*keys), list(keys), "left_anti")
+        return latest.unionByName(kept, allowMissingColumns=True)
+
+    orders = sourced(order_book, order_records, ORDER_KEYS, _VALUES)
+    sold = successful_order(F.col("order_status"))
+    revenue = F.when(sold, order_amount(F.col("paid_amount_bdt"), F.col("due_amount_bdt")))
+    orders = orders.groupBy(F.col("order_date").alias("date"), "file_id").agg(F.sum(revenue).alias("revenue"), F.count_if(sold).alias("n"))
+    ads = filter_campaign_level(sourced(ad_stats, ads_records, AD_KEYS, ("spend_bdt",)))
+    ads = ads.groupBy("date", "file_id").agg(F.sum("spend_bdt").alias("spend"))
+    both = orders.unionByName(ads, allowMissingColumns=True).groupBy("date", "file_id").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast(kind).alias(name) for c, name, kind in _SOURCED]
+    )
+    names = files.select("file_id", "file_name")
+    return both.join(names, "file_id", "left").select("date", "file_id", "file_name", *[name for _, name, _ in _SOURCED])
+
+
+_SOURCED = (("revenue", "revenue_bdt", TOTAL_MONEY), ("n", "orders", "bigint"), ("spend", "ad_spend_bdt", TOTAL_MONEY))

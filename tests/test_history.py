@@ -101,3 +101,25 @@ def test_retracted_uploads_leave_no_trace(spark, sf0001, scratch):
     stored = {r.date: r for r in held.current("daily_kpis").collect()}
     assert all(values(stored, d) == values(new, d) for d in new)
     assert history.retract_uploads(spark, sf0001, dt.date(1999, 1, 1)).count() == 0
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_sources_of_each_day(spark, data_root, name):
+    folder = os.path.join(data_root, name)
+    names = {f["file_id"]: f["file_name"] for f in brute.table(folder, "report_files")}
+    want = defaultdict(lambda: [Decimal(0), 0, Decimal(0)])
+    orders = {i: (v, None) for i, v in book(folder).items()}
+    orders |= {i: ((r["order_date"], r["order_status"], r["paid"], r["due"]), r["file_id"]) for i, r in brute.latest_orders(folder)[0].items()}
+    for (date, status, paid, due), file_id in orders.values():
+        of = want[date, file_id]
+        if brute.successful(status):
+            of[0], of[1] = of[0] + paid + due, of[1] + 1
+    keys = ("date", "campaign_name", "adset_name", "ad_name", "delivery_level")
+    ads = {tuple(r[k] for k in keys): (r["spend_bdt"], None) for r in brute.table(folder, "ad_stats")}
+    reported = sorted((r for r in brute.ad_records(folder) if r["valid"]), key=lambda r: r["stamp"])
+    ads |= {tuple(r[k] for k in keys): (r["gated_spend"], r["file_id"]) for r in reported}
+    for key, (spend, file_id) in ads.items():
+        if key[4].lower() == "campaign":
+            want[key[0], file_id][2] += spend or 0
+    got = {(r.date, r.file_id): (r.file_name, r.revenue_bdt, r.orders, r.ad_spend_bdt) for r in history.kpi_sources(spark, folder).collect()}
+    assert got == {k: (names.get(k[1]), *v) for k, v in want.items()}
