@@ -28,6 +28,7 @@ from adledger.llm.words import U
 START, END = U(1), U(2)  # stand for the edges of a text
 FOLDS, HELD_OUT = 10, 0
 SHARD_ROWS = 10_000  # documents whose counts a shard holds on average
+HELD_COUNTS = 4_000_000  # counts that a task adds up before it deals them to the shards
 COUNTS = "shard long, keys binary, counts binary, threes long, fours long"
 
 
@@ -54,6 +55,11 @@ def _mapped(path: str) -> np.ndarray:
     return np.load(path, mmap_mode="r")
 
 
+def _starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins, and the end of the last."""
+    return np.append(np.flatnonzero(np.diff(values, prepend=values[:1] - 1)), len(values))
+
+
 class Table:
     """Counts by key, in shards of sorted keys."""
 
@@ -67,11 +73,11 @@ class Table:
         """Place in the shard (-1 if absent), then the wanted columns (0 if absent), for each key."""
         shard = self.shard_of(keys)
         order = np.lexsort((keys, shard))
-        bounds = np.searchsorted(shard[order], np.arange(self.shards + 1))
+        bounds = _starts(shard[order])
         place, out = np.full(len(keys), -1), [None] * len(columns)
-        for k in range(self.shards):
-            rows = order[bounds[k] : bounds[k + 1]]
-            held = self.store.load(f"{self.name}-{k}-keys") if len(rows) else ()
+        for first, end in zip(bounds[:-1], bounds[1:]):
+            rows, k = order[first:end], int(shard[order[first]])
+            held = self.store.load(f"{self.name}-{k}-keys")
             if not len(held):
                 continue
             at = np.minimum(np.searchsorted(held, keys[rows]), len(held) - 1)
@@ -86,19 +92,45 @@ class Table:
 
 
 def _dealt(shard: np.ndarray, keys: np.ndarray, counts: np.ndarray, shards: int, threes: int = 0, fours: int = 0) -> pa.RecordBatch:
-    """Sorted keys and their counts as one row for each shard."""
+    """Sorted keys and their counts as one row for each shard that has any."""
     order = np.argsort(shard, kind="stable")
-    bounds = np.searchsorted(shard[order], np.arange(shards + 1))
+    bounds = _starts(shard[order])
     parts = [order[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
     columns = [pa.array([x[p].tobytes() for p in parts], pa.binary()) for x in (keys, counts)]
-    first = lambda n: pa.array([n] + [0] * (shards - 1), pa.int64())
-    return pa.RecordBatch.from_arrays([pa.array(range(shards), pa.int64()), *columns, first(threes), first(fours)], ["shard", "keys", "counts", "threes", "fours"])
+    first = lambda n: pa.array(([n] + [0] * len(parts))[: len(parts)], pa.int64())
+    return pa.RecordBatch.from_arrays([pa.array(shard[order[bounds[:-1]]], pa.int64()), *columns, first(threes), first(fours)], ["shard", "keys", "counts", "threes", "fours"])
+
+
+def _added_up(parts, table: Table):
+    """Sum up the keys and counts of many blocks of text, so that few rows go to the shards."""
+
+    def dealt() -> pa.RecordBatch:
+        keys, counts = _sums(*(np.concatenate(side) for side in zip(*held)))
+        return _dealt(table.shard_of(keys), keys, counts.astype(np.uint32), table.shards)
+
+    held, size = [], 0
+    for keys, counts in parts:
+        held.append((keys, counts))
+        size += len(keys)
+        if size > HELD_COUNTS:
+            yield dealt()
+            held, size = [], 0
+    if size:
+        yield dealt()
+
+
+def _all_shards(counted: DataFrame, shards: int) -> DataFrame:
+    """Add an empty row for each shard, so that one without any count is saved too."""
+    return counted.unionByName(counted.sparkSession.range(shards).selectExpr("id shard", "X'' keys", "X'' counts", "0L threes", "0L fours"))
 
 
 def _merged(table: pa.Table, width: int = 1) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys of a shard in order, and the sums of their counts."""
     join = lambda name, kind: np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table[name]])
-    keys, counts = join("keys", np.uint64), join("counts", np.uint32).reshape(-1, width)
+    return _sums(join("keys", np.uint64), join("counts", np.uint32).reshape(-1, width))
+
+
+def _sums(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
     starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
@@ -113,14 +145,14 @@ def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _word_counts(vocabulary: Table):
-    def rows(batches):
+    def parts(batches):
         for batch in batches:
             for _, _, data, offsets in words.blocks(batch.column(0), 4 * words.BLOCK_BYTES):
                 keys, counts = np.unique(tokens(data, offsets)[0], return_counts=True)
                 counts[keys == START] = 0
-                yield _dealt(vocabulary.shard_of(keys), keys, counts.astype(np.uint32), vocabulary.shards)
+                yield keys, counts
 
-    return rows
+    return lambda batches: _added_up(parts(batches), vocabulary)
 
 
 def _save_words(vocabulary: Table):
@@ -151,14 +183,13 @@ def _pairs(numbers: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 
 def _pair_counts(vocabulary: Table, pairs: Table):
-    def rows(batches):
+    def parts(batches):
         for batch in batches:
             for _, _, data, offsets in words.blocks(batch.column(0), 4 * words.BLOCK_BYTES):
                 found, starts = tokens(data, offsets)
-                keys, counts = np.unique(_pairs(_numbered(vocabulary, found)[0], starts), return_counts=True)
-                yield _dealt(pairs.shard_of(keys), keys, counts.astype(np.uint32), pairs.shards)
+                yield np.unique(_pairs(_numbered(vocabulary, found)[0], starts), return_counts=True)
 
-    return rows
+    return lambda batches: _added_up(parts(batches), pairs)
 
 
 def _save_pairs(vocabulary: Table, pairs: Table):
@@ -257,10 +288,11 @@ def text_scores(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     seen = docs.where(learn).select(F.col(text_col).alias("text"))
     shards = docs.count() // SHARD_ROWS + 1
     vocabulary, pairs = Table(store, "words", shards), Table(store, "pairs", shards)
-    counted = seen.mapInArrow(_word_counts(vocabulary), COUNTS).groupBy("shard").applyInArrow(_save_words(vocabulary), "words long, tokens long")
+    counted = _all_shards(seen.mapInArrow(_word_counts(vocabulary), COUNTS), shards).groupBy("shard").applyInArrow(_save_words(vocabulary), "words long, tokens long")
     totals = counted.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counted.columns)).first().asDict()
     if totals["tokens"]:
-        counted = seen.mapInArrow(_pair_counts(vocabulary, pairs), COUNTS).groupBy("shard").applyInArrow(_save_pairs(vocabulary, pairs), COUNTS)
+        counted = _all_shards(seen.mapInArrow(_pair_counts(vocabulary, pairs), COUNTS), shards)
+        counted = _all_shards(counted.groupBy("shard").applyInArrow(_save_pairs(vocabulary, pairs), COUNTS), shards)
         names = ["b1", "b2", "b3", "b4", "ones", "twos", "threes", "fours", "before"]
         counted = counted.groupBy("shard").applyInArrow(_save_stats(vocabulary), ", ".join(f"{n} long" for n in names))
         totals |= counted.agg(*(F.sum(c).alias(c) for c in names)).first().asDict()
