@@ -2,7 +2,8 @@
 
 A text is cut where a hash of the last bytes says so, so equal passages give
 equal chunks wherever they stand. Each distinct chunk travels once and gets an
-identifier after its bytes were compared with others of the same digest. Texts
+identifier after its bytes were compared with others of the same digest. A
+passage that very many texts hold is compared in parts, then part by part. Texts
 are equal if their lists of identifiers are, so long texts never move again.
 """
 
@@ -23,6 +24,8 @@ WINDOW = 32
 MASK = U((1 << 11) - 1)
 LEAST, MOST = 1 << 10, 1 << 14
 BATCH_BYTES = 1 << 23
+MOST_COMMON = 50_000  # chunks whose bytes are compared in parts
+PART_COPIES = 1_000
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -87,27 +90,49 @@ def _contents_batch(found: dict[tuple[int, int], bytes]) -> pa.RecordBatch:
 
 
 def _verified(batches):
-    """One row per distinct chunk of batches sorted by digest."""
+    """The first row of each digest and part, in batches sorted by these, once the others' bytes were found equal."""
     last, held = None, None
     for batch in batches:
         new = []
-        for key, chunk in zip(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()), batch.column(2)):
+        for at, (*key, chunk) in enumerate(zip(*(batch.column(k).to_pylist() for k in ("k1", "k2", "part")), batch.column("chunk"))):
             chunk = chunk.as_buffer()
             if key != last:
-                new.append(key)
+                new.append(at)
                 last, held = key, chunk.to_pybytes()
             elif not chunk.equals(pa.py_buffer(held)):
-                raise ValueError(f"two different chunks have the digest {key}")
-        keys = np.array(new, np.int64).reshape(-1, 2)
-        yield pa.RecordBatch.from_arrays([pa.array(keys[:, 0]), pa.array(keys[:, 1])], ["k1", "k2"])
+                raise ValueError(f"two different chunks have the digest {key[:2]}")
+        yield batch.take(pa.array(new, pa.int64()))
 
 
-def equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _distinct_chunks(contents: DataFrame, rows: DataFrame, staging: Staging, most_common: int, part_copies: int) -> DataFrame:
+    """One verified row per distinct chunk: its digest k1, k2 and a number ``chunk``.
+
+    At most ``most_common`` chunks can each be more than one in ``most_common`` of
+    all, so the list of these is small enough to send to every task.
+    """
+    digests = rows.select(F.inline("chunks")).groupBy("k1", "k2").agg(F.count("*").alias("copies"))
+    digests = staging.keep(digests, "digests")
+    least = max(part_copies, (digests.agg(F.sum("copies")).first()[0] or 0) // most_common)
+    common = digests.where(F.col("copies") > least).select("k1", "k2", F.ceil(F.col("copies") / part_copies).alias("parts"))
+    contents = contents.withColumn("task", F.spark_partition_id()).join(F.broadcast(common), ["k1", "k2"], "left")
+    contents = contents.select("k1", "k2", F.coalesce(F.pmod(F.xxhash64("task"), "parts"), F.lit(-1)).cast("long").alias("part"), "chunk")
+    kind = "k1 long, k2 long, part long, chunk binary"
+    keys = ["k1", "k2", "part"]
+    found = contents.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_verified, kind)
+    found = found.withColumn("number", F.monotonically_increasing_id()).withColumn("chunk", F.when(F.col("part") >= 0, F.col("chunk")))
+    found = staging.keep(found, "chunks")
+    parts = found.where("part >= 0").withColumn("part", F.lit(-1).cast("long")).repartition("k1", "k2").sortWithinPartitions("k1", "k2", "number")
+    whole = parts.mapInArrow(_verified, f"{kind}, number long")
+    return found.where("part < 0").union(whole).select("k1", "k2", F.col("number").alias("chunk"))
+
+
+def equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", most_common: int = MOST_COMMON, part_copies: int = PART_COPIES) -> DataFrame:
     """Find rows whose texts are the same but for the case of A-Z; a null text counts as empty.
 
     Returns for each row id_col, keep_id (the largest id among the rows with
     its text), group_size, kept and text_sha256 (of the normalised text). Of
-    rows that share the largest id too, one is kept.
+    rows that share the largest id too, one is kept. ``most_common`` and
+    ``part_copies`` only say how the comparison of common passages is dealt out.
     """
     staging = Staging(docs.sparkSession, "exact")
     named = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -115,9 +140,7 @@ def equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     rows = named.mapInArrow(_recipes, f"id {kind}, sha string, chunks array<struct<k1:long,k2:long>>")
     rows = staging.keep(rows.withColumn("row", F.monotonically_increasing_id()), "rows")
     contents = named.select("text").mapInArrow(_contents, "k1 long, k2 long, chunk binary")
-    contents = contents.repartition("k1", "k2").sortWithinPartitions("k1", "k2")
-    chunks = contents.mapInArrow(_verified, "k1 long, k2 long").withColumn("chunk", F.monotonically_increasing_id())
-    chunks = staging.keep(chunks, "chunks")
+    chunks = staging.keep(_distinct_chunks(contents, rows, staging, most_common, part_copies), "numbers")
     used = rows.select("row", F.posexplode("chunks").alias("at", "c")).select("row", "at", "c.k1", "c.k2").join(chunks, ["k1", "k2"])
     recipe = used.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("at", "chunk"))).alias("r")).select("row", F.col("r.chunk").alias("recipe"))
     recipe = rows.select("row", "id", "sha").join(recipe, "row", "left").withColumn("recipe", F.coalesce("recipe", F.expr("cast(array() as array<long>)")))
@@ -134,11 +157,14 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 def without_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Rows of ``docs`` without those whose text another row has; see ``equal_texts``."""
-    found = equal_texts(docs, id_col, text_col).where("kept").select(F.col(id_col).alias("_id"), F.col("text_sha256").alias("_sha"))
+    found = equal_texts(docs, id_col, text_col).where("kept").select(F.col(id_col).alias("kept_id"), F.col("text_sha256").alias("kept_sha"))
     found = Staging(docs.sparkSession, "exact").keep(found, "kept")
-    if docs.count() == docs.select(id_col).distinct().count():
-        return docs.join(found, F.col(id_col).eqNullSafe(F.col("_id")), "left_semi")
-    # Ids that repeat don't tell which of their rows stays, so texts have to.
-    plain = F.translate(F.coalesce(F.col(text_col), F.lit("")), UPPER, UPPER.lower())
-    rows = docs.withColumn("_own", F.sha2(plain.cast("binary"), 256)).dropDuplicates([id_col, "_own"])
-    return rows.join(found, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_sha")), "left_semi").drop("_own")
+    # The user's columns travel inside one, so that no name of theirs can clash.
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    same = F.col("id").eqNullSafe(F.col("kept_id"))
+    if docs.count() > docs.select(id_col).distinct().count():
+        # Ids that repeat don't tell which of their rows stays, so texts have to.
+        plain = F.translate(F.coalesce("text", F.lit("")), UPPER, UPPER.lower())
+        rows = rows.withColumn("sha", F.sha2(plain.cast("binary"), 256)).dropDuplicates(["id", "sha"])
+        same &= F.col("sha") == F.col("kept_sha")
+    return rows.join(found, same, "left_semi").select("row.*")

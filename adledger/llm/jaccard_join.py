@@ -271,5 +271,7 @@ def jaccard_components(
 def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """Rows of ``docs`` whose id is the smallest of its group; see ``jaccard_components``."""
     groups = jaccard_components(docs, id_col, text_col, **options)
-    first = groups.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_id")).distinct()
-    return docs.join(first, F.col(id_col).eqNullSafe(F.col("_id")), "left_semi")
+    first = groups.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("first_id")).distinct()
+    # The user's columns travel inside one, so that no name of theirs can clash.
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"))
+    return rows.join(first, F.col("id").eqNullSafe(F.col("first_id")), "left_semi").select("row.*")

@@ -90,14 +90,16 @@ def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sourc
     text, one stands for all, as often as all of them are taken.
     """
     turns = schedule(docs, Staging(docs.sparkSession, "mixing"), id_col=id_col, text_col=text_col, source_col=source_col, **options).where("taken > 0")
-    turns = turns.select(F.col("id").alias("_id"), F.col("key").alias("_turn_key"), F.col("size").alias("_size"), F.col("taken").alias("_taken"), F.col("finish").alias("_finish"))
-    rows = docs.withColumn("_key", _key(text_col, source_col))
+    turns = turns.select(F.col("id").alias("turn_id"), F.col("key").alias("turn_key"), "size", "taken", "finish")
+    # The user's columns travel inside one, so that no name of theirs can clash.
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), _key(text_col, source_col).alias("key"))
     if docs.count() > docs.select(id_col).distinct().count():
-        rows = rows.dropDuplicates([id_col, "_key"])
-    pieces = F.split(F.ltrim(F.col(text_col), F.lit(" \t\n\x0b\x0c\r")), f"(?<=[{BLANKS}])(?=[^{BLANKS}])")
-    text = F.when(F.col("_taken") < F.col("_size"), F.array_join(F.slice(pieces, 1, F.col("_taken").cast("int")), "")).otherwise(F.col(text_col))
-    out = rows.join(turns, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_turn_key")))
-    return out.withColumn(text_col, text).orderBy("_finish", "_id", "_key").select(*docs.columns)
+        rows = rows.dropDuplicates(["id", "key"])
+    whole = F.col("row").getField(text_col)
+    pieces = F.split(F.ltrim(whole, F.lit(" \t\n\x0b\x0c\r")), f"(?<=[{BLANKS}])(?=[^{BLANKS}])")
+    text = F.when(F.col("taken") < F.col("size"), F.array_join(F.slice(pieces, 1, F.col("taken").cast("int")), "")).otherwise(whole)
+    out = rows.join(turns, F.col("id").eqNullSafe(F.col("turn_id")) & (F.col("key") == F.col("turn_key"))).orderBy("finish", "id", "key")
+    return out.select(*((text if c == text_col else F.col("row").getField(c)).alias(c) for c in docs.columns))
 
 
 def mixing_plan(docs: DataFrame, **options) -> DataFrame:

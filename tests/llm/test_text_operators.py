@@ -75,6 +75,23 @@ def test_exact_duplicates_equal_grouping_by_text(docs, rows):
     assert twice.columns == docs.columns and sorted(r.doc_id for r in twice.collect()) == sorted(i for i in want if want[i][2])
 
 
+def test_common_chunks_are_compared_in_parts(docs):
+    many = docs.selectExpr("explode(sequence(0, 5)) as k", "doc_id", "text").selectExpr("doc_id + 1000 * k as doc_id", "text").repartition(12)
+    plain = {tuple(r) for r in exact_dedup.exact_duplicates(many).collect()}
+    parted = {tuple(r) for r in exact_dedup.equal_texts(many, most_common=5, part_copies=2).drop("row").collect()}
+    assert parted == plain and len(plain) == 6 * len(TEXTS)
+
+
+def test_columns_of_any_name_pass_through(docs):
+    own = ["_id", "_key", "row", "key", "kept_id", "turn_id", "first_id", "size", "taken"]
+    wide = docs.drop("id").selectExpr("*", *(f"concat('{c}', doc_id) as `{c}`" for c in own))
+    for stage in (exact_dedup.without_duplicates, jaccard_join.one_of_each_group, mixing.mixed):
+        out = stage(wide)
+        found = out.collect()
+        assert out.columns == wide.columns and found
+        assert all(r[c] == f"{c}{r.doc_id}" for r in found for c in own)
+
+
 def test_chunks_follow_content_and_join_to_the_text():
     data = np.random.default_rng(1).integers(97, 123, 60_000).astype(np.uint8)
     shifted = np.concatenate([data[:10], data])
@@ -187,7 +204,9 @@ def test_encoder_starts_anew_when_full(monkeypatch):
         assert ids.tolist() == [*tokens.tokens.encode_ordinary(text), 0] and bounds.tolist() == [0, len(ids)]
 
 
-def test_kneser_ney_equals_plain_counts_and_sums_to_one(spark, docs, rows):
+@pytest.mark.parametrize("shard_rows", [10_000, 2])
+def test_kneser_ney_equals_plain_counts_and_sums_to_one(spark, docs, rows, shard_rows, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "SHARD_ROWS", shard_rows)
     learned = {r.doc_id for r in docs.where("doc_id % 3 != 0").collect()}
     single, pairs = Counter(), Counter()
     for i, text, *_ in rows:
