@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adledger.jobs import analytics, dashboard, history, intake, kpis, profiles, streams, uploads
+from adledger.jobs import analytics, cleanup, dashboard, history, intake, kpis, profiles, streams, uploads
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -61,6 +61,9 @@ QUERIES: dict[str, Query] = {
     "order_status_changes": history.order_status_changes,
     "retract_uploads": history.retract_uploads,
     "kpi_sources": history.kpi_sources,
+    "merge_double_entries": cleanup.merge_double_entries,
+    "missing_ad_days": cleanup.missing_ad_days,
+    "plan_campaign_budgets": analytics.plan_campaign_budgets,
     "late_cancellations": uploads.late_cancellations,
     "prospecting_spend_split": uploads.prospecting_spend_split,
     "account_daily_spend": uploads.account_daily_spend,

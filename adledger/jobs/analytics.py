@@ -3,11 +3,17 @@ status mix, anomalies, approximate distincts and quantiles, and a next-day forec
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from adledger import config
 from adledger.operators import analytics as A
+from adledger.operators import budgets
 from adledger.operators import kpis as K
 from adledger.operators import scoring as S
+from adledger.plans import store
 from adledger.sources import tables
 
 
@@ -24,6 +30,14 @@ def campaign_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
     return A.campaign_revenue_share(tables.ad_stats(spark, folder), tables.order_book(spark, folder))
 
 
+def plan_campaign_budgets(spark: SparkSession, folder: str, budget: float = config.DEFAULT_TARGETS.spend_max, since: dt.date | None = None) -> DataFrame:
+    """A day's budget split among campaigns so that it brings the most conversations, judged by their days from ``since`` on."""
+    ads = tables.ad_stats(spark, folder)
+    days = A.campaign_daily_metrics(ads if since is None else ads.where(F.col("date") >= F.lit(since)))
+    run = store.new_run_dir(spark, "plan_campaign_budgets")
+    return budgets.plan_budgets(store.write_and_read(spark, budgets.campaign_strengths(days), f"{run}/strengths"), float(budget))
+
+
 def top_campaigns_by_spend(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     return A.top_campaigns(A.campaign_daily_metrics(tables.ad_stats(spark, folder)), k)
 

@@ -56,10 +56,10 @@ def to_stage(records: DataFrame) -> DataFrame:
     return records.drop("pos", "header_cells").withColumn("cells", F.when(~F.col("valid"), F.col("cells")))
 
 
-def ads_updates(records: DataFrame) -> DataFrame:
-    """Winning valid ads row per five-column key, impressions as bigint."""
+def ads_updates(records: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
+    """Winning valid ads row per five-column key, impressions as bigint; ``more`` names further columns to keep."""
     valid = records.where(F.col("valid")).withColumn("impressions", F.col("impressions").cast("bigint"))
-    return latest_per_key(valid, AD_KEYS, AD_VALUES, [stamp()])
+    return latest_per_key(valid, AD_KEYS, (*AD_VALUES, *more), [stamp()])
 
 
 def stored_ads(ad_stats: DataFrame) -> DataFrame:
@@ -81,10 +81,10 @@ def merge_ads(
     return upsert(stored_ads(ad_stats), updates, AD_KEYS, AD_VALUES, now, "date" if to_write else None).select(*AD_TABLE_COLUMNS)
 
 
-def order_updates(records: DataFrame, order: list[Column] | None = None) -> DataFrame:
-    """Winning valid order row per order_id."""
+def order_updates(records: DataFrame, order: list[Column] | None = None, more: tuple[str, ...] = ()) -> DataFrame:
+    """Winning valid order row per order_id; ``more`` names further columns to keep."""
     valid = records.where(F.col("valid"))
-    return latest_per_key(valid, ORDER_KEYS, ORDER_VALUES, order or [stamp()])
+    return latest_per_key(valid, ORDER_KEYS, (*ORDER_VALUES, *more), order or [stamp()])
 
 
 def merge_orders(
