@@ -27,6 +27,14 @@ def trim_space(text: Column) -> Column:
 
 def coerce_date(text: Column) -> Column:
     """Calendar date of a report date cell, or null."""
+    # Most cells begin with an ISO date, which the cast reads without a pattern.
+    day = F.substring(text, 1, 10)
+    dashes = (F.substring(text, 5, 1) == "-") & (F.substring(text, 8, 1) == "-")
+    iso = dashes & F.substring(text, 10, 1).between("0", "9") & (F.octet_length(day) == 10)
+    return F.coalesce(F.when(iso, day.try_cast("date")), F.when(text != "", _other_date(text)))
+
+
+def _other_date(text: Column) -> Column:
     t = trim_space(text)
     iso = F.regexp_extract(t, ISO_PATTERN, 0)
     us_month = F.regexp_extract(t, US_PATTERN, 1)

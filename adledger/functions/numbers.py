@@ -29,12 +29,21 @@ def parse_number(text: Column) -> Column:
 
     Values that do not fit decimal(38,10) are null as well.
     """
-    cleaned = F.regexp_replace(text, ",", "")
+    cleaned = F.replace(text, F.lit(","), F.lit(""))
+    # Most cells are a number and nothing else, which the cast reads without a
+    # pattern. It also takes other scripts' digits and control characters in front,
+    # so only ASCII text that begins with a sign, point or digit goes that way.
+    ascii_only = F.octet_length(cleaned) == F.char_length(cleaned)
+    plain = (cleaned >= "+") & (cleaned < ":") & F.substring(cleaned, -1, 1).between("0", "9") & ascii_only
+    return F.coalesce(F.when(plain, cleaned.try_cast(NUMBER_TYPE)), F.when(cleaned != "", _leading_number(cleaned)))
+
+
+def _leading_number(cleaned: Column) -> Column:
     prefix = F.regexp_extract(cleaned, NUMBER_PREFIX, 1)
     # A zero with a large exponent ('0E100') is 0, but the decimal cast
     # counts its exponent as integer digits and overflows, so zeros are
-    # caught first. No match extracts '', which try_cast turns into null.
-    return F.when(prefix.rlike(ZERO_NUMBER), F.lit(0).cast(NUMBER_TYPE)).otherwise(prefix.try_cast(NUMBER_TYPE))
+    # caught first. No match extracts ''.
+    return F.when(prefix.rlike(ZERO_NUMBER), F.lit(0).cast(NUMBER_TYPE)).when(prefix != "", prefix.try_cast(NUMBER_TYPE))
 
 
 def to_money(value: Column, scale: int = 6, precision: int = 18) -> Column:

@@ -67,14 +67,17 @@ NORMALIZED_ORDER_COLUMNS = (
 )
 
 
-def ad_spend(df: DataFrame, fx: Decimal = config.FX_SGD_TO_BDT):
-    """Ungated spend in taka of resolved ads rows."""
-    return spend_in_bdt(parse_number(F.col("spend_sgd_text")), parse_number(F.col("spend_bdt_text")), fx)
+def with_numbers(resolved: DataFrame, fields: tuple[str, ...]) -> DataFrame:
+    """Add ``numbers``: the parsed values of the numeric ``fields``, in their order.
+
+    One function over an array keeps the code that Spark generates for a row small;
+    written out for each field, it is too long for the JVM to compile.
+    """
+    return resolved.withColumn("numbers", F.transform(F.array(*[F.col(f + "_text") for f in fields]), parse_number))
 
 
-def ad_conversations():
-    """Conversations started, falling back to results; zero is kept."""
-    return to_money(F.coalesce(parse_number(F.col("conversations_text")), parse_number(F.col("results_text"))))
+def ad_number(field: str):
+    return F.get(F.col("numbers"), F.lit(AD_NUMBER_FIELDS.index(field)))
 
 
 def normalize_ads(resolved: DataFrame, fx: Decimal = config.FX_SGD_TO_BDT) -> DataFrame:
@@ -84,43 +87,38 @@ def normalize_ads(resolved: DataFrame, fx: Decimal = config.FX_SGD_TO_BDT) -> Da
     export repeats the same totals at every level of the campaign tree.
     """
     campaign_row = is_campaign_level(F.col("delivery_level"))
-    return resolved.withColumns(
+    # Conversations fall back to results; zero is kept.
+    conversations = to_money(F.coalesce(ad_number("conversations"), ad_number("results")))
+    return with_numbers(resolved, AD_NUMBER_FIELDS).withColumns(
         {
             "date": coerce_date(F.col("date_text")),
             "adset_name": F.coalesce(F.col("adset_name"), F.lit("")),
             "ad_name": F.coalesce(F.col("ad_name"), F.lit("")),
             "is_prospecting": is_prospecting(F.col("prospecting_campaign"), F.col("prospecting_adset")),
             "is_campaign": campaign_row,
-            "ungated_spend_bdt": ad_spend(resolved, fx),
-            "ungated_conversations": ad_conversations(),
+            "ungated_spend_bdt": spend_in_bdt(ad_number("spend_sgd"), ad_number("spend_bdt"), fx),
+            "ungated_conversations": conversations,
         }
     ).withColumns(
         {
             "spend_bdt": F.when(campaign_row, F.col("ungated_spend_bdt")).otherwise(zero_money()),
             "conversations": F.when(campaign_row, F.col("ungated_conversations")).otherwise(zero_money()),
-            "impressions": parse_number(F.col("impressions_text")),
-            "clicks_all": parse_number(F.col("clicks_text")).cast("double"),
-            "ctr_all": parse_number(F.col("ctr_text")).cast("double"),
-            "cpm_bdt": unit_cost_in_bdt(parse_number(F.col("cpm_text")), fx, zero_is_null=True),
-            "frequency": parse_number(F.col("frequency_text")).cast("double"),
-            "cost_per_conversation_bdt": unit_cost_in_bdt(parse_number(F.col("cost_per_conversation_text")), fx),
+            "impressions": ad_number("impressions"),
+            "clicks_all": ad_number("clicks").cast("double"),
+            "ctr_all": ad_number("ctr").cast("double"),
+            "cpm_bdt": unit_cost_in_bdt(ad_number("cpm"), fx, zero_is_null=True),
+            "frequency": ad_number("frequency").cast("double"),
+            "cost_per_conversation_bdt": unit_cost_in_bdt(ad_number("cost_per_conversation"), fx),
         }
-    )
-
-
-def money_or_zero(text_col: str):
-    return F.coalesce(to_money(parse_number(F.col(text_col))), zero_money())
+    ).drop("numbers")
 
 
 def normalize_orders(resolved: DataFrame, threshold: Decimal = config.ORDER_CLASS_THRESHOLD) -> DataFrame:
     """Add the normalized order fields and their derived columns to resolved rows."""
-    return resolved.withColumns(
-        {
-            "order_date": coerce_date(F.col("order_date_text")),
-            "paid_amount_bdt": money_or_zero("paid_text"),
-            "due_amount_bdt": money_or_zero("due_text"),
-        }
-    ).transform(lambda df: with_order_derivations(df, threshold))
+    paid, due = (F.coalesce(to_money(F.get(F.col("numbers"), F.lit(k))), zero_money()) for k in range(2))
+    return with_numbers(resolved, ORDER_NUMBER_FIELDS).withColumns(
+        {"order_date": coerce_date(F.col("order_date_text")), "paid_amount_bdt": paid, "due_amount_bdt": due}
+    ).drop("numbers").transform(lambda df: with_order_derivations(df, threshold))
 
 
 def with_order_derivations(df: DataFrame, threshold: Decimal = config.ORDER_CLASS_THRESHOLD) -> DataFrame:

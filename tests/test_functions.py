@@ -35,6 +35,12 @@ NUMBERS = [
     ("", None),
     (None, None),
     ("1e40", None),
+    ("1১2", Decimal("1")),
+    ("\x01 12", None),
+    (" 12", Decimal("12")),
+    ("1-2", Decimal("1")),
+    ("0E100", Decimal("0")),
+    ("1e400", None),
 ]
 
 
@@ -45,6 +51,13 @@ def test_parse_number(spark):
 
 
 DATES = [
+    ("2025-9-03 1", None),
+    ("2025-12-1 ", None),
+    ("2025-12-1T", None),
+    ("2025-12- 1", None),
+    ("-123-12-01", None),
+    ("2024-02-29x", dt.date(2024, 2, 29)),
+    ("0001-01-01", dt.date(1, 1, 1)),
     ("2025-09-03", dt.date(2025, 9, 3)),
     ("2025-09-03 14:22:01", dt.date(2025, 9, 3)),
     (" 2025-09-03T10:00 ", dt.date(2025, 9, 3)),
