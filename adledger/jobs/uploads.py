@@ -19,6 +19,7 @@ from adledger import config
 from adledger.operators import intake as I
 from adledger.operators import kpis as K
 from adledger.operators import scoring as S
+from adledger.operators.normalize import NORMALIZED_AD_COLUMNS, NORMALIZED_ORDER_COLUMNS
 from adledger.plans import batch as B
 from adledger.plans import ingest as P
 from adledger.plans import landing
@@ -57,14 +58,18 @@ def order_records(spark: SparkSession, folder: str) -> DataFrame:
     return I.order_records(tables.report_files(spark, folder), tables.order_report_grid(spark, folder))
 
 
+# What tells where a report row stands among all others, and whether it is valid.
+_PLACED = ("file_id", "file_name", "uploaded_at", "modified_at", "row_no", "valid")
+
+
 def staged_ads_records(spark: SparkSession, folder: str, run: str) -> DataFrame:
     """Validated ads rows written once to the run folder, for jobs that read them several times."""
-    return store.write_and_read(spark, ads_records(spark, folder).drop("pos", "header_cells"), f"{run}/staged_ads")
+    return store.write_and_read(spark, ads_records(spark, folder).select(*_PLACED, *NORMALIZED_AD_COLUMNS), f"{run}/staged_ads")
 
 
 def staged_order_records(spark: SparkSession, folder: str, run: str) -> DataFrame:
     """Validated order rows written once to the run folder, for jobs that read them several times."""
-    return store.write_and_read(spark, order_records(spark, folder).drop("pos", "header_cells"), f"{run}/staged_orders")
+    return store.write_and_read(spark, order_records(spark, folder).select(*_PLACED, *NORMALIZED_ORDER_COLUMNS), f"{run}/staged_orders")
 
 
 def upsert_ads_table(spark: SparkSession, folder: str, now=None, table_dir: str | None = None) -> DataFrame:
