@@ -52,8 +52,10 @@ def stamp() -> Column:
 
 
 def to_stage(records: DataFrame) -> DataFrame:
-    """Judged report rows as jobs write them down: only rejected rows keep their raw cells."""
-    return records.drop("pos", "header_cells").withColumn("cells", F.when(~F.col("valid"), F.col("cells")))
+    """Judged report rows as jobs write them down: only rejected rows keep their raw cells and texts."""
+    records = records.drop("pos", "header_cells")
+    raw = [c for c in records.columns if c == "cells" or c.endswith("_text")]
+    return records.withColumns({c: F.when(~F.col("valid"), F.col(c)) for c in raw})
 
 
 def ads_updates(records: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
