@@ -51,7 +51,7 @@ def upsert(
     that was written down.
     """
     names, keys = [*keys, *values, "inserted_at", "updated_at"], list(keys)
-    if _key_bytes(latest, keys) > BROADCAST_MAX_BYTES:
+    if not broadcastable(latest, keys):
         new = latest.select(*keys, F.struct(*values).alias("_new"))
         merged = target.select(*keys, F.struct(*values, "inserted_at", "updated_at").alias("_old")).join(new, keys, "full")
         changed = F.col("_new").isNotNull()
@@ -74,6 +74,7 @@ def clustered(df: DataFrame, column: str | None) -> DataFrame:
     return df.hint("rebalance", column).sortWithinPartitions(column) if column else df
 
 
-def _key_bytes(latest: DataFrame, keys: Sequence[str]) -> int:
+def broadcastable(latest: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether the keys of ``latest`` are few enough to be sent to every task; they are measured for that."""
     texts = [F.coalesce(F.octet_length(F.col(k).cast("string")), F.lit(0)) for k in keys]
-    return latest.agg(F.sum(sum(texts, F.lit(ROW_BYTES)).cast("long"))).first()[0] or 0
+    return (latest.agg(F.sum(sum(texts, F.lit(ROW_BYTES)).cast("long"))).first()[0] or 0) <= BROADCAST_MAX_BYTES

@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 
 from adledger.operators import intake as I
 from adledger.operators import kpis as K
+from adledger.operators.merge import broadcastable
 from adledger.operators.normalize import with_order_derivations
 from adledger.plans import batch as B
 from adledger.plans.ingest import collect_dates, kpi_table_rows
@@ -46,7 +47,8 @@ def _stamped_merge(state: DataFrame, records: DataFrame, keys, values, now: Colu
     """Merge valid ``records`` into ``state`` keeping, per key, the row with the larger stamp.
 
     Stored rows without a stamp (loaded before any report) lose to any report row.
-    The newest record of each key is written to ``staging``, since it is joined several times.
+    The newest record of each key is written to ``staging``, since it is read several times.
+    Where these are too many to be broadcast, one full join moves each side once.
     """
     valid = records.where(F.col("valid"))
     w = F.max_by(F.struct(*[F.col(v) for v in values], B.stamp().alias(STAMP)), B.stamp()).alias("_w")
@@ -54,6 +56,17 @@ def _stamped_merge(state: DataFrame, records: DataFrame, keys, values, now: Colu
         *keys, *[F.col("_w").getField(v).alias(v) for v in values], F.col(f"_w.{STAMP}").alias(STAMP)
     )
     latest = write_and_read(records.sparkSession, latest, staging)
+    if not broadcastable(latest, keys):
+        new = latest.select(*keys, F.struct(*values, STAMP).alias("_new"))
+        both = state.select(*keys, F.struct(*values, STAMP, "inserted_at", "updated_at").alias("_old")).join(new, list(keys), "full")
+        reported, before = F.col("_new").isNotNull(), F.col("_old")[STAMP]
+        newer = reported & (before.isNull() | (F.col("_new")[STAMP] > before))
+        return both.select(
+            *keys,
+            *[F.when(newer, F.col("_new")[c]).otherwise(F.col("_old")[c]).alias(c) for c in (*values, STAMP)],
+            F.when(F.col("_old").isNull(), now).otherwise(F.col("_old.inserted_at")).alias("inserted_at"),
+            F.when(reported, now).otherwise(F.col("_old.updated_at")).alias("updated_at"),
+        )
     upd_keys = latest.select(*keys)
     kept = state.join(upd_keys, list(keys), "left_anti")
     prior = state.join(upd_keys, list(keys), "left_semi").select(
