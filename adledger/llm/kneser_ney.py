@@ -27,6 +27,7 @@ from adledger.llm.words import U
 
 START, END = U(1), U(2)  # stand for the edges of a text
 FOLDS, HELD_OUT = 10, 0
+BLOCK_BYTES = 1 << 20  # larger than elsewhere, as each block looks up its distinct words once
 SHARD_ROWS = 10_000  # documents whose counts a shard holds on average
 HELD_COUNTS = 4_000_000  # counts that a task adds up before it deals them to the shards
 COUNTS = "shard long, keys binary, counts binary, threes long, fours long"
@@ -147,7 +148,7 @@ def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def _word_counts(vocabulary: Table):
     def parts(batches):
         for batch in batches:
-            for _, _, data, offsets in words.blocks(batch.column(0), 4 * words.BLOCK_BYTES):
+            for _, _, data, offsets in words.blocks(batch.column(0), 4 * BLOCK_BYTES):
                 keys, counts = np.unique(tokens(data, offsets)[0], return_counts=True)
                 counts[keys == START] = 0
                 yield keys, counts
@@ -185,7 +186,7 @@ def _pairs(numbers: np.ndarray, rows: np.ndarray) -> np.ndarray:
 def _pair_counts(vocabulary: Table, pairs: Table):
     def parts(batches):
         for batch in batches:
-            for _, _, data, offsets in words.blocks(batch.column(0), 4 * words.BLOCK_BYTES):
+            for _, _, data, offsets in words.blocks(batch.column(0), 4 * BLOCK_BYTES):
                 found, starts = tokens(data, offsets)
                 yield np.unique(_pairs(_numbered(vocabulary, found)[0], starts), return_counts=True)
 
@@ -245,7 +246,7 @@ def _scored(vocabulary: Table, pairs: Table, totals: dict):
         spare = spare / before if totals["before"] else 1.0
         for batch in batches:
             out, at = [], 0
-            for first, end, data, offsets in words.blocks(batch.column(1)):
+            for first, end, data, offsets in words.blocks(batch.column(1), BLOCK_BYTES):
                 found, starts = tokens(data, offsets)
                 numbers, keys, which, (count, stats) = _numbered(vocabulary, found, "count", "stats")
                 stats = stats.reshape(len(keys), -1)

@@ -40,14 +40,14 @@ END_ID = 0
 K1, B = 1.2, 0.75
 URGENT = 0.7  # part of the sequences to come that a text's copies would take
 LAST_CHOICE, GONE = -1, -2  # scores of copies and of used pieces; all others are 0 at least
-BLOCK = 1 << 21
+BLOCK = 1 << 19
 
 # A token never holds a space with text before it. Space may only be cut from
 # what precedes it if no white space beyond ASCII can follow: first bytes C2, E1, E2, E3.
 OPENS = ~words.IS_SPACE
 OPENS[[0xC2, 0xE1, 0xE2, 0xE3, 0, 28, 29, 30, 31]] = False
 
-REMEMBERED = 1 << 23
+REMEMBERED = 1 << 21
 
 
 class Encoder:

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18  # arrays made for a block take some 50 times that, and Python workers hold on to it
 BASE = 0x9E3779B97F4A7C15
 U = np.uint64
 

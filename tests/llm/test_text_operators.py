@@ -3,10 +3,13 @@
 import hashlib
 import math
 import os
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -194,6 +197,24 @@ def test_copies_stay_out_of_each_others_sequences(spark):
     assert twice <= len({s >> 32 for s in held})
 
 
+def test_blocks_of_text_take_little_memory():
+    # Made-up texts of 3 MB in one batch.
+    numbers, ids = np.random.default_rng(0).integers(0, 5_000, (2_000, 300)), pa.array(range(2_000))
+    batch = pa.RecordBatch.from_arrays([ids, pa.array([" ".join(f"w{k}" for k in row) for row in numbers]), ids], ["id", "text", "copy"])
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], packing.RANKS_FILE), "rb") as ranks:
+        vocabulary = SimpleNamespace(value=(ranks.read(), ()))
+    model = SimpleNamespace(value=(np.zeros(quality.BUCKETS + 1, np.float32), 1.0, 0.0))
+    for made in (quality._good(model, "text", 0.0), exact_dedup._recipes, jaccard_join._profiles(5, 80), packing._tokenised(vocabulary, 1024)):
+        for _ in made([batch]):
+            pass
+        tracemalloc.start()
+        try:
+            assert sum(part.num_rows for part in made([batch])) == 2_000
+            assert tracemalloc.get_traced_memory()[1] < 20e6
+        finally:
+            tracemalloc.stop()
+
+
 def test_encoder_starts_anew_when_full(monkeypatch):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], packing.RANKS_FILE), "rb") as file:
         tokens = packing.Encoder(file.read())
